@@ -55,7 +55,7 @@ def ensure_tables(spark: SparkSession, database: str, location: str,
     names = []
     for name, (schema, partitions) in table_schemas(customers_table, transactions_table).items():
         names.append(name)
-        if spark.catalog.tableExists(name, database):
+        if spark.catalog.tableExists(f"`{database}`.`{name}`"):
             continue
         partitioned = f" PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
         spark.sql(
