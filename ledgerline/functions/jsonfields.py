@@ -1,10 +1,12 @@
 """Strict JSON decoding of message values with built-in Spark expressions.
 
 A value is accepted only when it is valid UTF-8 and exactly one strict JSON
-object (double quotes only, nothing after it). Spark's parsers stop after the
-first complete value, so trailing text is caught by parsing the text inside two
-array wrappers: ``[s]`` must hold exactly one element and ``[s,0]`` exactly
-two. Trailing text either breaks both parses or changes one of the counts.
+object (double quotes only, nothing after it). Spark's parser stops after the
+first complete value, so the text is parsed inside a wrapper with a fixed
+sentinel, ``[s,"<sentinel>"]``: the message is one complete strict value
+exactly when the wrapper parses to two elements and the second is the
+sentinel. Any text after the value either breaks the parse or displaces the
+sentinel. One parse per message serves the check and every field.
 
 Fields are read from the variant by exact name. A text field must be a JSON
 string and a flag a JSON boolean; anything else becomes null.
@@ -20,6 +22,8 @@ from ledgerline.schemas import AMOUNT
 
 # JSON whitespace before the opening brace of an object.
 _OBJECT_START = r"^[ \t\r\n]*\{"
+# Closing element appended to every message before parsing.
+SENTINEL = "ledgerline-end-of-message-5f0c2a9e41d7"
 
 
 def _text(value: Column) -> Column:
@@ -27,33 +31,31 @@ def _text(value: Column) -> Column:
 
 
 def parsed_object(value: Column) -> Column:
-    """The message parsed inside ``[...]`` as a variant; fields are ``$[0].name``.
+    """The message parsed inside ``[...,"<sentinel>"]`` as a variant.
 
-    Null when the wrapped text is not strict JSON (single quotes, truncation,
-    repeated keys). Use together with ``malformed_reason``.
+    Fields are ``$[0].name``. Null when the wrapped text is not strict JSON
+    (single quotes, truncation, repeated keys). Use with ``malformed_reason``.
     """
-    return F.try_parse_json(F.concat(F.lit("["), _text(value), F.lit("]")))
+    wrapped = F.concat(F.lit("["), _text(value), F.lit(f',"{SENTINEL}"]'))
+    return F.try_parse_json(wrapped)
 
 
 def malformed_reason(value: Column, parsed: Column) -> Column:
     """Why a message value is not one strict JSON object, or null when it is.
 
-    ``parsed`` must be ``parsed_object(value)``; passing it in lets a caller
-    compute the parse once per row.
+    ``parsed`` must be ``parsed_object(value)``, computed once per row.
     """
-    text = _text(value)
-    one_element = (
+    complete = (
         parsed.isNotNull()
-        & F.try_variant_get(parsed, "$[0]", "variant").isNotNull()
-        & F.try_variant_get(parsed, "$[1]", "variant").isNull()
+        & (F.try_variant_get(parsed, "$[1]", "string") == F.lit(SENTINEL))
+        & F.try_variant_get(parsed, "$[2]", "variant").isNull()
     )
-    pair_count = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
     return (
         F.when(value.isNull(), F.lit("null value"))
         .when(F.length(value) == 0, F.lit("empty value"))
         .when(~F.is_valid_utf8(value), F.lit("invalid utf-8"))
-        .when(~one_element | F.coalesce(pair_count != 2, F.lit(True)), F.lit("invalid json"))
-        .when(~text.rlike(_OBJECT_START), F.lit("not a json object"))
+        .when(~F.coalesce(complete, F.lit(False)), F.lit("invalid json"))
+        .when(~_text(value).rlike(_OBJECT_START), F.lit("not a json object"))
     )
 
 

@@ -13,19 +13,18 @@ from pyspark.sql import functions as F
 def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """The row with the smallest ``order`` for every key (null keys grouped).
 
-    The least ``order`` per key is found by an aggregate that combines
-    partially before its shuffle, then joined back on the key. A hot key thus
-    never sorts all its rows in one task, and adaptive execution splits its
-    join partition. ``order`` should be unique within a key; tied rows are all
-    kept.
+    One aggregate keeps, per key, the whole row with the least ``order``
+    (``min_by`` of a struct). It combines partially before the shuffle, so a
+    hot key is reduced to one row per input partition and never sorted whole
+    in one task, and the input is read once. ``order`` should be unique
+    within a key.
     """
-    least = df.groupBy(*keys).agg(F.min(F.struct(*[F.col(c) for c in order])).alias("_least"))
-    left = df.alias("_rows")
-    right = least.alias("_keys")
-    condition = _conjunction([F.col(f"_rows.{k}").eqNullSafe(F.col(f"_keys.{k}")) for k in keys])
-    joined = left.join(right, condition, "inner")
-    wins = F.struct(*[F.col(f"_rows.{c}") for c in order]) == F.col("_keys._least")
-    return joined.filter(wins).select(*[F.col(f"_rows.{c}").alias(c) for c in df.columns])
+    rest = [c for c in df.columns if c not in keys]
+    picked = F.min_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in order]))
+    firsts = df.groupBy(*keys).agg(picked.alias("_first"))
+    return firsts.select(*[F.col(k) for k in keys], *[F.col(f"_first.{c}").alias(c) for c in rest]).select(
+        *df.columns
+    )
 
 
 def first_attributes(df: DataFrame, key: str | list[str], attributes: list[str], order: list[str]) -> DataFrame:

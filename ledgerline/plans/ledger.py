@@ -38,7 +38,7 @@ def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     conformed = rules.conform_ledger(decoded_labelled(spark, folder), now=CONFORM_TIME)
     accepted, _ = rules.check_constraints(conformed)
     known, _ = rules.check_customer_fk(accepted, read_table(spark, folder, "bank_customers"))
-    chosen = rules.rows_to_insert(known, read_table(spark, folder, "ledger"))
+    chosen = rules.rows_to_insert(known.select("event_id", "partition", "offset"), read_table(spark, folder, "ledger"))
     return chosen.select("event_id", "partition", "offset")
 
 
@@ -71,13 +71,13 @@ def ledger_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """How many labelled messages end in each loader outcome."""
-    outcomes = loads.message_outcomes(
+    checked = loads.checked_messages(
         read_table(spark, folder, "processed_messages"),
         read_table(spark, folder, "ledger"),
         read_table(spark, folder, "bank_customers"),
         now=CONFORM_TIME,
     )
-    return outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("messages"))
+    return loads.outcome_counts(checked)
 
 
 def seed_customers(spark: SparkSession, signups: DataFrame, customers_path: str,

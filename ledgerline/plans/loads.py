@@ -12,13 +12,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ledgerline.operators import records as rec
 from ledgerline.operators import star
-from ledgerline.operators.keys import absent_from, first_attributes
+from ledgerline.operators.keys import absent_from, first_attributes, first_per_key
 from ledgerline.operators.ledger import conform_ledger, constraint_failure, ledger_columns
 from ledgerline.operators.monitoring import run_slots, successful_runs
 from ledgerline.schemas import (
@@ -43,6 +43,23 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _append_counted(new: DataFrame, target: str) -> int:
+    """Append ``new`` to the table at ``target``; the number of rows written.
+
+    The rows are counted by an observation on the write itself, so the count
+    is of what was appended even when ``new`` is an anti-join against the
+    target (which would come back empty if recomputed after the write). The
+    target's files are listed when the write is planned and new files become
+    visible only at commit, so a retried task sees the same target. Nothing
+    is written when there are no rows.
+    """
+    if new.isEmpty():
+        return 0
+    seen = Observation("appended")
+    new.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(target)
+    return int(seen.get["rows"])
+
+
 # ------------------------------------------------------------------ warehouse
 
 
@@ -131,11 +148,7 @@ def load_star(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str,
         if df is None:
             continue
         new, target, keys = _dimension_new_rows(spark, df, warehouse, table, dim_mode, window_start)
-        new = _materialise(new)
-        count = new.count()
-        added[table] = count
-        if count:
-            new.sortWithinPartitions(*keys).write.mode("append").parquet(target)
+        added[table] = _append_counted(new.sortWithinPartitions(*keys), target)
     fact_added = None
     fact = tables.get("fact_txn_events")
     if fact is not None and dim_mode == "unique":
@@ -229,18 +242,19 @@ def backfill_star(spark: SparkSession, runs: DataFrame, ledger: DataFrame, custo
 # --------------------------------------------------------------------- ledger
 
 
-def message_outcomes(messages: DataFrame, ledger: DataFrame, customers: DataFrame, now=None) -> DataFrame:
-    """Every labelled message with its loader outcome and ledger row.
+def checked_messages(messages: DataFrame, ledger: DataFrame, customers: DataFrame, now=None) -> DataFrame:
+    """Every labelled message with the first rule it fails, as ``check``.
 
-    The outcome is the first that applies: ``malformed``, ``constraint``,
-    ``unknown_customer``, ``duplicate`` (its event id is in the ledger or an
-    earlier accepted message has it), else ``loaded``. Accepted copies of an
-    event id are ordered by ``(partition, offset)``.
+    ``check`` is ``malformed``, ``constraint``, ``unknown_customer``, or
+    ``candidate`` for a message that passes every row rule; ``stored`` says
+    whether a candidate's event id is already in the ledger. Ledger columns
+    are filled for decodable messages. Joins to customers and to the ledger's
+    ids are equi-joins that adaptive execution sizes at run time.
     """
     classified = rec.classify_records(messages)
     malformed = classified.filter(F.col("reject_reason").isNotNull()).select(
         "topic", "partition", "offset", F.col("_value").cast("string").alias("payload"),
-        F.lit("malformed").alias("outcome"),
+        F.lit("malformed").alias("check"), F.lit(False).alias("stored"),
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in LEDGER.fields],
     )
     good = classified.filter(F.col("reject_reason").isNull()).select(
@@ -252,27 +266,66 @@ def message_outcomes(messages: DataFrame, ledger: DataFrame, customers: DataFram
         "_known", F.lit(True)
     )
     stored = ledger.select("event_id").distinct().withColumn("_stored", F.lit(True))
-    checked = (
+    joined = (
         conformed.withColumn("_rule", constraint_failure())
         .join(ids, "customer_id", "left")
         .join(stored, "event_id", "left")
     )
-    accepted = F.col("_rule").isNull() & F.col("_known").isNotNull()
-    position = F.struct("partition", "offset")
-    firsts = checked.filter(accepted).groupBy("event_id").agg(F.min(position).alias("_first"))
-    checked = checked.join(firsts, "event_id", "left")
-    outcome = (
+    check = (
         F.when(F.col("_rule").isNotNull(), F.lit("constraint"))
         .when(F.col("_known").isNull(), F.lit("unknown_customer"))
-        .when(F.col("_stored").isNotNull() | (position != F.col("_first")), F.lit("duplicate"))
-        .otherwise(F.lit("loaded"))
+        .otherwise(F.lit("candidate"))
     )
-    decided = checked.withColumn("outcome", outcome).select(
-        "topic", "partition", "offset", "payload", "outcome", *LEDGER_COLUMNS
+    decided = joined.select(
+        "topic", "partition", "offset", "payload", check.alias("check"),
+        F.coalesce(F.col("_stored"), F.lit(False)).alias("stored"), *LEDGER_COLUMNS,
     )
     return malformed.unionByName(decided)
 
 
+def loaded_rows(checked: DataFrame) -> DataFrame:
+    """The ledger rows a batch adds: per new event id, its first candidate copy.
+
+    One ``min_by`` aggregate by event id, ordered by ``(partition, offset)``;
+    it combines partially before the shuffle, so many copies of one event
+    never meet in one task.
+    """
+    candidates = checked.filter(F.col("check") == "candidate")
+    firsts = first_per_key(candidates.select("partition", "offset", "stored", *LEDGER_COLUMNS),
+                           ["event_id"], ["partition", "offset"])
+    return firsts.filter(~F.col("stored")).select("partition", "offset", *LEDGER_COLUMNS)
+
+
+def outcome_counts(checked: DataFrame) -> DataFrame:
+    """Messages per outcome, from one pass over the checked messages.
+
+    Candidates are grouped by event id: a group whose id is not yet stored
+    loads one message, and every other candidate is a ``duplicate``. Other
+    checks are counted as they are. Both aggregates combine partially.
+    """
+    candidate = F.col("check") == "candidate"
+    groups = checked.groupBy("check", F.when(candidate, F.col("event_id")).alias("_id")).agg(
+        F.count(F.lit(1)).alias("_n"), F.max("stored").alias("_stored")
+    )
+    loads_one = (F.col("check") == "candidate") & ~F.col("_stored")
+    split = groups.select(
+        F.explode(F.array(
+            F.struct(F.when(F.col("check") == "candidate", F.lit("duplicate")).otherwise(F.col("check")).alias("outcome"),
+                     (F.col("_n") - F.when(loads_one, 1).otherwise(0)).alias("n")),
+            F.struct(F.lit("loaded").alias("outcome"), F.when(loads_one, 1).otherwise(0).alias("n")),
+        )).alias("_o")
+    )
+    counted = split.groupBy(F.col("_o.outcome").alias("outcome")).agg(F.sum("_o.n").cast("bigint").alias("messages"))
+    return counted.filter(F.col("messages") > 0)
+
+
+def reject_rows(checked: DataFrame) -> DataFrame:
+    """Rows of the rejects table: position, payload and the failed check."""
+    return checked.filter(F.col("check").isin(REJECT_OUTCOMES)).select(
+        "topic", "partition", "offset", "payload", F.col("check").alias("reject_reason")
+    )
+
+
 @dataclass
 class LedgerLoad:
     """What one ledger batch did: outcome counts, and the rows it added."""
@@ -287,27 +340,24 @@ def append_ledger(spark: SparkSession, batch: DataFrame, ledger_path: str, custo
 
     Rows failing a rule, or naming an unknown customer, go to the rejects
     table keyed by ``(topic, partition, offset)``; the rest of the batch is
-    loaded. ``history`` holds earlier ledger rows stored elsewhere, which
-    count as existing. Counts are taken from the materialised outcomes before
-    any append, and an empty batch writes nothing. Appending the same batch
-    again adds no row to either table.
+    loaded, first copy per event id winning. ``history`` holds earlier ledger
+    rows stored elsewhere, which count as existing. The checked batch is
+    materialised once, so the counts and both writes read the same rows and
+    are taken before any append; an empty batch writes nothing. Appending the
+    same batch again adds no row to either table.
     """
     existing = read_or_empty(spark, ledger_path, LEDGER)
     if history is not None:
         existing = existing.unionByName(ledger_columns(history))
-    outcomes = _materialise(message_outcomes(batch, existing, customers, now=now))
-    counts = {r["outcome"]: r["n"] for r in outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
-    added = outcomes.filter(F.col("outcome") == "loaded").select(*LEDGER_COLUMNS)
-    rejects = outcomes.filter(F.col("outcome").isin(REJECT_OUTCOMES)).select(
-        "topic", "partition", "offset", "payload", F.col("outcome").alias("reject_reason")
-    )
+    checked = _materialise(checked_messages(batch, existing, customers, now=now))
+    counts = {r["outcome"]: r["messages"] for r in outcome_counts(checked).collect()}
+    added = _materialise(loaded_rows(checked).select(*LEDGER_COLUMNS))
     if counts.get("loaded"):
         added.write.mode("append").parquet(ledger_path)
     if any(counts.get(o) for o in REJECT_OUTCOMES):
         stored_rejects = read_or_empty(spark, rejects_path, REJECTS)
-        new_rejects = _materialise(absent_from(rejects, stored_rejects, ["topic", "partition", "offset"]))
-        if not new_rejects.isEmpty():
-            new_rejects.write.mode("append").parquet(rejects_path)
+        _append_counted(absent_from(reject_rows(checked), stored_rejects, ["topic", "partition", "offset"]),
+                        rejects_path)
     return LedgerLoad(counts, added)
 
 

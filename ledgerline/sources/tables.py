@@ -22,11 +22,37 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry JSON text to decode: the CPU-heavy inputs.
+MESSAGE_TABLES = {"raw_messages", "processed_messages"}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A stored Parquet table, bound to its schema by column name."""
+    """A stored Parquet table, bound to its schema by column name.
+
+    Message tables are spread over the cluster's cores when the files give
+    fewer read splits than that (see ``spread``).
+    """
     schema = TABLE_SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(table_path(folder, name))
+    frame = reader.parquet(table_path(folder, name))
+    return spread(frame) if name in MESSAGE_TABLES else frame
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Redistribute a file scan that yields fewer splits than there are cores.
+
+    Decoding JSON is CPU-bound and row-local; a topic stored as a few large
+    row groups would otherwise be decoded by a few tasks. A scan of many
+    files already has enough splits and is returned unchanged, so on a large
+    cluster this adds no shuffle. Call it on a plain scan only: counting the
+    splits plans the scan but runs nothing.
+    """
+    if scan.isStreaming:
+        return scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartition(cores)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -69,17 +69,23 @@ def read_topic(spark: SparkSession, source: Topic, starting: str = "earliest",
 
     As a batch, ``latest`` finds no new messages and returns no rows. As a
     stream the file transport always starts at the earliest file; its
-    checkpoint then resumes where the last run stopped.
+    checkpoint then resumes where the last run stopped. Stream batches are
+    spread over at least as many tasks as the cluster has cores (Kafka's
+    ``minPartitions``).
     """
+    cores = spark.sparkContext.defaultParallelism
     if source.is_kafka:
         if stream:
-            return _kafka_envelope(_kafka_reader(spark.readStream, source, starting).load())
+            reader = _kafka_reader(spark.readStream, source, starting)
+            return _kafka_envelope(reader.option("minPartitions", str(cores)).load())
         return _kafka_envelope(_kafka_reader(spark.read, source, starting).option("endingOffsets", "latest").load())
     if stream:
         reader = spark.readStream.schema(ENVELOPE_WITH_TIME)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(_stream_path(source.path))
+        # A file of the transport is read by one task; spread each batch so
+        # decoding uses every core. Kafka splits offset ranges instead.
+        return reader.parquet(_stream_path(source.path)).repartition(cores)
     rows = spark.read.schema(ENVELOPE_WITH_TIME).parquet(source.path)
     if starting == "latest":
         return rows.filter(F.lit(False))

@@ -99,9 +99,10 @@ def test_chained_jobs_account_for_every_raw_message(spark, sf001):
     added = streams.label_and_load_raw(spark, sf001)
     raw = read_table(spark, sf001, "raw_messages")
     labelled, rejects, _ = label_records(raw, 0.1, 42)
-    outcomes = loads.message_outcomes(labelled.withColumn("topic", F.lit("payments.labelled")),
-                                      read_table(spark, sf001, "ledger"), read_table(spark, sf001, "bank_customers"))
-    loaded = outcomes.filter("outcome = 'loaded'")
+    checked = loads.checked_messages(labelled.withColumn("topic", F.lit("payments.labelled")),
+                                     read_table(spark, sf001, "ledger"), read_table(spark, sf001, "bank_customers"))
+    loaded = loads.loaded_rows(checked)
+    outcomes = checked
     cols = [c for c in LEDGER_COLUMNS if c != "ingestion_timestamp"]
     assert_same_rows(spark_rows(added.select(*cols)), spark_rows(loaded.select(*cols)))
     assert rejects.count() + outcomes.count() == raw.count()
