@@ -160,7 +160,7 @@ def test_backfill_dimensions_follow_run_order(spark, sf001):
     """A key keeps the attributes of the first run holding it, earliest event first."""
     runs = read_table(spark, sf001, "load_runs").filter("state = 'success' AND window_start < window_end").collect()
     ledger = read_table(spark, sf001, "ledger").select("event_id", "timestamp", "location", "ip_address").collect()
-    runs.sort(key=lambda r: (r["started_at"] is None, r["started_at"] or dt.datetime.min, r["run_id"]))
+    runs.sort(key=lambda r: (r["started_at"] is not None, r["started_at"] or dt.datetime.min, r["run_id"]))
     expected = {}
     for run in runs:
         held = [r for r in ledger if run["window_start"] <= r["timestamp"] < run["window_end"]]
