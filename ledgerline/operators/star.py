@@ -39,14 +39,13 @@ def slice_window(txns: DataFrame, start, end, on: str = "timestamp") -> DataFram
 def enrich_customers(txns: DataFrame, customers: DataFrame) -> DataFrame:
     """Add ``name`` and ``email`` by exact ``customer_id``; unknown customers stay.
 
-    A left equi-join; the customer side is reduced to one row per id first so
-    no transaction is ever repeated. Catalyst and adaptive execution choose
-    between broadcast and sort-merge from the measured customer size, and a hot
-    customer's partition is split by the skew-join rule.
+    A left equi-join on the customer table's key, so no transaction is
+    dropped or repeated (``customers`` must hold each id once, as the
+    customer table does). Catalyst and adaptive execution choose between
+    broadcast and sort-merge from the measured customer size, and the
+    skew-join rule splits the partition of a hot customer.
     """
-    people = customers.groupBy("customer_id").agg(
-        F.min_by(F.struct("name", "email"), F.struct("name", "email")).alias("_c")
-    ).select("customer_id", F.col("_c.name").alias("name"), F.col("_c.email").alias("email"))
+    people = customers.select("customer_id", "name", "email")
     joined = txns.join(people, on="customer_id", how="left")
     carried = [c for c in txns.columns if c not in LEDGER_COLUMNS]
     return joined.select(*carried, *LEDGER_COLUMNS, "name", "email")

@@ -35,6 +35,7 @@ from ledgerline.schemas import (
 from ledgerline.sources.storage import path_exists, read_or_empty
 
 OUTCOMES = ["malformed", "constraint", "unknown_customer", "duplicate", "loaded"]
+_LABELLED_NAMES = [f.name for f in LABELLED.fields]
 REJECT_OUTCOMES = ["malformed", "constraint", "unknown_customer"]
 
 
@@ -132,15 +133,16 @@ def _dimension_new_rows(spark: SparkSession, df: DataFrame, warehouse: str, tabl
 
 
 def load_star(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str, dim_mode: str = "unique",
-              window_start=None, tz: str = "UTC") -> LoadResult:
+              window_start=None, tz: str = "UTC", unique_events: bool = False) -> LoadResult:
     """Append four dimensions, then the fact, adding no row twice.
 
     Dimensions are loaded first, so a visible fact row always has its
     dimension rows. A dimension key is compared null-safely and keeps the
     attributes of the first load that held it (``unique``), or one row per
     window and key (``per_window``). Fact rows are checked against the stored
-    ``event_id`` of the months being loaded only. A missing or empty input is
-    skipped.
+    ``event_id`` of the months being loaded only; pass ``unique_events``
+    when the fact input holds each event once, to skip its deduplication. A
+    missing or empty input is skipped.
     """
     added: dict[str, int] = {}
     for table in DIMENSIONS:
@@ -152,14 +154,15 @@ def load_star(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str,
     fact_added = None
     fact = tables.get("fact_txn_events")
     if fact is not None and dim_mode == "unique":
-        fact_added, count = _load_fact(spark, fact, warehouse, tz)
+        fact_added, count = _load_fact(spark, fact, warehouse, tz, unique_events)
         added["fact_txn_events"] = count
     return LoadResult(added, fact_added)
 
 
-def _load_fact(spark: SparkSession, fact: DataFrame, warehouse: str, tz: str) -> tuple[DataFrame, int]:
+def _load_fact(spark: SparkSession, fact: DataFrame, warehouse: str, tz: str,
+               unique_events: bool) -> tuple[DataFrame, int]:
     rows = star.with_month(star.conform_warehouse(fact, "fact_txn_events"), tz)
-    rows = _materialise(rows.dropDuplicates(["event_id"]))
+    rows = _materialise(rows if unique_events else rows.dropDuplicates(["event_id"]))
     months = [r[0] for r in rows.select(MONTH_COLUMN).distinct().collect()]
     if not months:
         return rows, 0
@@ -202,7 +205,8 @@ def refresh_star(spark: SparkSession, ledger: DataFrame, customers: DataFrame, w
     extract = _materialise(star.extract_window(ledger, customers, start, end, on=on, as_of=as_of))
     if extract.isEmpty():
         return LoadResult({}, None)
-    return load_star(spark, star.star_tables(extract), warehouse, "unique", tz=tz)
+    # The ledger holds each event id once, so its slices need no deduplication.
+    return load_star(spark, star.star_tables(extract), warehouse, "unique", tz=tz, unique_events=True)
 
 
 def backfill_star(spark: SparkSession, runs: DataFrame, ledger: DataFrame, customers: DataFrame,
@@ -213,30 +217,42 @@ def backfill_star(spark: SparkSession, runs: DataFrame, ledger: DataFrame, custo
     order into a warehouse that keeps the first row per key: a fact row for
     every ledger event inside at least one run window, and per dimension key
     the attributes of its earliest event within the first run that held it.
-    Run windows meet ledger rows through time slots, so nothing loops over
-    the thousands of runs and no cross join is formed.
+
+    Runs are grouped per 5-minute slot into a short array sorted by run
+    order; each ledger row meets the array of its slot and takes the first
+    run whose window holds it. The least (first run, time, event id) per key
+    then picks the same row as the replay would, so nothing loops over the
+    runs, no row is paired with every run covering it, and each event stays
+    one row.
     """
     ok = successful_runs(runs).select(
-        "run_id", "window_start", "window_end", F.struct("started_at", "run_id").alias("_run_order")
+        "window_start", "window_end", F.struct("started_at", "run_id").alias("order")
+    )
+    by_slot = run_slots(ok).groupBy("slot").agg(
+        F.array_sort(F.collect_list(F.struct("order", "window_start", "window_end"))).alias("_runs")
     )
-    slots = run_slots(ok)
     rows = ledger.withColumn("slot", F.floor(F.unix_micros("timestamp") / F.lit(5 * 60 * 1_000_000)).cast("bigint"))
-    pairs = rows.join(slots.select("slot", "window_start", "window_end", "_run_order"), "slot").filter(
-        (F.col("timestamp") >= F.col("window_start")) & (F.col("timestamp") < F.col("window_end"))
+    holding = F.filter(
+        F.col("_runs"),
+        lambda r: (F.col("timestamp") >= r["window_start"]) & (F.col("timestamp") < r["window_end"]),
+    )
+    first_run = F.element_at(holding, 1)["order"]
+    covered = rows.join(by_slot, "slot", "inner").withColumn("_run_order", first_run).filter(
+        F.col("_run_order").isNotNull()
     )
-    extract = star.enrich_customers(pairs.select(*LEDGER_COLUMNS, "_run_order"), customers)
-    extract = _materialise(extract)
+    extract = _materialise(star.enrich_customers(covered.select(*LEDGER_COLUMNS, "_run_order"), customers))
     order = ["_run_order", "timestamp", "event_id"]
-    dims = {
+    tables = {
         "dim_customer": first_attributes(extract, "customer_id", ["name", "email"], order),
         "dim_fraud_status": first_attributes(extract, "fraud_status", ["fraud_detection_reason"], order),
         "dim_location": first_attributes(extract, "location", ["ip_address", "device_id"], order),
         "dim_transaction_type": first_attributes(
             extract, "transaction_type", ["authentication_method", "is_international"], order
         ).withColumn("source_platform", F.lit(None).cast("string")),
+        # One row per ledger event by construction, so no deduplication.
+        "fact_txn_events": star.fact_txn_events(extract.drop("_run_order")),
     }
-    dims["fact_txn_events"] = star.fact_txn_events(extract.drop("_run_order"))
-    return load_star(spark, dims, warehouse, "unique", tz=tz)
+    return load_star(spark, tables, warehouse, "unique", tz=tz, unique_events=True)
 
 
 # --------------------------------------------------------------------- ledger
@@ -248,20 +264,18 @@ def checked_messages(messages: DataFrame, ledger: DataFrame, customers: DataFram
     ``check`` is ``malformed``, ``constraint``, ``unknown_customer``, or
     ``candidate`` for a message that passes every row rule; ``stored`` says
     whether a candidate's event id is already in the ledger. Ledger columns
-    are filled for decodable messages. Joins to customers and to the ledger's
-    ids are equi-joins that adaptive execution sizes at run time.
+    are filled for decodable messages. One pass over the messages: each is
+    parsed once and classified by one expression. Joins to customers and to
+    the ledger's ids are equi-joins that adaptive execution sizes at run time.
     """
     classified = rec.classify_records(messages)
-    malformed = classified.filter(F.col("reject_reason").isNotNull()).select(
-        "topic", "partition", "offset", F.col("_value").cast("string").alias("payload"),
-        F.lit("malformed").alias("check"), F.lit(False).alias("stored"),
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in LEDGER.fields],
-    )
-    good = classified.filter(F.col("reject_reason").isNull()).select(
+    decodable = F.col("reject_reason").isNull()
+    typed = classified.select(
         "topic", "partition", "offset", F.col("_value").cast("string").alias("payload"),
-        *rec.typed_fields(LABELLED),
+        F.col("reject_reason").alias("_malformed"),
+        *[F.when(decodable, expr).alias(name) for name, expr in zip(_LABELLED_NAMES, rec.typed_fields(LABELLED))],
     )
-    conformed = conform_ledger(good, now=now, carry=["topic", "partition", "offset", "payload"])
+    conformed = conform_ledger(typed, now=now, carry=["topic", "partition", "offset", "payload", "_malformed"])
     ids = customers.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct().withColumn(
         "_known", F.lit(True)
     )
@@ -272,15 +286,15 @@ def checked_messages(messages: DataFrame, ledger: DataFrame, customers: DataFram
         .join(stored, "event_id", "left")
     )
     check = (
-        F.when(F.col("_rule").isNotNull(), F.lit("constraint"))
+        F.when(F.col("_malformed").isNotNull(), F.lit("malformed"))
+        .when(F.col("_rule").isNotNull(), F.lit("constraint"))
         .when(F.col("_known").isNull(), F.lit("unknown_customer"))
         .otherwise(F.lit("candidate"))
     )
-    decided = joined.select(
+    return joined.select(
         "topic", "partition", "offset", "payload", check.alias("check"),
         F.coalesce(F.col("_stored"), F.lit(False)).alias("stored"), *LEDGER_COLUMNS,
     )
-    return malformed.unionByName(decided)
 
 
 def loaded_rows(checked: DataFrame) -> DataFrame:
