@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import records as rec
-from ledgerline.operators import star
 from ledgerline.plans import loads
 from ledgerline.plans.messages import PROBABILITY, SEED, labelled_topic, raw_topic
 from ledgerline.plans.warehouse import WINDOW_END, WINDOW_START

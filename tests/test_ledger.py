@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import reference_decoder as ref
 from helpers import assert_same_rows, canonical_rows, spark_rows
+from ledgerline.operators import records as rec
+from ledgerline.operators.ledger import conform_ledger, mark_constraints
 from ledgerline.plans import ledger, loads, messages
-from ledgerline.schemas import LABELLED, LENGTH_LIMITS, REQUIRED_COLUMNS
+from ledgerline.schemas import ENVELOPE_WITH_TIME, LABELLED, LENGTH_LIMITS, REQUIRED_COLUMNS
+from ledgerline.sources import catalog
+from ledgerline.sources.storage import path_exists
 from ledgerline.sources.tables import read_table
 
 NAMES = [f.name for f in LABELLED.fields]
@@ -76,16 +82,11 @@ def test_constraint_details(spark):
     # Rows made up for the test, one fault each.
     base = {n: "x" for n in NAMES}
     base.update(currency="usd", amount="5", timestamp="2026-03-01T00:00:00Z", is_international=True)
-    import json
 
     def msg(**change):
         body = {**base, **change}
         return json.dumps(body).encode()
 
-    from ledgerline.operators import records as rec
-    from ledgerline.operators.ledger import conform_ledger, mark_constraints
-    from ledgerline.schemas import ENVELOPE_WITH_TIME
-
     values = [msg(), msg(currency="USDX"), msg(amount=None), msg(amount=1e15), msg(amount=-3),
               msg(currency=""), msg(location=None), msg(event_id="e" * 256), msg(fraud_status="s" * 21)]
     env = spark.createDataFrame([(None, v, "t", 0, i, None) for i, v in enumerate(values)], ENVELOPE_WITH_TIME)
@@ -155,8 +156,6 @@ def test_empty_batch_writes_nothing(spark, sf001, scratch):
     result = loads.append_ledger(spark, batch, target, read_table(spark, sf001, "bank_customers"),
                                  f"{scratch}/empty/rejects")
     assert result.counts == {}
-    from ledgerline.sources.storage import path_exists
-
     assert not path_exists(spark, target)
 
 
@@ -209,8 +208,6 @@ def test_ensure_tables_creates_missing_and_keeps_existing(spark, sf001):
 
 
 def test_ensure_tables_is_repeatable(spark, scratch):
-    from ledgerline.sources import catalog
-
     db = "ensure_twice"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{scratch}/ensure'")
     spark.sql(f"CREATE TABLE {db}.dim_time (x int) USING parquet LOCATION '{scratch}/ensure/dim_time'")
@@ -221,3 +218,24 @@ def test_ensure_tables_is_repeatable(spark, scratch):
     assert spark.table(f"{db}.dim_time").columns == ["x"]
     assert spark.table(f"{db}.dim_time").count() == 1
     assert spark.table(f"{db}.fact_txn_events").columns[-1] == "yyyymm"
+
+
+def test_column_order_of_input_does_not_matter(spark, sf001):
+    decoded = messages.decoded_labelled(spark, sf001)
+    shuffled = decoded.select(*reversed(decoded.columns))
+    a = conform_ledger(decoded, now="2026-04-01T00:00:00Z")
+    b = conform_ledger(shuffled, now="2026-04-01T00:00:00Z")
+    assert a.columns == b.columns
+    assert spark_rows(a) == spark_rows(b)
+
+
+@pytest.mark.parametrize("partitions", ["1", "13"])
+def test_results_do_not_depend_on_shuffle_partitions(spark, sf001, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    baseline = {job.__name__: spark_rows(job(spark, sf001)) for job in (ledger.ledger_outcomes, ledger.insert_if_absent)}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        for job in (ledger.ledger_outcomes, ledger.insert_if_absent):
+            assert spark_rows(job(spark, sf001)) == baseline[job.__name__]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -41,8 +43,6 @@ def test_labeller_stream_equals_batch_labelling(spark, sf001):
 
 
 def test_labeller_restart_adds_no_message_twice(spark, sf001, scratch):
-    import os
-
     source_dir = f"{scratch}/restart/raw"
     os.makedirs(source_dir)
     parts = _topic_parts(f"{sf001}/raw_messages.parquet", 3)
@@ -67,8 +67,6 @@ def test_labeller_restart_adds_no_message_twice(spark, sf001, scratch):
 
 
 def test_loader_stream_equals_one_batch_load(spark, sf001, scratch):
-    import os
-
     source_dir = f"{scratch}/loader/labelled"
     os.makedirs(source_dir)
     _split_topic(f"{sf001}/processed_messages.parquet", source_dir, 4)
