@@ -36,6 +36,9 @@ from ledgerline.sources.storage import path_exists, read_or_empty
 
 OUTCOMES = ["malformed", "constraint", "unknown_customer", "duplicate", "loaded"]
 _LABELLED_NAMES = [f.name for f in LABELLED.fields]
+# Most distinct event ids of one batch that are broadcast to probe the ledger
+# (about 40 bytes each, so some 20 MB at the limit).
+BATCH_ID_BROADCAST_LIMIT = 500_000
 REJECT_OUTCOMES = ["malformed", "constraint", "unknown_customer"]
 
 
@@ -258,15 +261,13 @@ def backfill_star(spark: SparkSession, runs: DataFrame, ledger: DataFrame, custo
 # --------------------------------------------------------------------- ledger
 
 
-def checked_messages(messages: DataFrame, ledger: DataFrame, customers: DataFrame, now=None) -> DataFrame:
-    """Every labelled message with the first rule it fails, as ``check``.
+def rule_checked(messages: DataFrame, customers: DataFrame, now=None) -> DataFrame:
+    """Every labelled message with the first row rule it fails, as ``check``.
 
     ``check`` is ``malformed``, ``constraint``, ``unknown_customer``, or
-    ``candidate`` for a message that passes every row rule; ``stored`` says
-    whether a candidate's event id is already in the ledger. Ledger columns
+    ``candidate`` for a message that passes every row rule. Ledger columns
     are filled for decodable messages. One pass over the messages: each is
-    parsed once and classified by one expression. Joins to customers and to
-    the ledger's ids are equi-joins that adaptive execution sizes at run time.
+    parsed once and classified by one expression.
     """
     classified = rec.classify_records(messages)
     decodable = F.col("reject_reason").isNull()
@@ -279,22 +280,44 @@ def checked_messages(messages: DataFrame, ledger: DataFrame, customers: DataFram
     ids = customers.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct().withColumn(
         "_known", F.lit(True)
     )
-    stored = ledger.select("event_id").distinct().withColumn("_stored", F.lit(True))
-    joined = (
-        conformed.withColumn("_rule", constraint_failure())
-        .join(ids, "customer_id", "left")
-        .join(stored, "event_id", "left")
-    )
+    joined = conformed.withColumn("_rule", constraint_failure()).join(ids, "customer_id", "left")
     check = (
         F.when(F.col("_malformed").isNotNull(), F.lit("malformed"))
         .when(F.col("_rule").isNotNull(), F.lit("constraint"))
         .when(F.col("_known").isNull(), F.lit("unknown_customer"))
         .otherwise(F.lit("candidate"))
     )
-    return joined.select(
-        "topic", "partition", "offset", "payload", check.alias("check"),
-        F.coalesce(F.col("_stored"), F.lit(False)).alias("stored"), *LEDGER_COLUMNS,
-    )
+    return joined.select("topic", "partition", "offset", "payload", check.alias("check"), *LEDGER_COLUMNS)
+
+
+def with_stored(checked: DataFrame, ledger: DataFrame, stored_ids: DataFrame | None = None) -> DataFrame:
+    """Add ``stored``: whether a message's event id is already in the ledger.
+
+    ``stored_ids`` may give the ledger ids that matter (those of the batch);
+    by default every ledger id is joined.
+    """
+    ids = stored_ids if stored_ids is not None else ledger.select("event_id").distinct()
+    marked = checked.join(ids.withColumn("_stored", F.lit(True)), "event_id", "left")
+    return marked.withColumn("stored", F.coalesce(F.col("_stored"), F.lit(False))).drop("_stored")
+
+
+def checked_messages(messages: DataFrame, ledger: DataFrame, customers: DataFrame, now=None) -> DataFrame:
+    """``rule_checked`` messages with the ``stored`` flag against ``ledger``."""
+    return with_stored(rule_checked(messages, customers, now), ledger)
+
+
+def stored_batch_ids(ruled: DataFrame, ledger: DataFrame, broadcast_limit: int) -> DataFrame:
+    """The ledger ids that a batch's candidates also carry.
+
+    A batch is bounded by its trigger, so its distinct candidate ids are
+    counted first: up to ``broadcast_limit`` of them are broadcast into a
+    semi-join over the ledger's id column, which then is scanned but never
+    shuffled. A larger batch takes the shuffled semi-join instead.
+    """
+    ids = ruled.filter(F.col("check") == "candidate").select("event_id").distinct()
+    small = ids.count() <= broadcast_limit
+    probe = F.broadcast(ids) if small else ids
+    return ledger.select("event_id").join(probe, "event_id", "left_semi").distinct()
 
 
 def loaded_rows(checked: DataFrame) -> DataFrame:
@@ -349,7 +372,8 @@ class LedgerLoad:
 
 
 def append_ledger(spark: SparkSession, batch: DataFrame, ledger_path: str, customers: DataFrame,
-                  rejects_path: str, history: DataFrame | None = None, now=None) -> LedgerLoad:
+                  rejects_path: str, history: DataFrame | None = None, now=None,
+                  broadcast_limit: int = BATCH_ID_BROADCAST_LIMIT) -> LedgerLoad:
     """Insert one batch of labelled messages into the ledger, row by row.
 
     Rows failing a rule, or naming an unknown customer, go to the rejects
@@ -358,12 +382,15 @@ def append_ledger(spark: SparkSession, batch: DataFrame, ledger_path: str, custo
     rows stored elsewhere, which count as existing. The checked batch is
     materialised once, so the counts and both writes read the same rows and
     are taken before any append; an empty batch writes nothing. Appending the
-    same batch again adds no row to either table.
+    same batch again adds no row to either table. The ledger is probed only
+    for the batch's own ids (see ``stored_batch_ids``).
     """
     existing = read_or_empty(spark, ledger_path, LEDGER)
     if history is not None:
         existing = existing.unionByName(ledger_columns(history))
-    checked = _materialise(checked_messages(batch, existing, customers, now=now))
+    ruled = _materialise(rule_checked(batch, customers, now=now))
+    stored = stored_batch_ids(ruled, existing, broadcast_limit)
+    checked = _materialise(with_stored(ruled, existing, stored))
     counts = {r["outcome"]: r["messages"] for r in outcome_counts(checked).collect()}
     added = _materialise(loaded_rows(checked).select(*LEDGER_COLUMNS))
     if counts.get("loaded"):
