@@ -48,11 +48,24 @@ def _conjunction(conditions: list[Column]) -> Column:
     return out
 
 
-def absent_from(new: DataFrame, existing: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``new`` whose key (null-safe) is not in ``existing``."""
-    right = existing.select(*keys)
+def absent_from(new: DataFrame, existing: DataFrame, keys: list[str], probe_limit: int | None = None) -> DataFrame:
+    """Rows of ``new`` whose key (null-safe) is not in ``existing``.
+
+    With ``probe_limit``, the distinct keys of ``new`` are counted first; when
+    there are at most that many, they are broadcast into a semi-join that
+    narrows ``existing`` to the matching keys while it is scanned, so a large
+    stored table is never shuffled for a small batch. Otherwise, or without a
+    limit, the planner joins the two sides as it sees fit.
+    """
+    stored = existing.select(*keys)
+    if probe_limit is not None:
+        wanted = new.select(*keys).distinct()
+        if wanted.count() <= probe_limit:
+            probe = F.broadcast(wanted).alias("_probe")
+            condition = _conjunction([stored[k].eqNullSafe(F.col(f"_probe.{k}")) for k in keys])
+            stored = stored.join(probe, condition, "left_semi")
     left = new.alias("_new")
-    other = right.alias("_old")
+    other = stored.alias("_old")
     condition = _conjunction([F.col(f"_new.{k}").eqNullSafe(F.col(f"_old.{k}")) for k in keys])
     return left.join(other, condition, "left_anti")
 

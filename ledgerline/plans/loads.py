@@ -39,6 +39,8 @@ _LABELLED_NAMES = [f.name for f in LABELLED.fields]
 # Most distinct event ids of one batch that are broadcast to probe the ledger
 # (about 40 bytes each, so some 20 MB at the limit).
 BATCH_ID_BROADCAST_LIMIT = 500_000
+# Most distinct keys of one load that are broadcast to probe a stored table.
+KEY_PROBE_LIMIT = 500_000
 REJECT_OUTCOMES = ["malformed", "constraint", "unknown_customer"]
 
 
@@ -132,7 +134,7 @@ def _dimension_new_rows(spark: SparkSession, df: DataFrame, warehouse: str, tabl
     else:
         raise ValueError(f"unknown dim_mode {dim_mode!r}")
     existing = read_or_empty(spark, target, existing_schema)
-    return absent_from(rows, existing, keys), target, keys
+    return absent_from(rows, existing, keys, probe_limit=KEY_PROBE_LIMIT), target, keys
 
 
 def load_star(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str, dim_mode: str = "unique",
@@ -171,7 +173,7 @@ def _load_fact(spark: SparkSession, fact: DataFrame, warehouse: str, tz: str,
         return rows, 0
     target = table_folder(warehouse, "fact_txn_events")
     existing = read_or_empty(spark, target, fact_schema()).filter(F.col(MONTH_COLUMN).isin(months))
-    new = _materialise(absent_from(rows, existing, ["event_id"]))
+    new = _materialise(absent_from(rows, existing, ["event_id"], probe_limit=KEY_PROBE_LIMIT))
     count = new.count()
     if count:
         write_clustered(new, target, ["event_id", "timestamp"], month_of="timestamp", tz=tz)

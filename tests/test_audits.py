@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 import reference_decoder as ref
 from helpers import assert_same_rows, canonical_rows, spark_rows
-from ledgerline.operators.keys import first_per_key, insert_if_absent
+from ledgerline.operators.keys import absent_from, first_per_key, insert_if_absent
 from ledgerline.plans import messages
 from ledgerline.schemas import LABELLED
 from ledgerline.sources.topic import Topic, read_topic
@@ -93,3 +93,6 @@ def test_first_per_key_and_insert_if_absent_match_python(spark, rows, existing):
     added = insert_if_absent(df, old, ["k"], ["partition", "offset"])
     expected = [r for k, r in best.items() if k not in set(existing)]
     assert spark_rows(added) == canonical_rows(expected)
+    for limit in (0, 100):
+        probed = absent_from(df, old, ["k"], probe_limit=limit)
+        assert spark_rows(probed) == canonical_rows(r for r in rows if r[0] not in set(existing))
