@@ -113,7 +113,8 @@ class LoadResult:
 
 
 def _dimension_new_rows(spark: SparkSession, df: DataFrame, warehouse: str, table: str,
-                        dim_mode: str, window_start=None) -> tuple[DataFrame, str, list[str]]:
+                        dim_mode: str, window_start=None, rows_bound: int | None = None
+                        ) -> tuple[DataFrame, str, list[str]]:
     schema, keys, _ = WAREHOUSE[table]
     rows = star.conform_warehouse(df, table, extra=["window_start"])
     if dim_mode == "per_window":
@@ -134,11 +135,13 @@ def _dimension_new_rows(spark: SparkSession, df: DataFrame, warehouse: str, tabl
     else:
         raise ValueError(f"unknown dim_mode {dim_mode!r}")
     existing = read_or_empty(spark, target, existing_schema)
-    return absent_from(rows, existing, keys, probe_limit=KEY_PROBE_LIMIT), target, keys
+    new = absent_from(rows, existing, keys, probe_limit=KEY_PROBE_LIMIT, new_rows_bound=rows_bound)
+    return new, target, keys
 
 
 def load_star(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str, dim_mode: str = "unique",
-              window_start=None, tz: str = "UTC", unique_events: bool = False) -> LoadResult:
+              window_start=None, tz: str = "UTC", unique_events: bool = False,
+              rows_bound: int | None = None) -> LoadResult:
     """Append four dimensions, then the fact, adding no row twice.
 
     Dimensions are loaded first, so a visible fact row always has its
@@ -146,26 +149,28 @@ def load_star(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str,
     attributes of the first load that held it (``unique``), or one row per
     window and key (``per_window``). Fact rows are checked against the stored
     ``event_id`` of the months being loaded only; pass ``unique_events``
-    when the fact input holds each event once, to skip its deduplication. A
-    missing or empty input is skipped.
+    when the fact input holds each event once, to skip its deduplication,
+    and ``rows_bound`` when no input table has more rows than that (the
+    extract's size bounds every table built from it), to skip counting keys
+    before probing the stored tables. A missing or empty input is skipped.
     """
     added: dict[str, int] = {}
     for table in DIMENSIONS:
         df = tables.get(table)
         if df is None:
             continue
-        new, target, keys = _dimension_new_rows(spark, df, warehouse, table, dim_mode, window_start)
+        new, target, keys = _dimension_new_rows(spark, df, warehouse, table, dim_mode, window_start, rows_bound)
         added[table] = _append_counted(new.sortWithinPartitions(*keys), target)
     fact_added = None
     fact = tables.get("fact_txn_events")
     if fact is not None and dim_mode == "unique":
-        fact_added, count = _load_fact(spark, fact, warehouse, tz, unique_events)
+        fact_added, count = _load_fact(spark, fact, warehouse, tz, unique_events, rows_bound)
         added["fact_txn_events"] = count
     return LoadResult(added, fact_added)
 
 
 def _load_fact(spark: SparkSession, fact: DataFrame, warehouse: str, tz: str,
-               unique_events: bool) -> tuple[DataFrame, int]:
+               unique_events: bool, rows_bound: int | None) -> tuple[DataFrame, int]:
     rows = star.with_month(star.conform_warehouse(fact, "fact_txn_events"), tz)
     rows = _materialise(rows if unique_events else rows.dropDuplicates(["event_id"]))
     months = [r[0] for r in rows.select(MONTH_COLUMN).distinct().collect()]
@@ -173,7 +178,8 @@ def _load_fact(spark: SparkSession, fact: DataFrame, warehouse: str, tz: str,
         return rows, 0
     target = table_folder(warehouse, "fact_txn_events")
     existing = read_or_empty(spark, target, fact_schema()).filter(F.col(MONTH_COLUMN).isin(months))
-    new = _materialise(absent_from(rows, existing, ["event_id"], probe_limit=KEY_PROBE_LIMIT))
+    new = _materialise(absent_from(rows, existing, ["event_id"], probe_limit=KEY_PROBE_LIMIT,
+                                   new_rows_bound=rows_bound))
     count = new.count()
     if count:
         write_clustered(new, target, ["event_id", "timestamp"], month_of="timestamp", tz=tz)
@@ -208,10 +214,12 @@ def refresh_star(spark: SparkSession, ledger: DataFrame, customers: DataFrame, w
     empty window writes nothing.
     """
     extract = _materialise(star.extract_window(ledger, customers, start, end, on=on, as_of=as_of))
-    if extract.isEmpty():
+    rows = extract.count()
+    if rows == 0:
         return LoadResult({}, None)
     # The ledger holds each event id once, so its slices need no deduplication.
-    return load_star(spark, star.star_tables(extract), warehouse, "unique", tz=tz, unique_events=True)
+    return load_star(spark, star.star_tables(extract), warehouse, "unique", tz=tz, unique_events=True,
+                     rows_bound=rows)
 
 
 def backfill_star(spark: SparkSession, runs: DataFrame, ledger: DataFrame, customers: DataFrame,
@@ -246,6 +254,7 @@ def backfill_star(spark: SparkSession, runs: DataFrame, ledger: DataFrame, custo
         F.col("_run_order").isNotNull()
     )
     extract = _materialise(star.enrich_customers(covered.select(*LEDGER_COLUMNS, "_run_order"), customers))
+    rows = extract.count()
     order = ["_run_order", "timestamp", "event_id"]
     tables = {
         "dim_customer": first_attributes(extract, "customer_id", ["name", "email"], order),
@@ -257,7 +266,7 @@ def backfill_star(spark: SparkSession, runs: DataFrame, ledger: DataFrame, custo
         # One row per ledger event by construction, so no deduplication.
         "fact_txn_events": star.fact_txn_events(extract.drop("_run_order")),
     }
-    return load_star(spark, tables, warehouse, "unique", tz=tz, unique_events=True)
+    return load_star(spark, tables, warehouse, "unique", tz=tz, unique_events=True, rows_bound=rows)
 
 
 # --------------------------------------------------------------------- ledger

@@ -112,8 +112,7 @@ def load_star(spark: SparkSession, folder: str) -> DataFrame:
         (WINDOW_START, WINDOW_END),
         (WINDOW_START, WINDOW_END),
     ]:
-        window = star.extract_window(ledger, customers, start, end)
-        loads.load_star(spark, star.star_tables(window), warehouse)
+        loads.refresh_star(spark, ledger, customers, warehouse, start, end)
     return _fact(spark, warehouse)
 
 
