@@ -6,16 +6,12 @@ import os
 import tempfile
 import time
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = ["raw_messages", "processed_messages", "ledger", "bank_customers", "customer_signups", "load_runs"]
-
-
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -58,14 +54,6 @@ def odd() -> str:
     return os.path.join(data_root(), "odd")
 
 
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="ledgerline-scratch-")

@@ -5,6 +5,19 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import duckdb
+
+TABLES = ["raw_messages", "processed_messages", "ledger", "bank_customers", "customer_signups", "load_runs"]
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with the folder's tables as views under their names."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
 
 def canonical(value):
     """A comparable, type-neutral form of one value."""

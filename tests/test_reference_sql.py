@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from helpers import assert_same_rows, duck_rows, spark_rows
-from conftest import duck
+from helpers import assert_same_rows, duck, duck_rows, spark_rows
 from ledgerline.plans import ledger, messages, monitoring, warehouse
 
 CASES = [
