@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 import glob
 import os
@@ -161,10 +162,13 @@ def test_backfill_dimensions_follow_run_order(spark, sf001):
     runs = read_table(spark, sf001, "load_runs").filter("state = 'success' AND window_start < window_end").collect()
     ledger = read_table(spark, sf001, "ledger").select("event_id", "timestamp", "location", "ip_address").collect()
     runs.sort(key=lambda r: (r["started_at"] is not None, r["started_at"] or dt.datetime.min, r["run_id"]))
+    rows = sorted(ledger, key=lambda r: (r["timestamp"], r["event_id"]))
+    times = [r["timestamp"] for r in rows]
     expected = {}
     for run in runs:
-        held = [r for r in ledger if run["window_start"] <= r["timestamp"] < run["window_end"]]
-        for r in sorted(held, key=lambda r: (r["timestamp"], r["event_id"])):
+        lo = bisect.bisect_left(times, run["window_start"])
+        hi = bisect.bisect_left(times, run["window_end"])
+        for r in rows[lo:hi]:
             expected.setdefault(r["location"], r["ip_address"])
     wh = warehouse.backfill(spark, sf001)
     actual = {r["location"]: r["ip_address"] for r in spark.read.parquet(f"{wh}/dim_location").collect()}
