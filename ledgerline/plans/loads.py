@@ -2,10 +2,11 @@
 fact layout, the calendar seed, and windowed refreshes and backfills.
 
 Parquet folders have no primary key, so every load is insert-if-absent
-followed by an append, with one writer per table. The rows to add are
-materialised with ``checkpoint()`` before anything is appended: a plan that
-anti-joins against its own target would otherwise be recomputed after the
-write and come back empty. A retried load then adds only what is missing.
+followed by an append, with one writer per table. Rows to add are counted by
+an observation on their own write, or materialised with ``checkpoint()``
+when they are needed again: a plan that anti-joins against its own target
+would otherwise be recomputed after the write and come back empty. A retried
+load then adds only what is missing.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from ledgerline.functions.timefns import instant, month_key
 from ledgerline.operators import records as rec
 from ledgerline.operators import star
 from ledgerline.operators.keys import absent_from, first_attributes, first_per_key
@@ -34,14 +36,15 @@ from ledgerline.schemas import (
 )
 from ledgerline.sources.storage import path_exists, read_or_empty
 
+# Loader outcomes, in the order they are tested; the first three are rejects.
 OUTCOMES = ["malformed", "constraint", "unknown_customer", "duplicate", "loaded"]
+REJECT_OUTCOMES = OUTCOMES[:3]
 _LABELLED_NAMES = [f.name for f in LABELLED.fields]
 # Most distinct event ids of one batch that are broadcast to probe the ledger
 # (about 40 bytes each, so some 20 MB at the limit).
 BATCH_ID_BROADCAST_LIMIT = 500_000
 # Most distinct keys of one load that are broadcast to probe a stored table.
 KEY_PROBE_LIMIT = 500_000
-REJECT_OUTCOMES = ["malformed", "constraint", "unknown_customer"]
 
 
 def _materialise(df: DataFrame) -> DataFrame:
@@ -75,7 +78,7 @@ def table_folder(warehouse: str, table: str) -> str:
 
 def fact_schema() -> StructType:
     base = WAREHOUSE["fact_txn_events"][0]
-    return StructType(base.fields + [StructField(MONTH_COLUMN, LEDGER["currency"].dataType)])
+    return StructType(base.fields + [StructField(MONTH_COLUMN, StringType())])
 
 
 def write_clustered(df: DataFrame, path: str, sort_by: list[str], month_of: str | None = None,
@@ -91,7 +94,7 @@ def write_clustered(df: DataFrame, path: str, sort_by: list[str], month_of: str
     keys = list(sort_by)
     if month_of is not None:
         if MONTH_COLUMN not in out.columns:
-            out = out.withColumn(MONTH_COLUMN, star.month_key(F.col(month_of), tz))
+            out = out.withColumn(MONTH_COLUMN, month_key(F.col(month_of), tz))
         keys = [MONTH_COLUMN] + keys
         out = out.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
         out.write.mode(mode).partitionBy(MONTH_COLUMN).parquet(path)
@@ -118,15 +121,13 @@ def _dimension_new_rows(spark: SparkSession, df: DataFrame, warehouse: str, tabl
     schema, keys, _ = WAREHOUSE[table]
     rows = star.conform_warehouse(df, table, extra=["window_start"])
     if dim_mode == "per_window":
-        if "window_start" in rows.columns:
-            pass
-        elif window_start is not None:
-            rows = rows.withColumn("window_start", F.lit(star.instant(window_start)))
-        else:
-            raise ValueError("per_window mode needs window_start")
+        if "window_start" not in rows.columns:
+            if window_start is None:
+                raise ValueError("per_window mode needs window_start")
+            rows = rows.withColumn("window_start", F.lit(instant(window_start)))
         target = table_folder(warehouse, f"{table}_per_window")
         keys = ["window_start"] + keys
-        existing_schema = StructType([StructField("window_start", LEDGER["timestamp"].dataType)] + schema.fields)
+        existing_schema = StructType([StructField("window_start", TimestampType())] + schema.fields)
         rows = rows.select("window_start", *[f.name for f in schema.fields])
     elif dim_mode == "unique":
         rows = rows.select(*[f.name for f in schema.fields])
