@@ -279,3 +279,34 @@ def run_window_coverage(runs: DataFrame, span_start, span_end) -> DataFrame:
     return ends.filter(F.col("cover") != 1).select(
         F.col("b").alias("interval_start"), end.alias("interval_end"), F.col("cover").cast("int").alias("cover")
     )
+
+
+# ------------------------------------------------------------- fraud signals
+
+
+def customer_activity(ledger: DataFrame) -> DataFrame:
+    """Per customer: transactions, suspicious ones, distinct devices and places, time range.
+
+    Distinct counts are exact. Spark splits them into a partial aggregate per
+    (customer, device) and (customer, location) before the shuffle, so the
+    rows of a hot customer are combined where they are read.
+    """
+    return ledger.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count(F.when(F.col("fraud_status") == "suspicious", 1)).alias("suspicious"),
+        F.countDistinct("device_id").alias("devices"),
+        F.countDistinct("location").alias("locations"),
+        F.min("timestamp").alias("first_event"),
+        F.max("timestamp").alias("last_event"),
+    )
+
+
+def shared_devices(ledger: DataFrame) -> DataFrame:
+    """Devices used by more than one customer, with customers, events and time range."""
+    used = ledger.filter(F.col("device_id").isNotNull()).groupBy("device_id").agg(
+        F.countDistinct("customer_id").alias("customers"),
+        F.count(F.lit(1)).alias("transactions"),
+        F.min("timestamp").alias("first_event"),
+        F.max("timestamp").alias("last_event"),
+    )
+    return used.filter(F.col("customers") >= 2)

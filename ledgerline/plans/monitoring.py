@@ -43,6 +43,16 @@ def run_window_coverage(spark: SparkSession, folder: str, start: str = SPAN_STAR
     return monitoring.run_window_coverage(read_table(spark, folder, "load_runs"), start, end)
 
 
+def customer_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer of the ledger: activity, suspicious share, devices and places."""
+    return monitoring.customer_activity(read_table(spark, folder, "ledger"))
+
+
+def shared_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger devices that more than one customer used."""
+    return monitoring.shared_devices(read_table(spark, folder, "ledger"))
+
+
 # ------------------------------------------------------- reference SQL (DuckDB)
 
 # Each ledger event with its 5-minute window.
@@ -105,3 +115,18 @@ grouped AS (SELECT *, sum(fresh) OVER (ORDER BY a) AS g FROM marked)
 SELECT min(a) AS interval_start, max(z) AS interval_end, CAST(any_value(cover) AS INTEGER) AS cover
 FROM grouped GROUP BY g HAVING any_value(cover) <> 1
 """
+
+# Per customer of the ledger: activity, suspicious ones, distinct devices and places.
+CUSTOMER_ACTIVITY_SQL = """
+SELECT customer_id, count(*) AS transactions, count(*) FILTER (WHERE fraud_status = 'suspicious') AS suspicious,
+       count(DISTINCT device_id) AS devices, count(DISTINCT location) AS locations,
+       min("timestamp") AS first_event, max("timestamp") AS last_event
+FROM ledger WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+# Ledger devices used by two or more customers.
+SHARED_DEVICES_SQL = """
+SELECT device_id, count(DISTINCT customer_id) AS customers, count(*) AS transactions,
+       min("timestamp") AS first_event, max("timestamp") AS last_event
+FROM ledger WHERE device_id IS NOT NULL GROUP BY device_id HAVING count(DISTINCT customer_id) >= 2
+"""

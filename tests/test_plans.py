@@ -17,7 +17,8 @@ READ_ONLY_JOBS = [
     warehouse.dim_time, warehouse.conform_warehouse, warehouse.fact_hours_missing_calendar,
     warehouse.fact_month_partitions, monitoring.assign_windows, monitoring.window_activity,
     monitoring.late_ledger_rows, monitoring.run_window_sizes, monitoring.missed_by_schedule,
-    monitoring.run_window_coverage, messages.decode_records, messages.split_malformed, messages.flag_by_chance,
+    monitoring.run_window_coverage, monitoring.customer_activity, monitoring.shared_devices,
+    messages.decode_records, messages.split_malformed, messages.flag_by_chance,
     messages.fraud_alerts, messages.encode_records, messages.fraud_flag_rate, messages.topic_partition_summary,
     messages.check_customer_fk, messages.orphan_customers, messages.duplicate_events, ledger.conform_ledger,
     ledger.check_constraints, ledger.insert_if_absent, ledger.ledger_outcomes, ledger.signup_conflicts,

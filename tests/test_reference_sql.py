@@ -33,6 +33,8 @@ CASES = [
     (monitoring.run_window_sizes, monitoring.RUN_WINDOW_SIZES_SQL),
     (monitoring.missed_by_schedule, monitoring.MISSED_BY_SCHEDULE_SQL),
     (monitoring.run_window_coverage, monitoring.RUN_WINDOW_COVERAGE_SQL),
+    (monitoring.customer_activity, monitoring.CUSTOMER_ACTIVITY_SQL),
+    (monitoring.shared_devices, monitoring.SHARED_DEVICES_SQL),
     (messages.read_topic, messages.READ_TOPIC_SQL),
     (messages.topic_partition_summary, messages.TOPIC_PARTITION_SUMMARY_SQL),
     (ledger.read_ledger_window, ledger.READ_LEDGER_WINDOW_SQL),
