@@ -112,3 +112,28 @@ def test_republished_topic_keeps_keys_and_values(spark, sf001):
     out = streams.write_topic(spark, sf001)
     src = read_table(spark, sf001, "processed_messages").select("key", "value")
     assert_same_rows(spark_rows(out), spark_rows(src))
+
+
+def test_loader_on_an_interval_stops_and_resumes_without_repeats(spark, sf001, scratch):
+    source_dir = f"{scratch}/interval/labelled"
+    os.makedirs(source_dir)
+    parts = _topic_parts(f"{sf001}/processed_messages.parquet", 3)
+    pq.write_table(parts[0], f"{source_dir}/part-000.parquet")
+    customers = read_table(spark, sf001, "bank_customers")
+    history = read_table(spark, sf001, "ledger")
+    args = (spark, Topic("labelled", path=source_dir), f"{scratch}/interval/ledger", customers,
+            f"{scratch}/interval/rejects", f"{scratch}/interval/ck")
+    q = stream_to_ledger(*args, history=history, interval="1 second", max_files=1)
+    q.processAllAvailable()
+    pq.write_table(parts[1], f"{source_dir}/part-001.parquet")
+    q.processAllAvailable()
+    q.stop()
+    pq.write_table(parts[2], f"{source_dir}/part-002.parquet")
+    resumed = stream_to_ledger(*args, history=history)
+    resumed.awaitTermination()
+    streamed = spark.read.parquet(f"{scratch}/interval/ledger")
+    batch = loads.append_ledger(spark, read_table(spark, sf001, "processed_messages"), f"{scratch}/interval/one",
+                                customers, f"{scratch}/interval/one_rejects", history=history)
+    cols = [c for c in LEDGER_COLUMNS if c != "ingestion_timestamp"]
+    assert_same_rows(spark_rows(streamed.select(*cols)), spark_rows(batch.added.select(*cols)))
+    assert streamed.select("event_id").distinct().count() == streamed.count()
