@@ -143,7 +143,7 @@ def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.describe_tables(spark, database, names)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------- the same results in plain SQL (DuckDB)
 
 # Ledger rows of 10 March, 00:00 to 06:00.
 READ_LEDGER_WINDOW_SQL = """

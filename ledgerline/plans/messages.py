@@ -98,7 +98,7 @@ def duplicate_events(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.duplicate_events(decoded_labelled(spark, folder), read_table(spark, folder, "ledger"))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------- the same results in plain SQL (DuckDB)
 
 # The raw topic's envelope rows as stored.
 READ_TOPIC_SQL = 'SELECT key, value, topic, partition, "offset" FROM raw_messages'

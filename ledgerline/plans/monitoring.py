@@ -53,7 +53,7 @@ def shared_devices(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.shared_devices(read_table(spark, folder, "ledger"))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------- the same results in plain SQL (DuckDB)
 
 # Each ledger event with its 5-minute window.
 ASSIGN_WINDOWS_SQL = """

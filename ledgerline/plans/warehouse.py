@@ -209,7 +209,7 @@ def fact_month_partitions(spark: SparkSession, folder: str, tz: str = "UTC") ->
     return monitoring.fact_month_partitions(_ledger(spark, folder), tz)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------- the same results in plain SQL (DuckDB)
 # Each statement states in plain SQL what the job of the same name returns
 # with its default parameters, over the stored tables as views.
 

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-import reference_decoder as ref
+import python_decoder as ref
 from helpers import assert_same_rows, canonical_rows, spark_rows
 from ledgerline.operators.keys import absent_from, first_per_key, insert_if_absent
 from ledgerline.plans import messages

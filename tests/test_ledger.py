@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-import reference_decoder as ref
+import python_decoder as ref
 from helpers import assert_same_rows, canonical_rows, spark_rows
 from ledgerline.operators import records as rec
 from ledgerline.operators.ledger import conform_ledger, mark_constraints

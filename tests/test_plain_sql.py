@@ -44,7 +44,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
-def test_job_matches_reference_sql(spark, request, tables, job, sql):
+def test_job_matches_plain_sql(spark, request, tables, job, sql):
     folder = request.getfixturevalue(tables)
     actual = spark_rows(job(spark, folder))
     expected = duck_rows(duck(folder), sql)
