@@ -52,7 +52,7 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _append_counted(new: DataFrame, target: str) -> int:
+def _append_counted(new: DataFrame, target: str, known_rows: bool = False) -> int:
     """Append ``new`` to the table at ``target``; the number of rows written.
 
     The rows are counted by an observation on the write itself, so the count
@@ -60,9 +60,10 @@ def _append_counted(new: DataFrame, target: str) -> int:
     target (which would come back empty if recomputed after the write). The
     target's files are listed when the write is planned and new files become
     visible only at commit, so a retried task sees the same target. Nothing
-    is written when there are no rows.
+    is written when there are no rows; ``known_rows`` says the caller knows
+    there are some, which saves the emptiness check.
     """
-    if new.isEmpty():
+    if not known_rows and new.isEmpty():
         return 0
     seen = Observation("appended")
     new.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(target)
@@ -161,7 +162,9 @@ def load_star(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str,
         if df is None:
             continue
         new, target, keys = _dimension_new_rows(spark, df, warehouse, table, dim_mode, window_start, rows_bound)
-        added[table] = _append_counted(new.sortWithinPartitions(*keys), target)
+        # A non-empty input always yields rows for a table that does not exist yet.
+        first_load = bool(rows_bound) and not path_exists(spark, target)
+        added[table] = _append_counted(new.sortWithinPartitions(*keys), target, known_rows=first_load)
     fact_added = None
     fact = tables.get("fact_txn_events")
     if fact is not None and dim_mode == "unique":
@@ -173,7 +176,8 @@ def load_star(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str,
 def _load_fact(spark: SparkSession, fact: DataFrame, warehouse: str, tz: str,
                unique_events: bool, rows_bound: int | None) -> tuple[DataFrame, int]:
     rows = star.with_month(star.conform_warehouse(fact, "fact_txn_events"), tz)
-    rows = _materialise(rows if unique_events else rows.dropDuplicates(["event_id"]))
+    if not unique_events:
+        rows = _materialise(rows.dropDuplicates(["event_id"]))
     months = [r[0] for r in rows.select(MONTH_COLUMN).distinct().collect()]
     if not months:
         return rows, 0
