@@ -46,3 +46,40 @@ def test_staging_overwrites_and_keeps_types(spark):
 
 def test_run_folders_are_new_each_time(spark):
     assert run_folder(spark, "job") != run_folder(spark, "job")
+
+
+class _RecordingReader:
+    """Stands in for a DataFrame reader and records the options it is given."""
+
+    def __init__(self):
+        self.options = {}
+        self.source = None
+
+    def format(self, name):
+        self.source = name
+        return self
+
+    def option(self, key, value):
+        self.options[key] = value
+        return self
+
+
+def test_kafka_reader_subscribes_from_saved_offsets():
+    from ledgerline.sources.topic import Topic, _kafka_reader
+
+    topic = Topic("payments.raw", bootstrap_servers="broker:9092", options={"kafka.security.protocol": "SSL"})
+    reader = _kafka_reader(_RecordingReader(), topic, {0: 42, 3: 7})
+    assert reader.source == "kafka"
+    assert reader.options["subscribe"] == "payments.raw"
+    assert reader.options["kafka.bootstrap.servers"] == "broker:9092"
+    assert reader.options["startingOffsets"] == '{"payments.raw": {"0": 42, "3": 7}}'
+    assert reader.options["kafka.security.protocol"] == "SSL"
+    latest = _kafka_reader(_RecordingReader(), topic, "latest")
+    assert latest.options["startingOffsets"] == "latest"
+
+
+def test_file_topic_stream_path_globs_a_single_file():
+    from ledgerline.sources.topic import _stream_path
+
+    assert _stream_path("/data/raw_messages.parquet") == "/data/raw_messages.parque[t]"
+    assert _stream_path("/data/topic") == "/data/topic"
