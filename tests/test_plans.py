@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerline.operators import star
-from ledgerline.plans import ledger, messages, monitoring, warehouse
+from ledgerline.plans import ledger, loads, messages, monitoring, warehouse
 from ledgerline.plans.loads import fact_schema, refresh_star
 from ledgerline.sources.tables import read_table
 
@@ -69,3 +69,13 @@ def test_dimension_aggregates_combine_before_the_shuffle(spark, sf0001):
     extract = warehouse.extract(spark, sf0001)
     plan = plan_text(star.dim_location(extract))
     assert "partial_min_by" in plan
+
+
+def test_ledger_probe_broadcasts_a_small_batch(spark, sf0001):
+    ruled = loads.rule_checked(read_table(spark, sf0001, "processed_messages"),
+                               read_table(spark, sf0001, "bank_customers"))
+    ledger_rows = read_table(spark, sf0001, "ledger")
+    small = plan_text(loads.stored_batch_ids(ruled, ledger_rows, broadcast_limit=1_000_000))
+    assert "BroadcastHashJoin" in small and "LeftSemi" in small
+    large = loads.stored_batch_ids(ruled, ledger_rows, broadcast_limit=0)
+    assert large.count() == loads.stored_batch_ids(ruled, ledger_rows, broadcast_limit=1_000_000).count()
