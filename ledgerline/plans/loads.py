@@ -110,7 +110,11 @@ def read_warehouse_table(spark: SparkSession, warehouse: str, table: str) -> Dat
 
 @dataclass
 class LoadResult:
-    """Rows added per table by one load, counted before the append."""
+    """Rows added per table by one load, and the fact rows it added.
+
+    Counts come from the append itself (an observation on the write) or from
+    rows materialised before it, never from recomputing against the target.
+    """
 
     added: dict[str, int]
     fact_added: DataFrame | None
