@@ -14,7 +14,7 @@ from ledgerline.schemas import CUSTOMER_ID_LIMIT, CUSTOMERS, LEDGER, LEDGER_COLU
 from ledgerline.sources import catalog
 from ledgerline.sources.jdbc import read_store_window
 from ledgerline.sources.storage import read_or_empty
-from ledgerline.sources.tables import read_table, table_path
+from ledgerline.sources.tables import read_messages, read_table, table_path
 from ledgerline.workspace import run_folder
 
 # Fixed ingestion time used when conforming rows outside a real load.
@@ -48,7 +48,7 @@ def _load_labelled(spark: SparkSession, folder: str, job: str):
     history = read_table(spark, folder, "ledger")
     result = loads.append_ledger(
         spark,
-        read_table(spark, folder, "processed_messages"),
+        read_messages(spark, folder, "processed_messages"),
         f"{work}/ledger",
         read_table(spark, folder, "bank_customers"),
         f"{work}/rejects",
@@ -72,7 +72,7 @@ def ledger_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """How many labelled messages end in each loader outcome."""
     checked = loads.checked_messages(
-        read_table(spark, folder, "processed_messages"),
+        read_messages(spark, folder, "processed_messages"),
         read_table(spark, folder, "ledger"),
         read_table(spark, folder, "bank_customers"),
         now=CONFORM_TIME,

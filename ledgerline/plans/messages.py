@@ -9,7 +9,7 @@ from ledgerline.operators import records as rec
 from ledgerline.operators.ledger import mark_known_customers
 from ledgerline.schemas import LABELLED, TRANSACTION
 from ledgerline.sources import topic as topics
-from ledgerline.sources.tables import read_table, table_path
+from ledgerline.sources.tables import read_messages, read_table, table_path
 from ledgerline.sources.topic import ENVELOPE_COLUMNS, Topic
 
 SEED = 42
@@ -25,12 +25,12 @@ def labelled_topic(folder: str) -> Topic:
 
 
 def decoded_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return rec.decode_records(read_table(spark, folder, "raw_messages"), TRANSACTION)
+    return rec.decode_records(read_messages(spark, folder, "raw_messages"), TRANSACTION)
 
 
 def decoded_labelled(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded labelled messages, fraud fields read as text like the rest."""
-    return rec.decode_records(read_table(spark, folder, "processed_messages"), LABELLED)
+    return rec.decode_records(read_messages(spark, folder, "processed_messages"), LABELLED)
 
 
 def read_topic(spark: SparkSession, folder: str, starting: str = "earliest") -> DataFrame:
@@ -50,7 +50,7 @@ def decode_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_malformed(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw message, flagged malformed or not, with the reason."""
-    return rec.malformed_flags(read_table(spark, folder, "raw_messages"))
+    return rec.malformed_flags(read_messages(spark, folder, "raw_messages"))
 
 
 def flag_by_chance(spark: SparkSession, folder: str, probability: float = PROBABILITY, seed: int = SEED) -> DataFrame:

@@ -87,7 +87,7 @@ def write_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Republish the labelled topic to a new topic; its messages read back."""
     work = run_folder(spark, "republish")
     sink = file_topic(work, "payments.republished")
-    records = read_topic(spark, labelled_topic(folder), "earliest", stream=True)
+    records = read_topic(spark, labelled_topic(folder), "earliest", stream=True, spread=False)
     _finish(publish(records.select("key", "value", "partition", "offset", "msg_time"), sink, f"{work}/checkpoints/topic"))
     return spark.read.schema(ENVELOPE_WITH_TIME).parquet(sink.path).select("key", "value")
 

@@ -22,20 +22,16 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows carry JSON text to decode: the CPU-heavy inputs.
-MESSAGE_TABLES = {"raw_messages", "processed_messages"}
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A stored Parquet table, bound to its schema by column name.
-
-    Message tables are spread over the cluster's cores when the files give
-    fewer read splits than that (see ``spread``).
-    """
+    """A stored Parquet table, bound to its schema by column name."""
     schema = TABLE_SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    frame = reader.parquet(table_path(folder, name))
-    return spread(frame) if name in MESSAGE_TABLES else frame
+    return reader.parquet(table_path(folder, name))
+
+
+def read_messages(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A stored topic about to be decoded, spread over the cores (see ``spread``)."""
+    return spread(read_table(spark, folder, name))
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -64,20 +64,23 @@ def _kafka_envelope(df: DataFrame) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, source: Topic, starting: str = "earliest",
-               stream: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+               stream: bool = False, max_files_per_trigger: int | None = None,
+               spread: bool = True) -> DataFrame:
     """Envelope rows of a topic, from ``earliest`` or ``latest``.
 
     As a batch, ``latest`` finds no new messages and returns no rows. As a
     stream the file transport always starts at the earliest file; its
-    checkpoint then resumes where the last run stopped. Stream batches are
-    spread over at least as many tasks as the cluster has cores (Kafka's
-    ``minPartitions``).
+    checkpoint then resumes where the last run stopped. With ``spread``,
+    stream batches go to at least as many tasks as the cluster has cores
+    (Kafka's ``minPartitions``); turn it off for jobs that do not decode.
     """
     cores = spark.sparkContext.defaultParallelism
     if source.is_kafka:
         if stream:
             reader = _kafka_reader(spark.readStream, source, starting)
-            return _kafka_envelope(reader.option("minPartitions", str(cores)).load())
+            if spread:
+                reader = reader.option("minPartitions", str(cores))
+            return _kafka_envelope(reader.load())
         return _kafka_envelope(_kafka_reader(spark.read, source, starting).option("endingOffsets", "latest").load())
     if stream:
         reader = spark.readStream.schema(ENVELOPE_WITH_TIME)
@@ -85,7 +88,8 @@ def read_topic(spark: SparkSession, source: Topic, starting: str = "earliest",
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         # A file of the transport is read by one task; spread each batch so
         # decoding uses every core. Kafka splits offset ranges instead.
-        return reader.parquet(_stream_path(source.path)).repartition(cores)
+        rows = reader.parquet(_stream_path(source.path))
+        return rows.repartition(cores) if spread else rows
     rows = spark.read.schema(ENVELOPE_WITH_TIME).parquet(source.path)
     if starting == "latest":
         return rows.filter(F.lit(False))
