@@ -29,6 +29,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.warehouse.dir", work + "/warehouse")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
