@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from ledgerline.llm.vocabulary import encoding, read_ranks, token_bytes
 from ledgerline.sources.tables import read_table
@@ -222,27 +223,36 @@ def encode(documents: DataFrame, ranks_path: str | None = None) -> DataFrame:
 
 
 def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
-    """``encoded`` with the column ``ids`` replaced by ``text``, the bytes that the ids stand for."""
+    """``encoded`` with the column ``decoded``, the bytes that the token ``ids`` stand for."""
     ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path, "byte_bpe_multi_50k.tiktoken"))
-    others = [c for c in encoded.columns if c != "ids"]
 
     def join_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = token_bytes(ranks.value)
         for batch in batches:
             texts = [b"".join([table[i] for i in ids or []]) for ids in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in others), pa.array(texts, pa.binary())], names=[*others, "text"]
+                [*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"]
             )
 
-    schema = encoded.select(*others).schema.add("text", "binary")
-    return encoded.select(*others, "ids").mapInArrow(join_bytes, schema)
+    return encoded.mapInArrow(join_bytes, StructType([*encoded.schema.fields, StructField("decoded", BinaryType())]))
 
 
-def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode every stored document and decode it again: token counts, and digests of the ids and of the text."""
-    encoded = encode(read_table(spark, folder, "documents"))
+def encode_and_check(documents: DataFrame, ranks_path: str | None = None) -> DataFrame:
+    """Encode ``documents`` and decode the result: doc_id, n_tokens, two digests and ids.
+
+    ``ids_sha256`` is over the decimal ids joined by commas, ``decoded_sha256`` over
+    the decoded bytes; the latter equals the digest of the document's own text.
+    """
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
-    digests = encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), "ids"
+    return decode(encode(documents, ranks_path), ranks_path).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
     )
-    return decode(digests).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of all stored documents, and digests that prove the ids and the round trip."""
+    return encode_and_check(read_table(spark, folder, "documents")).drop("ids")
