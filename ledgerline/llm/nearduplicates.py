@@ -1,7 +1,7 @@
 """Near-duplicate documents, by a multi-index Hamming join of MinHash signatures.
 
-A document's signature is one short number for each of ``CHUNKS * WIDTH`` hash functions,
-cut into chunks. Two signatures that differ in fewer than ``2 * CHUNKS`` places have a
+The indexed part of a signature is one short number for each of ``CHUNKS * WIDTH`` hash
+functions, cut into chunks. Two signatures that differ in fewer than ``2 * CHUNKS`` places have a
 chunk with at most one difference, so each chunk is indexed once for every place that may
 differ, and all such pairs meet under a common key. Candidates are then confirmed on their
 full shingle sets.
@@ -28,10 +28,13 @@ SHINGLE_WORDS = 5
 # Documents are linked when the shared shingles are at least this many hundredths of all.
 SIMILARITY = 75
 CHUNKS, WIDTH, BITS = 6, 4, 16
+# Each of these hash functions also gives one bit. Linked documents differ in 8 bits on average, and
+# in more than 22 about once in a million pairs.
+FUNCTIONS, MOST_BITS = 64, 22
 
 _random = np.random.default_rng(5)
-_FACTORS = _random.integers(1, 2**63, CHUNKS * WIDTH, np.uint64) * np.uint64(2) + np.uint64(1)
-_OFFSETS = _random.integers(0, 2**63, CHUNKS * WIDTH, np.uint64)
+_FACTORS = _random.integers(1, 2**63, (FUNCTIONS, 1), np.uint64) * np.uint64(2) + np.uint64(1)
+_OFFSETS = _random.integers(0, 2**63, (FUNCTIONS, 1), np.uint64)
 
 
 def _mix(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
@@ -57,9 +60,10 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def index_keys(runs: np.ndarray) -> tuple[np.ndarray, int]:
-    """The index keys of a document's signature, and the lowest bit of each of its numbers."""
-    least = np.array([(runs * f + o).min() for f, o in zip(_FACTORS, _OFFSETS)]) >> np.uint64(64 - BITS)
-    chunks = least.reshape(CHUNKS, WIDTH)
+    """The index keys of a document's signature, and one bit for each hash function."""
+    parts = [(runs[i : i + 2048] * _FACTORS + _OFFSETS).min(axis=1) for i in range(0, len(runs), 2048)]
+    least = np.min(parts, axis=0) >> np.uint64(64 - BITS)
+    chunks = least[: CHUNKS * WIDTH].reshape(CHUNKS, WIDTH)
     keys = []
     for differing in range(WIDTH):
         key = np.arange(CHUNKS, dtype=np.uint64) * np.uint64(WIDTH) + np.uint64(differing + 1)
@@ -67,8 +71,8 @@ def index_keys(runs: np.ndarray) -> tuple[np.ndarray, int]:
             if place != differing:
                 key = _mix(key, chunks[:, place])
         keys.append(key)
-    bits = int(((least & np.uint64(1)) << np.arange(len(least), dtype=np.uint64)).sum())
-    return np.concatenate(keys).view(np.int64), bits
+    bits = np.packbits((least & np.uint64(1)).astype(np.uint8)).view(np.int64)[0]
+    return np.concatenate(keys).view(np.int64), int(bits)
 
 
 def _signatures(documents: DataFrame) -> DataFrame:
@@ -99,7 +103,7 @@ def _signatures(documents: DataFrame) -> DataFrame:
 def _may_link(a: str, b: str) -> Column:
     """Whether sizes and signatures of two rows allow a link."""
     sizes = 100 * F.least(f"{a}.size", f"{b}.size") >= SIMILARITY * F.greatest(f"{a}.size", f"{b}.size")
-    return sizes & (F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits"))) < 2 * CHUNKS)
+    return sizes & (F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits"))) <= MOST_BITS)
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
