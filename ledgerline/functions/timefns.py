@@ -7,13 +7,13 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO 8601 instant with a zone designator: Z or +HH:MM, optional fraction.
-ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
+# ISO 8601 instants with a zone designator, Z or +HH:MM, then +HH alone; seconds and fraction are optional.
+ISO_INSTANTS = ["yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XXX", "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]X"]
 
 
 def parse_instant(text: Column) -> Column:
     """Parse ISO 8601 text that carries ``Z`` or an offset; null otherwise."""
-    return F.try_to_timestamp(text, F.lit(ISO_INSTANT))
+    return F.coalesce(*[F.try_to_timestamp(text, F.lit(form)) for form in ISO_INSTANTS])
 
 
 def instant(value: str | datetime) -> datetime:

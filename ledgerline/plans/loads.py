@@ -171,7 +171,7 @@ def load_star(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str,
         added[table] = _append_counted(new.sortWithinPartitions(*keys), target, known_rows=first_load)
     fact_added = None
     fact = tables.get("fact_txn_events")
-    if fact is not None and dim_mode == "unique":
+    if fact is not None:
         fact_added, count = _load_fact(spark, fact, warehouse, tz, unique_events, rows_bound)
         added["fact_txn_events"] = count
     return LoadResult(added, fact_added)

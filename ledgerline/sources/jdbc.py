@@ -43,17 +43,26 @@ def read_jdbc(spark: SparkSession, url: str, table: str, start=None, end=None, p
               column: str = "timestamp", properties: dict[str, str] | None = None) -> DataFrame:
     """Read ``table`` over JDBC, optionally bounded to ``start <= column < end``.
 
-    With bounds the read is split into ``partitions`` parallel range queries;
-    the same window filter is also kept on the result, so the rows do not
-    depend on how the read was split.
+    With both bounds the read is split into ``partitions`` parallel range queries;
+    more than one needs both. The bounds that are given are also kept as filters on
+    the result, so the rows do not depend on how the read was split.
     """
-    props = dict(properties or {})
+    if partitions > 1 and (start is None or end is None):
+        raise ValueError("a read in several partitions needs start and end")
+    # Without a fetch size, some drivers hold a task's whole result in memory.
+    props = {"fetchsize": "10000"} | dict(properties or {})
     if url.startswith("jdbc:postgresql"):
         props.setdefault("sessionInitStatement", "SET TIME ZONE 'UTC'")
     if start is None or end is None:
-        return spark.read.jdbc(url, table, properties=props)
-    frame = spark.read.jdbc(url, table, predicates=range_predicates(column, start, end, partitions), properties=props)
-    return frame.filter((F.col(column) >= F.lit(instant(start))) & (F.col(column) < F.lit(instant(end))))
+        frame = spark.read.jdbc(url, table, properties=props)
+    else:
+        ranges = range_predicates(column, start, end, partitions)
+        frame = spark.read.jdbc(url, table, predicates=ranges, properties=props)
+    if start is not None:
+        frame = frame.filter(F.col(column) >= F.lit(instant(start)))
+    if end is not None:
+        frame = frame.filter(F.col(column) < F.lit(instant(end)))
+    return frame
 
 
 def read_store_window(spark: SparkSession, store: str, table: str, start, end, partitions: int = 1,

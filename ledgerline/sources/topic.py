@@ -81,6 +81,8 @@ def read_topic(spark: SparkSession, source: Topic, starting: str = "earliest",
             if spread:
                 reader = reader.option("minPartitions", str(cores))
             return _kafka_envelope(reader.load())
+        if starting == "latest":  # Kafka's batch reader does not start there
+            return spark.createDataFrame([], ENVELOPE_WITH_TIME)
         return _kafka_envelope(_kafka_reader(spark.read, source, starting).option("endingOffsets", "latest").load())
     if stream:
         reader = spark.readStream.schema(ENVELOPE_WITH_TIME)

@@ -52,7 +52,8 @@ def stream_flagging(spark: SparkSession, source: Topic, sink: Topic, rejects: st
     ``trigger`` defaults to ``availableNow``: drain what is there, then stop.
     """
     trigger = trigger or {"availableNow": True}
-    records = read_topic(spark, source, "earliest", stream=True)
+    # Splitting a Kafka partition over tasks would publish its messages out of order.
+    records = read_topic(spark, source, "earliest", stream=True, spread=not source.is_kafka)
     messages, bad, flagged = label_records(records, probability, seed)
     started = [
         write_topic(messages, sink, f"{checkpoint}/labelled", trigger),
@@ -67,6 +68,6 @@ def stream_alerts(spark: SparkSession, source: Topic, alerts: str, probability:
                   checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """The alert feed alone: suspicious transactions of the raw topic."""
     trigger = trigger or {"availableNow": True}
-    records = read_topic(spark, source, "earliest", stream=True)
+    records = read_topic(spark, source, "earliest", stream=True, spread=not source.is_kafka)
     _, _, flagged = label_records(records, probability, seed)
     return _file_sink(fraud.fraud_alerts(flagged), alerts, checkpoint, trigger, "fraud-alert-feed")

@@ -10,6 +10,8 @@ crash adds nothing. Batches flush on the trigger interval, are capped by
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,12 +19,23 @@ from ledgerline.plans.loads import append_ledger
 from ledgerline.sources.topic import Topic, read_topic
 
 
-def stream_to_ledger(spark: SparkSession, source: Topic, ledger: str, customers: DataFrame, rejects: str,
-                     checkpoint: str, history: DataFrame | None = None, interval: str | None = None,
+Frame = DataFrame | Callable[[], DataFrame]
+
+
+def _current(frame: Frame | None) -> DataFrame | None:
+    return frame() if callable(frame) else frame
+
+
+def stream_to_ledger(spark: SparkSession, source: Topic, ledger: str, customers: Frame, rejects: str,
+                     checkpoint: str,
+                     history: Frame | None = None, interval: str | None = None,
                      max_offsets: int | None = None, max_files: int | None = None) -> StreamingQuery:
     """Start the loader; returns its streaming query.
 
-    ``history`` holds ledger rows stored elsewhere that count as existing.
+    ``history`` holds ledger rows stored elsewhere that count as existing. For a
+    loader that keeps running, pass ``customers`` and ``history`` as functions that
+    read them: they are called for every batch, so customers who join later are
+    known. A frame keeps the files it had when it was made.
     Without ``interval`` the query drains the topic and stops.
     """
     if max_offsets is not None and source.is_kafka:
@@ -31,7 +44,7 @@ def stream_to_ledger(spark: SparkSession, source: Topic, ledger: str, customers:
     records = read_topic(spark, source, "earliest", stream=True, max_files_per_trigger=max_files)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        append_ledger(batch.sparkSession, batch, ledger, customers, rejects, history=history)
+        append_ledger(batch.sparkSession, batch, ledger, _current(customers), rejects, history=_current(history))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from ledgerline.sources.jdbc import range_predicates, split_bounds
+import pytest
+from pyspark.sql import functions as F
+
+from ledgerline.functions.timefns import parse_instant
+from ledgerline.sources.jdbc import range_predicates, read_jdbc, split_bounds
 from ledgerline.sources.staging import stage_parquet
+from ledgerline.sources.topic import Topic, read_topic
 from ledgerline.workspace import run_folder
 
 UTC = dt.timezone.utc
@@ -83,3 +88,36 @@ def test_file_topic_stream_path_globs_a_single_file():
 
     assert _stream_path("/data/raw_messages.parquet") == "/data/raw_messages.parque[t]"
     assert _stream_path("/data/topic") == "/data/topic"
+
+
+class _RecordingStore:
+    """Stands in for a session whose JDBC reader gives three fixed rows."""
+
+    def __init__(self, spark):
+        hours = [(dt.datetime(2026, 3, 10, h, tzinfo=UTC),) for h in (1, 2, 3)]
+        self.rows = spark.createDataFrame(hours, "timestamp timestamp")
+        self.read, self.asked = self, {}
+
+    def jdbc(self, url, table, **asked):
+        self.asked = asked
+        return self.rows
+
+
+def test_jdbc_reads_apply_a_single_bound(spark):
+    store = _RecordingStore(spark)
+    assert read_jdbc(store, "jdbc:x", "t", start="2026-03-10T02:00:00Z").count() == 2
+    assert read_jdbc(store, "jdbc:x", "t", end="2026-03-10T02:00:00Z").count() == 1
+    assert store.asked["properties"]["fetchsize"] == "10000"
+    with pytest.raises(ValueError):
+        read_jdbc(store, "jdbc:x", "t", start="2026-03-10T02:00:00Z", partitions=2)
+
+
+def test_latest_finds_no_stored_messages_on_kafka(spark):
+    assert read_topic(spark, Topic("t", bootstrap_servers="nowhere:1"), "latest").isEmpty()
+
+
+def test_instants_need_a_zone_but_not_seconds_or_minutes_of_it(spark):
+    texts = ["2026-03-01T10:00:00+01", "2026-03-01T10:00Z", "2026-03-01T10:00:00.5+01:00", "2026-03-01T10:00:00"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(F.unix_millis(parse_instant(F.col("t")))).collect()
+    noon = 1772359200000  # 2026-03-01T10:00:00Z
+    assert [r[0] for r in rows] == [noon - 3600000, noon, noon - 3599500, None]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from helpers import spark_rows
 from ledgerline.functions.timefns import month_key
 from ledgerline.operators import monitoring, star
+from ledgerline.operators import star
 from ledgerline.plans import loads, warehouse
 from ledgerline.schemas import LEDGER
 from ledgerline.sources.storage import path_exists
@@ -143,6 +144,17 @@ def test_per_window_dimensions_keep_windows_apart(spark, sf001):
     assert all(s.minute % 5 == 0 and s.second == 0 for s in starts)
 
 
+def test_per_window_loads_bring_the_fact_once(spark, sf001, scratch):
+    wh = f"{scratch}/per-window"
+    extract = warehouse.window_extract(spark, sf001)
+    tables = {"fact_txn_events": star.fact_txn_events(extract), "dim_customer": star.dim_customer(extract)}
+    start = "2026-03-01T00:00:00Z"
+    first = loads.load_star(spark, tables, wh, dim_mode="per_window", window_start=start)
+    again = loads.load_star(spark, tables, wh, dim_mode="per_window", window_start=start)
+    assert first.added["fact_txn_events"] == extract.count() > 0
+    assert set(again.added.values()) == {0}
+
+
 def test_backfill_leaves_no_dangling_keys(spark, sf001):
     assert warehouse.fact_dim_integrity(spark, sf001).count() == 0
 
