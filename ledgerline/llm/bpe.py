@@ -229,7 +229,8 @@ def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
     def join_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = token_bytes(ranks.value)
         for batch in batches:
-            texts = [b"".join([table[i] for i in ids or []]) for ids in batch["ids"].to_pylist()]
+            # One document at a time: a batch of ids as Python numbers would take hundreds of MB.
+            texts = [b"".join([table[i] for i in ids.as_py() or []]) for ids in batch["ids"]]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"]
             )
