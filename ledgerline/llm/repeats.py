@@ -2,9 +2,12 @@
 
 Every 50-byte string of a document is named by the least hash of the 16-byte strings in
 it. Neighbouring strings mostly share that name, so a document falls into short runs, and
-equal strings have equal names wherever they are. Runs are dealt to shards by name; each
-shard sorts the suffixes of its runs by repeated doubling of the compared length, which
-brings equal strings together, and removes all but those of the first document.
+equal strings have equal names wherever they are. The names alone are compared first; only
+runs whose name is found twice are then dealt to shards with their bytes. Each shard sorts
+the suffixes of its runs by repeated doubling of the compared length, which brings equal
+strings together, and removes all but those of the first document. Whatever repeats inside
+a few MB of documents is settled there, so a passage that most documents share reaches its
+shard once for every few MB, not once for every document.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +24,10 @@ from ledgerline.sources.tables import read_table
 
 LENGTH, NAME_BYTES = 50, 16
 PIECE_BYTES = 2 << 20
+# Stands for the run of a name that several documents of a piece have.
+SEVERAL = 2**32 - 1
+# A run: its name, document, first string and number of strings; then its bytes.
+RUN_COLUMNS = {"names": "<u4", "docs": "<i8", "starts": "<u4", "counts": "u1", "bytes": "u1"}
 
 
 def _words(data: np.ndarray) -> np.ndarray:
@@ -60,73 +68,134 @@ def _slices(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def repeated_strings(runs: pa.Table) -> pa.Table:
-    """The stretches of one shard's runs that an earlier document has: doc_id, start, end."""
-    read = lambda column, kind: np.concatenate([np.frombuffer(b, kind) for b in runs[column].to_pylist()])
-    name, doc, start, count = read("names", "<u8"), read("docs", "<i8"), read("starts", "<i8"), read("counts", "<i8")
-    data, at = read("bytes", np.uint8), np.concatenate([[0], np.cumsum(count + LENGTH - 1)[:-1]])
-    # Runs whose name only one document has cannot repeat.
-    group = np.unique(name, return_inverse=True)[1]
-    low, high = np.full(group.max() + 1, np.iinfo(np.int64).max), np.full(group.max() + 1, np.iinfo(np.int64).min)
-    np.minimum.at(low, group, doc)
-    np.maximum.at(high, group, doc)
-    shared = (low != high)[group]
-    doc, start, count, at = doc[shared], start[shared], count[shared], at[shared]
-    if not len(doc):
-        return pa.table({c: pa.array([], pa.int64()) for c in ("doc_id", "start", "end")})
-    data = data[_slices(at, count + LENGTH - 1)]
-    at = np.concatenate([[0], np.cumsum(count + LENGTH - 1)[:-1]])
-    ranks = suffix_ranks(data)[_slices(at, count)].astype(np.int64)
-    owner, place = np.repeat(doc, count), _slices(start, count)
+def _runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Name, first string and number of strings of each run of equally named strings."""
+    name = names(data)
+    opens = np.flatnonzero(np.concatenate([[True], name[1:] != name[:-1]]))
+    return name[opens], opens, np.diff(np.append(opens, len(name)))
+
+
+def _of_several(name: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each name is that of several documents, and a first place of each such name."""
+    _, first, group = np.unique(name, return_index=True, return_inverse=True)
+    differs = np.zeros(len(first), bool)
+    differs[group[doc != doc[first][group]]] = True
+    return differs[group], first[differs]
+
+
+def _dealt(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard and the places that have it."""
+    order = np.argsort(shard, kind="stable")
+    dealt, first = np.unique(shard[order], return_index=True)
+    return zip(dealt.tolist(), np.split(order, first[1:]))
+
+
+def _pack(values: np.ndarray, kind: str) -> bytes:
+    """``values`` with equal bytes side by side, as the shuffle compresses them well."""
+    return values.astype(kind).view("u1").reshape(len(values), -1).T.tobytes()
+
+
+def _read(table: pa.Table, column: str, kind: str) -> np.ndarray:
+    """The packed values of a column's rows, one row after another."""
+    size = np.dtype(kind).itemsize
+    parts = [np.frombuffer(b, "u1").reshape(size, -1).T for b in table[column].to_pylist()]
+    return np.ascontiguousarray(np.concatenate([np.zeros((0, size), "u1"), *parts])).view(kind).ravel()
+
+
+def repeated_names(listed: pa.Table) -> pa.Table:
+    """The runs, by doc_id and number, whose name is in one shard's list more than once.
+
+    Entries without names are runs already known to be such.
+    """
+    known = pa.compute.equal(pa.compute.binary_length(listed["names"]), 0)
+    found, sure = listed.filter(pa.compute.invert(known)), listed.filter(known)
+    _, group, times = np.unique(_read(found, "names", "<u4"), return_inverse=True, return_counts=True)
+    doc, run = _read(found, "docs", "<i8"), _read(found, "runs", "<u4")
+    again = (times[group] > 1) & (run != SEVERAL)
+    doc = np.concatenate([doc[again], _read(sure, "docs", "<i8")])
+    run = np.concatenate([run[again], _read(sure, "runs", "<u4")])
+    return pa.table({"doc_id": doc, "run": run.astype(np.int32)})
+
+
+def _compare(
+    name: np.ndarray, doc: np.ndarray, start: np.ndarray, count: np.ndarray, data: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Whether all of each run is in earlier documents of these, and the stretches that are.
+
+    Stretches have three columns: doc_id, start and end.
+    """
+    count, start = count.astype(np.int64), start.astype(np.int64)
+    at = np.cumsum(count + LENGTH - 1) - count - LENGTH + 1
+    whole = np.zeros(len(name), bool)
+    several = np.flatnonzero(_of_several(name, doc)[0])
+    if not len(several):
+        return whole, np.zeros((0, 3), np.int64)
+    doc, start, count, at = doc[several], start[several], count[several], at[several]
+    # Most runs are whole copies of an earlier one. Only the others have to be sorted.
+    content, known = data.tobytes(), {}
+    order = np.argsort(doc, kind="stable")
+    same = np.empty(len(doc), np.int64)
+    ends = at + count + LENGTH - 1
+    same[order] = [known.setdefault(content[a:b], i) for i, a, b in zip(order.tolist(), at[order].tolist(), ends[order].tolist())]
+    copy = doc[same] < doc
+    size = count[~copy]
+    data = data[_slices(at[~copy], size + LENGTH - 1)]
+    ranks = suffix_ranks(data)[_slices(np.cumsum(size + LENGTH - 1) - size - LENGTH + 1, size)].astype(np.int64)
     first = np.full(ranks.max() + 1, np.iinfo(np.int64).max)
-    np.minimum.at(first, ranks, owner)
-    gone = first[ranks] < owner
+    np.minimum.at(first, ranks, np.repeat(doc[~copy], size))
+    owner, place, gone = np.repeat(doc, count), _slices(start, count), np.repeat(copy, count)
+    gone[~gone] = first[ranks] < owner[~gone]
+    whole[several] = np.logical_and.reduceat(gone, np.cumsum(count) - count)
     owner, place = owner[gone], place[gone]
     opens = np.ones(len(owner), bool)
     opens[1:] = (owner[1:] != owner[:-1]) | (place[1:] != place[:-1] + 1)
-    closes = np.append(opens[1:], True) if len(opens) else opens
-    return pa.table({"doc_id": owner[opens], "start": place[opens], "end": place[closes] + LENGTH})
+    closes = np.append(opens[1:], True)[: len(opens)]
+    return whole, np.stack([owner[opens], place[opens], place[closes] + LENGTH], axis=1)
+
+
+def repeated_strings(runs: pa.Table) -> pa.Table:
+    """The stretches of one shard's runs that an earlier document has: doc_id, start, end."""
+    _, found = _compare(*(_read(runs, column, kind) for column, kind in RUN_COLUMNS.items()))
+    found = np.concatenate([found, _read(runs, "found", "<i8").reshape(-1, 3)])
+    return pa.table(dict(zip(("doc_id", "start", "end"), found.T.copy())))
 
 
 def find_repeats(documents: DataFrame, shards: int | None = None) -> DataFrame:
     """doc_id, start and end, in bytes, of what documents with a smaller doc_id already have.
 
-    Rows may overlap. ``shards`` bounds the memory of a task: a shard holds about four
-    times the corpus over their number. Rows without a doc_id are passed over.
+    Rows may overlap. ``shards`` bounds the memory of a task: a shard holds at most four
+    times the corpus over their number, and only what may repeat. Rows without a doc_id
+    are passed over.
     """
     spark = documents.sparkSession
-    shards = shards or 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = shards or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    documents = documents.select("doc_id", "text")
+    short = lambda name: name >> np.uint64(20)
+    shard_of = lambda name: (name % np.uint64(shards)).astype(np.int32)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(found: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
-            parts = []
-            for doc_id, data in found:
-                name = names(data)
-                opens = np.flatnonzero(np.concatenate([[True], name[1:] != name[:-1]]))
-                parts.append((name[opens], np.full(len(opens), doc_id), opens, np.diff(np.append(opens, len(name)))))
-            name, doc, start, count = map(np.concatenate, zip(*parts))
-            base = np.cumsum([0] + [len(data) for _, data in found[:-1]])
-            at = start + np.repeat(base, [len(p[0]) for p in parts])
-            data = np.concatenate([data for _, data in found])
-            shard = (name % np.uint64(shards)).astype(np.int32)
-            order = np.argsort(shard, kind="stable")
-            dealt, first = np.unique(shard[order], return_index=True)
-            columns = [[] for _ in range(5)]
-            for part in np.split(order, first[1:]):
-                values = name[part], doc[part], start[part], count[part], data[_slices(at[part], count[part] + LENGTH - 1)]
-                for column, value in zip(columns, values):
-                    column.append(value.tobytes())
+            name = np.concatenate([n for _, n in found])
+            doc = np.repeat(np.array([d for d, _ in found], "<i8"), [len(n) for _, n in found])
+            run = np.concatenate([np.arange(len(n), dtype="<u4") for _, n in found])
+            several, first = _of_several(name, doc)
+            known_doc, known_run = doc[several], run[several]
+            alone = ~several
+            told = np.full(len(first), SEVERAL, "<u4")
+            name, doc, run = (np.concatenate(c) for c in ((name[alone], name[first]), (doc[alone], doc[first]), (run[alone], told)))
+            listed = [(s, _pack(short(name[p]), "<u4"), _pack(doc[p], "<i8"), _pack(run[p], "<u4")) for s, p in _dealt(shard_of(name))]
+            for s, p in _dealt((known_doc % shards).astype(np.int32)) if len(known_doc) else ():
+                listed.append((s, b"", _pack(known_doc[p], "<i8"), _pack(known_run[p], "<u4")))
             return pa.RecordBatch.from_arrays(
-                [pa.array(dealt, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)],
-                ["shard", "names", "docs", "starts", "counts", "bytes"],
+                [pa.array(c, t) for c, t in zip(zip(*listed), (pa.int32(), *[pa.binary()] * 3))], ["shard", "names", "docs", "runs"]
             )
 
         found, size = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                data = np.frombuffer((text or "").encode(), np.uint8)
-                if len(data) >= LENGTH:
-                    found.append((doc_id, data))
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
+                if doc_id is not None and len(data) >= LENGTH:
+                    found.append((doc_id, _runs(data)[0]))
                     size += len(data)
                 if size >= PIECE_BYTES:
                     yield rows(found)
@@ -134,8 +203,48 @@ def find_repeats(documents: DataFrame, shards: int | None = None) -> DataFrame:
         if found:
             yield rows(found)
 
-    runs = documents.select("doc_id", "text").where("doc_id is not null").mapInArrow(
-        deal, "shard int, names binary, docs binary, starts binary, counts binary, bytes binary"
+    def deal_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+            name, doc, start, count, data = map(np.concatenate, zip(*found))
+            whole, gone = _compare(name, doc, start, count, data)
+            at = np.cumsum(count + LENGTH - 1) - count - LENGTH + 1
+            left = np.flatnonzero(~whole)
+            dealt = []
+            for shard, p in _dealt(shard_of(name[left])):
+                p = left[p]
+                values = short(name[p]), doc[p], start[p], count[p], data[_slices(at[p], count[p] + LENGTH - 1)]
+                dealt.append((shard, *map(_pack, values, RUN_COLUMNS.values()), b""))
+            for shard, p in _dealt((gone[:, 0] % shards).astype(np.int32)) if len(gone) else ():
+                dealt.append((shard, *[b""] * len(RUN_COLUMNS), _pack(gone[p].ravel(), "<i8")))
+            kinds = pa.int32(), *[pa.binary()] * (len(RUN_COLUMNS) + 1)
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*dealt), kinds)], ["shard", *RUN_COLUMNS, "found"])
+
+        found, size = [], 0
+        for batch in batches:
+            for doc_id, text, runs in zip(batch["doc_id"].to_pylist(), batch["text"], batch["runs"]):
+                if not runs.is_valid:
+                    continue
+                data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
+                if len(data) < LENGTH:
+                    continue
+                name, start, count = _runs(data)
+                chosen = np.unique(runs.values.to_numpy())
+                chosen = chosen[chosen < len(name)]
+                name, start, count = name[chosen], start[chosen], count[chosen]
+                found.append((name, np.full(len(name), doc_id, "<i8"), start, count, data[_slices(start, count + LENGTH - 1)]))
+                size += len(found[-1][-1])
+                if size >= PIECE_BYTES:
+                    yield rows(found)
+                    found, size = [], 0
+        if size:
+            yield rows(found)
+
+    listed = documents.mapInArrow(list_names, "shard int, names binary, docs binary, runs binary")
+    repeated = listed.groupBy("shard").applyInArrow(repeated_names, "doc_id long, run int")
+    chosen = repeated.groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
+    # The same shuffle of the texts serves this join and that which cuts the strings out.
+    runs = documents.join(chosen, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
+        deal_runs, ", ".join(["shard int", *(f"{c} binary" for c in RUN_COLUMNS), "found binary"])
     )
     return runs.groupBy("shard").applyInArrow(repeated_strings, "doc_id long, start long, end long")
 
