@@ -4,8 +4,8 @@ Every 50-byte string of a document is named by the least hash of the 16-byte str
 it. Neighbouring strings mostly share that name, so a document falls into short runs, and
 equal strings have equal names wherever they are. The names alone are compared first; only
 runs whose name is found twice are then dealt to shards with their bytes. Each shard sorts
-the suffixes of its runs by repeated doubling of the compared length, which brings equal
-strings together, and removes all but those of the first document. Whatever repeats inside
+the suffixes of its runs, refining those that tie by the ranks of what follows, which brings
+equal strings together, and removes all but those of the first document. Whatever repeats inside
 a few MB of documents is settled there, so a passage that most documents share reaches its
 shard once for every few MB, not once for every document.
 """
@@ -51,15 +51,20 @@ def names(data: np.ndarray) -> np.ndarray:
     return least[: len(data) - LENGTH + 1]
 
 
-def suffix_ranks(data: np.ndarray) -> np.ndarray:
-    """The rank of each position's first ``LENGTH`` bytes; equal strings have equal ranks."""
-    ranks, size = np.unique(_words(data), return_inverse=True)[1].astype(np.uint64), 8
-    while size < LENGTH:
-        step = min(size, LENGTH - size)
-        later = np.concatenate([ranks[step:], np.zeros(step, np.uint64)])
-        ranks = np.unique((ranks << np.uint64(32)) | later, return_inverse=True)[1].astype(np.uint64)
-        size += step
-    return ranks
+def tied_suffixes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``starts`` share their first ``LENGTH`` bytes with another, and their ranks.
+
+    Suffixes are ranked by eight bytes. Those that still tie are refined by the rank of
+    the next eight; equal strings have equal ranks in the end.
+    """
+    eight = np.unique(_words(data), return_inverse=True)[1].astype(np.uint64)
+    tied, ranks = np.arange(len(starts)), eight[starts]
+    for offset in (*range(8, LENGTH - 8, 8), LENGTH - 8):
+        refined = (ranks << np.uint64(32)) | eight[starts[tied] + offset]
+        _, group, size = np.unique(refined, return_inverse=True, return_counts=True)
+        again = size[group] > 1
+        tied, ranks = tied[again], group[again].astype(np.uint64)
+    return tied, ranks.astype(np.int64)
 
 
 def _slices(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -140,11 +145,14 @@ def _compare(
     copy = doc[same] < doc
     size = count[~copy]
     data = data[_slices(at[~copy], size + LENGTH - 1)]
-    ranks = suffix_ranks(data)[_slices(np.cumsum(size + LENGTH - 1) - size - LENGTH + 1, size)].astype(np.int64)
-    first = np.full(ranks.max() + 1, np.iinfo(np.int64).max)
-    np.minimum.at(first, ranks, np.repeat(doc[~copy], size))
+    tied, ranks = tied_suffixes(data, _slices(np.cumsum(size + LENGTH - 1) - size - LENGTH + 1, size))
+    owner = np.repeat(doc[~copy], size)
+    first = np.full(ranks.max(initial=0) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(first, ranks, owner[tied])
+    earlier = np.zeros(len(owner), bool)
+    earlier[tied] = first[ranks] < owner[tied]
     owner, place, gone = np.repeat(doc, count), _slices(start, count), np.repeat(copy, count)
-    gone[~gone] = first[ranks] < owner[~gone]
+    gone[~gone] = earlier
     whole[several] = np.logical_and.reduceat(gone, np.cumsum(count) - count)
     owner, place = owner[gone], place[gone]
     opens = np.ones(len(owner), bool)
