@@ -231,7 +231,7 @@ def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
         table = token_bytes(ranks.value)
         for batch in batches:
             # One document at a time: a batch of ids as Python numbers would take hundreds of MB.
-            texts = [b"".join([table[i] for i in ids.as_py() or []]) for ids in batch["ids"]]
+            texts = [b"".join([table[i] for i in ids.values.to_numpy().tolist()] if ids.is_valid else []) for ids in batch["ids"]]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"]
             )
