@@ -1,37 +1,2 @@
 """Column expressions shared by the operators: strict JSON decoding, the
 repeatable draw, and session-independent time arithmetic."""
-
-from ledgerline.functions.draw import draw_below, draw_value
-from ledgerline.functions.jsonfields import (
-    json_field_amount,
-    json_field_boolean,
-    json_field_text,
-    json_field_timestamp,
-    malformed_reason,
-    parsed_object,
-)
-from ledgerline.functions.timefns import (
-    month_key,
-    parse_instant,
-    truncate_to_millis,
-    utc_date,
-    utc_hour,
-    wall_clock,
-)
-
-__all__ = [
-    "draw_below",
-    "draw_value",
-    "json_field_amount",
-    "json_field_boolean",
-    "json_field_text",
-    "json_field_timestamp",
-    "malformed_reason",
-    "parsed_object",
-    "month_key",
-    "parse_instant",
-    "truncate_to_millis",
-    "utc_date",
-    "utc_hour",
-    "wall_clock",
-]

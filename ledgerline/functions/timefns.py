@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,10 +30,11 @@ def instant(value: str | datetime) -> datetime:
 def wall_clock(ts: Column, tz: str = "UTC") -> Column:
     """The local date and time of an instant in ``tz``, as timestamp_ntz.
 
-    The cast to timestamp_ntz reads the session zone and ``convert_timezone``
-    starts from the session zone too, so the result does not depend on it.
+    It is counted from the epoch. Casts between the two timestamp types would go
+    through the session zone, whose clock changes skip or repeat an hour.
     """
-    return F.convert_timezone(None, F.lit(tz), ts.cast("timestamp_ntz"))
+    utc = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.unix_micros(ts) * F.lit(timedelta(microseconds=1))
+    return utc if tz == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
 def utc_date(ts: Column) -> Column:
@@ -46,7 +47,8 @@ def utc_hour(ts: Column) -> Column:
 
 def month_key(ts: Column, tz: str = "UTC") -> Column:
     """Year and month of an instant in ``tz`` as six digits, e.g. ``202602``."""
-    return F.date_format(wall_clock(ts, tz), "yyyyMM")
+    local = wall_clock(ts, tz)
+    return F.lpad((F.year(local) * 100 + F.month(local)).cast("string"), 6, "0")
 
 
 def truncate_to_millis(ts: Column) -> Column:

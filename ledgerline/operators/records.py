@@ -27,8 +27,6 @@ _REASON = "reject_reason"
 
 # JSON rendering of timestamps in encoded messages: ISO 8601 in UTC with a Z
 # suffix, with microseconds only when the instant has a fraction of a second.
-WHOLE_SECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
-FRACTION_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 
 def _carried(df: DataFrame, carry: list[str]) -> list[str]:
@@ -131,11 +129,10 @@ def encode_records(txns: DataFrame, key: str = "customer_id", schema: StructType
 
 def iso_utc_text(ts: Column) -> Column:
     """An instant as ISO 8601 UTC text, independent of the session zone."""
-    local = wall_clock(ts, "UTC")
-    whole = F.unix_micros(ts) % 1_000_000 == 0
-    return F.when(whole, F.date_format(local, WHOLE_SECOND_FORMAT)).otherwise(
-        F.date_format(local, FRACTION_FORMAT)
-    )
+    date_and_time = F.replace(F.substring_index(wall_clock(ts).cast("string"), ".", 1), F.lit(" "), F.lit("T"))
+    micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
+    fraction = F.when(micros == 0, "").otherwise(F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0")))
+    return F.concat(date_and_time, fraction, F.lit("Z"))
 
 
 def _json_ready(name: str, data_type) -> Column:

@@ -15,7 +15,7 @@ TEXT_FIELDS = [
     "event_id", "customer_id", "currency", "from_account", "to_account", "transaction_type",
     "device_id", "ip_address", "location", "authentication_method", "source_platform",
 ]
-ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$")
+ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:\d{2})?)$")
 LIMIT = Decimal(10) ** 15
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import python_decoder as ref
 from helpers import assert_same_rows, canonical_rows, spark_rows
+from ledgerline.functions.timefns import month_key, parse_instant, utc_date, utc_hour
 from ledgerline.operators import records as rec
 from ledgerline.plans import messages
 from ledgerline.schemas import ENVELOPE_WITH_TIME, LABELLED, TRANSACTION
@@ -134,3 +135,19 @@ def test_encode_round_trips_every_field(spark, sf001):
         again = ref.decode(obj, LABELLED_NAMES)
         for name in LABELLED_NAMES:
             assert again[name] == src[name], (name, again[name], src[name])
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    # Around both clock changes of New York in 2026, where local hours are skipped or repeated.
+    texts = ["2026-03-08T02:30:00Z", "2026-03-08T07:30:00.000250Z", "2026-11-01T05:30:00Z", "2026-11-01T06:30:00Z",
+             "2026-12-01T00:15:00Z", "1969-12-31T23:59:59.500000Z"]
+    rows = spark.createDataFrame([(t,) for t in texts] + [(None,)], "text string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        ts = parse_instant(F.col("text"))
+        found = rows.select("text", rec.iso_utc_text(ts), utc_hour(ts), month_key(ts), utc_date(ts).cast("string")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for text, encoded, hour, month, day in found[:-1]:
+        assert (encoded, hour, month, day) == (text, int(text[11:13]), text[:7].replace("-", ""), text[:10])
+    assert tuple(found[-1]) == (None,) * 5
