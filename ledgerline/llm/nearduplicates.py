@@ -75,6 +75,16 @@ def index_keys(runs: np.ndarray) -> tuple[np.ndarray, int]:
     return np.concatenate(keys).view(np.int64), int(bits)
 
 
+def parity_sketch(runs: np.ndarray) -> np.ndarray:
+    """256 bits: whether an odd number of a set's hashes start with each byte.
+
+    A shingle that only one of two sets has flips one bit, so two sketches never
+    differ in more bits than the sets do in shingles.
+    """
+    counts = np.bincount((runs >> np.uint64(56)).astype(np.int64), minlength=256)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _signatures(documents: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,8 +92,8 @@ def _signatures(documents: DataFrame) -> DataFrame:
             for text in batch["text"].to_pylist():
                 runs = shingles(text)
                 name = xxhash.xxh3_128_digest(runs.tobytes()) if len(runs) else None
-                rows.append((len(runs), name, *(index_keys(runs) if len(runs) else (None, None))))
-            sizes, names, keys, bits = zip(*rows)
+                rows.append((len(runs), name, *((*index_keys(runs), parity_sketch(runs)) if len(runs) else (None,) * 3)))
+            sizes, names, keys, bits, sketches = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
@@ -91,12 +101,13 @@ def _signatures(documents: DataFrame) -> DataFrame:
                     pa.array(names, pa.binary()),
                     pa.array(keys, pa.list_(pa.int64())),
                     pa.array(bits, pa.int64()),
+                    pa.array(sketches, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "size", "shingle_set", "keys", "bits"],
+                ["doc_id", "size", "shingle_set", "keys", "bits", "sketch"],
             )
 
     return documents.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, size long, shingle_set binary, keys array<long>, bits long"
+        sign, "doc_id long, size long, shingle_set binary, keys array<long>, bits long, sketch array<long>"
     )
 
 
@@ -106,6 +117,17 @@ def _may_link(a: str, b: str) -> Column:
     return sizes & (F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits"))) <= MOST_BITS)
 
 
+def _sketches_allow(a: str, b: str) -> Column:
+    """Whether the sketches of two rows differ in no more bits than linked sets may in shingles.
+
+    This never turns away a link. It spares documents that only share a common
+    passage from being compared text by text.
+    """
+    differing = sum(F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(4))
+    sizes = F.col(f"{a}.size") + F.col(f"{b}.size")
+    return (100 + SIMILARITY) * differing <= (100 - SIMILARITY) * sizes
+
+
 def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) whose full shingle sets are similar enough."""
 
@@ -142,7 +164,7 @@ def group(documents: DataFrame) -> DataFrame:
 
     signed = stored(_signatures(documents), "signatures")
     grouped = signed.where("shingle_set is not null and doc_id is not null")
-    sets = grouped.groupBy("shingle_set").agg(F.min(F.struct("doc_id", "size", "bits", "keys")).alias("first"))
+    sets = grouped.groupBy("shingle_set").agg(F.min(F.struct("doc_id", "size", "bits", "keys", "sketch")).alias("first"))
     sets = stored(sets.select("shingle_set", "first.*"), "sets")
 
     keyed = sets.select(F.explode("keys").alias("key"), "doc_id", "size", "bits")
@@ -161,7 +183,8 @@ def group(documents: DataFrame) -> DataFrame:
         shared.select("key", "doc_id", "size", "bits", F.col("head.doc_id").alias("head"))
         .join(found.toDF("doc_id", "of"), "doc_id", "left")
         .join(found.toDF("head", "of_head"), "head", "left")
-        .select("key", "doc_id", "size", "bits", "head", F.coalesce("of", "doc_id").alias("of"), F.coalesce("of_head", "head").alias("of_head"))
+        .join(sets.select("doc_id", "sketch"), "doc_id")
+        .withColumns({"of": F.coalesce("of", "doc_id"), "of_head": F.coalesce("of_head", "head")})
     )
     placed = stored(placed, "placed")
     apart = placed.where("of != of_head").alias("x")
@@ -173,6 +196,7 @@ def group(documents: DataFrame) -> DataFrame:
         & ((F.col("y.of") == F.col("y.of_head")) | (F.col("x.doc_id") < F.col("y.doc_id")))
         & (F.col("y.doc_id") != F.col("x.head"))
         & _may_link("x", "y")
+        & _sketches_allow("x", "y")
     )
     rest = apart.join(others, meet).select(
         F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")

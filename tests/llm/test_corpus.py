@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from ledgerline.llm import bpe, exact, fingerprints, licenses, mixing, nearduplicates, repeats, sharding, tokencounts
@@ -187,3 +188,13 @@ def test_empty_tables(spark):
     assert empty.where(toxicity.fit(empty, labels).score("text")["toxic"]).isEmpty()
     for operator in (nearduplicates.group, repeats.remove_repeats, bpe.encode, tokencounts.count_tokens, fingerprints.fingerprint_edits):
         assert operator(empty).isEmpty()
+
+
+def test_parity_sketches_differ_in_no_more_bits_than_the_sets_in_shingles():
+    random = np.random.default_rng(3)
+    for size in (1, 40, 900):
+        a = random.integers(0, 2**63, size, np.uint64) * np.uint64(2)
+        for changed in (0, 1, size // 4, size):
+            b = np.concatenate([a[changed:], random.integers(0, 2**63, changed, np.uint64)])
+            differing = nearduplicates.parity_sketch(a) ^ nearduplicates.parity_sketch(b)
+            assert sum(int(part).bit_count() for part in differing.view(np.uint64)) <= len(np.setxor1d(a, b))
