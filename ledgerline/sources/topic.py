@@ -114,7 +114,8 @@ def write_topic(records: DataFrame, sink: Topic, checkpoint: str, trigger: dict
     """Publish ``key, value`` records to a topic, from a streaming frame.
 
     Kafka writes with ``acks=all`` and retries, and the checkpoint records
-    each batch only after the producer has flushed it. The file transport
+    each batch only after the producer has flushed it, so a batch that failed
+    half-way is published again and may repeat messages. The file transport
     writes through Spark's file sink, whose commit log makes a restarted
     write add no message twice.
     """
