@@ -27,7 +27,7 @@ PIECE_BYTES = 2 << 20
 # Stands for the run of a name that several documents of a piece have.
 SEVERAL = 2**32 - 1
 # A run: its name, document, first string and number of strings; then its bytes.
-RUN_COLUMNS = {"names": "<u4", "docs": "<i8", "starts": "<u4", "counts": "u1", "bytes": "u1"}
+RUN_COLUMNS = {"names": "<u4", "docs": "<i8", "starts": "<u4", "counts": "<u4", "bytes": "u1"}
 
 
 def _words(data: np.ndarray) -> np.ndarray:

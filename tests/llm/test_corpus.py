@@ -110,6 +110,25 @@ def test_repeats_match_a_scan_of_all_strings(documents, texts):
     assert {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in repeats.remove_repeats(documents).collect()} == expected
 
 
+def test_long_periodic_stretches_do_not_shift_other_repeats(spark, monkeypatch):
+    # Every document is a piece of its own, so all repeats meet in the one shard.
+    monkeypatch.setattr(repeats, "PIECE_BYTES", 1)
+    pick = random.Random(4)
+    draw = lambda: "".join(pick.choices("abcdefghijkl ", k=200))
+    shared = [draw() for _ in range(4)]
+    stretch = (" the" * 250, "-" * 1000)
+    texts = [draw().join([*shared[:2], stretch[i % 2], *shared[2:], stretch[0]]) for i in range(4)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {i: set() for i in range(4)}
+    for r in repeats.find_repeats(rows, shards=1).collect():
+        found[r["doc_id"]].update(range(r["start"], r["end"]))
+    seen: set[str] = set()
+    for i, text in enumerate(texts):
+        strings = [text[p : p + 50] for p in range(len(text) - 49)]
+        assert found[i] == {p + k for p, s in enumerate(strings) if s in seen for k in range(50)}
+        seen.update(strings)
+
+
 def test_ids_are_tiktokens_and_decode_to_the_text(documents, texts):
     encoder = encoding(read_ranks(None, "byte_bpe_multi_50k.tiktoken"))
     rows = bpe.decode(bpe.encode(documents)).collect()
