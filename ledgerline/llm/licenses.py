@@ -3,13 +3,15 @@
 A licence text is recognised whatever its case, punctuation, spacing, spelling or
 copyright holder: all of these are normalised away before the text is hashed, and
 documents meet the known licences in a hash join on the digest. A document is
-looked up as a whole and line by line, since most notices are one line.
+looked up as a whole, with or without a title, and line by line, since most notices
+are one line.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +35,33 @@ EQUIVALENT_WORDS = {
     "http": "https",
 }
 
-# Short notices and short licences in common use, by SPDX identifier.
+# A line that names the holder of a copyright. Sentences of a licence may start a line with the word, too.
+COPYRIGHT_LINE = r"""(?mx)^[\ \t/*\#;-]*(?:
+    (?i:copyright)[\ \t:,]*(?:(?i:\(c\)|by\b)|[©<\[{])
+    | (?i:copyright)\b[^\n]*\b(?:19|20)[0-9]{2}\b
+    | Copyright[\ \t]+(?!(?i:holders?|owners?|notices?|licen[cs]es?|laws?|statements?|interests?|disclaimers?|and|or)\b)\p{Lu}
+    | ©
+    | (?i:\(c\))[\ \t]*(?:[0-9]{4}|(?i:copyright)\b|(?:\p{Lu}[\p{L}.,'&-]*[\ \t]*)+$)
+    | (?i:all[\ ]rights[\ ]reserved)[.\ \t]*$
+)[^\n]*$"""
+
+# A licence's own name on the first line of canonical words, with more to follow.
+TITLE = (
+    r"\A[ \n]*(?=[^\n]*license)(?:(?:the|a|new|revised|simplified|modified|clause|mit|expat|x11|isc|bsd|apache|gnu|lesser"
+    r"|library|general|mozilla|public|software|license|version|v?[0-9]+) +)+\n(?=[ \n]*[^ \n])"
+)
+
+# Passages that name a holder, number a condition or give an address, in words without spaces.
+VARYING = "|".join([
+    "neitherthenameof.{1,100}?northenamesof",
+    "providedby.{1,100}?asis",
+    "asisand.{1,100}?disclaims",
+    "innoeventshall.{1,200}?beliable",
+    "[0-9](?=redistributions(?:of|in)|neitherthename)",
+    "(?:51franklinst(?:reet)?fifthfloor|59templeplace(?:suite330)?|675massave)(?:boston|cambridge)ma[0-9]{5}(?:[0-9]{4})?(?:usa)?",
+])
+
+# Short notices and short licences in common use, by SPDX identifier. Longer texts are in the folder license_texts.
 KNOWN_LICENSES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -72,6 +100,20 @@ KNOWN_LICENSES = [
 ]
 
 
+def known_licenses() -> list[tuple[str, str]]:
+    """Identifier and text of all licences known here.
+
+    Many copies leave out what follows the terms, such as advice on applying them, so
+    each text also counts without it.
+    """
+    known = list(KNOWN_LICENSES)
+    for file in resources.files("ledgerline.llm").joinpath("license_texts").iterdir():
+        text = file.read_text("utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        known += [(file.name.removesuffix(".txt"), t) for t in sorted({text, terms, terms + end})]
+    return known
+
+
 def canonical(text: Column) -> Column:
     """A licence text without what may differ between copies of one licence.
 
@@ -79,7 +121,7 @@ def canonical(text: Column) -> Column:
     ``EQUIVALENT_WORDS``. What is left is words between single spaces, and the
     line breaks.
     """
-    holders = F.regexp_replace(F.lower(text), r"(?m)^[ \t/*#;-]*(?:copyright\b|\(c\)|©)[^\n]*$", "")
+    holders = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, ""))
     words = F.regexp_replace(F.concat(F.lit(" "), holders, F.lit(" ")), r"[^\p{L}\p{N}\n]+|(?=\n)|(?<=\n)", " ")
     for spelling, usual in EQUIVALENT_WORDS.items():
         words = F.replace(words, F.lit(f" {spelling} "), F.lit(f" {usual} "))
@@ -87,8 +129,13 @@ def canonical(text: Column) -> Column:
 
 
 def _digest(words: Column) -> Column:
-    """The SHA-256 of canonical words, wherever their lines break."""
-    return F.sha2(F.replace(F.replace(words, F.lit("\n"), F.lit("")), F.lit(" "), F.lit("")), 256)
+    """The SHA-256 of canonical words, wherever their lines break and whoever the holder is."""
+    joined = F.replace(F.replace(words, F.lit("\n"), F.lit("")), F.lit(" "), F.lit(""))
+    return F.sha2(F.regexp_replace(joined, VARYING, ""), 256)
+
+
+def _untitled(words: Column) -> Column:
+    return F.regexp_replace(words, TITLE, "")
 
 
 def telling_words(texts: list[str]) -> list[str]:
@@ -118,12 +165,12 @@ def scan(documents: DataFrame, known: DataFrame) -> DataFrame:
     """
     words = canonical(F.col("text"))
     licenses = known.select("license_id", words.alias("words")).where("trim(words) != ''")
-    digests = licenses.select("license_id", _digest(F.col("words")).alias("digest")).distinct()
+    digests = licenses.select("license_id", _digest(_untitled(F.col("words"))).alias("digest")).distinct()
     wanted = "|".join(map(re.escape, telling_words([row["words"] for row in licenses.collect()])))
     likely = documents.where(F.lower("text").rlike(wanted))
     # The whole text first, then its lines.
     parts = likely.select("doc_id", words.alias("words")).select(
-        "doc_id", F.posexplode(F.concat(F.array("words"), F.split("words", "\n"))).alias("line", "part")
+        "doc_id", F.posexplode(F.concat(F.array(_untitled(F.col("words"))), F.split("words", "\n"))).alias("line", "part")
     )
     whole = F.col("line") == 0
     return (
@@ -135,6 +182,6 @@ def scan(documents: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The licences that the stored documents carry, of those in ``KNOWN_LICENSES``."""
-    known = spark.createDataFrame(KNOWN_LICENSES, "license_id string, text string")
+    """The licences that the stored documents carry, of those in ``known_licenses``."""
+    known = spark.createDataFrame(known_licenses(), "license_id string, text string")
     return scan(read_table(spark, folder, "documents"), known)

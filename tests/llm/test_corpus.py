@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -169,6 +170,28 @@ def test_licences_are_found_in_other_spellings(spark):
     assert {(r["doc_id"], r["license_id"], r["whole_text"]) for r in found} == {(1, "N", False), (2, "M", True)}
 
 
+def test_whole_licence_files_are_found_in_their_usual_layouts(spark):
+    known = licenses.known_licenses()
+    longest = {name: max((t for n, t in known if n == name), key=len) for name, _ in known}
+    wrap = lambda name, width=78: textwrap.fill(longest[name], width)
+    # The holders are made up for the test.
+    bullets = re.sub(r"(?m)^[123]\.", "*", longest["BSD-3-Clause"]).replace("the University", "Sample Works")
+    isc = wrap("ISC").replace("that the above copyright", "that the above\ncopyright")
+    files = {
+        "MIT": "The MIT License (MIT)\n\nCopyright (c) 2020 A. Person\n\n" + wrap("MIT"),
+        "ISC": "ISC License\n\nCopyright Sample Works\n\n" + isc,
+        "BSD-3-Clause": "BSD 3-Clause License\n\n" + bullets.replace("THE REGENTS", "THE COPYRIGHT HOLDERS"),
+        "BSD-2-Clause": longest["BSD-2-Clause"],
+        "Apache-2.0": longest["Apache-2.0"].partition("   END OF TERMS")[0],
+        "MPL-2.0": longest["MPL-2.0"],
+        "GPL-2.0-only": longest["GPL-2.0-only"].replace("51 Franklin Street, Fifth Floor", "59 Temple Place, Suite 330"),
+        "GPL-3.0-only": longest["GPL-3.0-only"],
+    }
+    rows = spark.createDataFrame(list(enumerate(files.values())), "doc_id long, text string")
+    found = licenses.scan(rows, spark.createDataFrame(known, "license_id string, text string")).where("whole_text").collect()
+    assert {r["doc_id"]: r["license_id"] for r in found} == dict(enumerate(files))
+
+
 def test_sources_stay_within_a_block_of_their_shares():
     shares = [50, 30, 19, 1]
     given = [0] * 4
