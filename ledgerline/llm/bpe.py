@@ -13,7 +13,7 @@ import functools
 import hashlib
 import unicodedata
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -141,15 +141,18 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
-def encode(documents: DataFrame, ranks_path: str | None = None) -> DataFrame:
+def encode(documents: DataFrame, ranks_path: str | None = None, order: Sequence[str] = ()) -> DataFrame:
     """Token ids of ``documents`` (doc_id, text): doc_id and ids, an array.
 
     The ids are those that tiktoken gives with the same ranks, the vocabulary's
     split pattern and no special tokens. Null and empty texts have no ids.
-    Repeated rows are encoded each.
+    Repeated rows are encoded each. Blocks come out in no order of their own; with
+    ``order``, the names of columns, the result has these too and is sorted by them.
     """
     ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(ranks_path, "byte_bpe_multi_50k.tiktoken"))
-    documents = documents.select("doc_id", "text")
+    # The columns to sort by travel inside the id.
+    documents = documents.select(F.struct("doc_id", *order).alias("doc_id") if order else "doc_id", "text")
+    id_type = documents.schema["doc_id"].dataType.simpleString() if order else "long"
 
     def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, ids, _, numbers, counts in _blocks(batches):
@@ -209,18 +212,21 @@ def encode(documents: DataFrame, ranks_path: str | None = None) -> DataFrame:
         values = pa.array(np.concatenate(encoded), pa.int32())
         return pa.table({"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)})
 
-    texts = documents.mapInArrow(number_words, "block long, doc_id long, words binary")
+    texts = documents.mapInArrow(number_words, f"block long, doc_id {id_type}, words binary")
     lists = documents.mapInArrow(list_words, "block long, word_group int, numbers binary, words binary")
     encoded = (
         lists.repartition("word_group")
         .sortWithinPartitions("word_group")
         .mapInArrow(encode_words, "block long, numbers binary, sizes binary, ids binary")
     )
-    return (
+    whole = (
         texts.groupBy("block")
         .cogroup(encoded.groupBy("block"))
-        .applyInArrow(put_together, "doc_id long, ids array<int>")
+        .applyInArrow(put_together, f"doc_id {id_type}, ids array<int>")
     )
+    if not order:
+        return whole
+    return whole.select("doc_id.*", "ids").repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
@@ -239,19 +245,22 @@ def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
     return encoded.mapInArrow(join_bytes, StructType([*encoded.schema.fields, StructField("decoded", BinaryType())]))
 
 
-def encode_and_check(documents: DataFrame, ranks_path: str | None = None) -> DataFrame:
+def encode_and_check(documents: DataFrame, ranks_path: str | None = None, order: Sequence[str] = ()) -> DataFrame:
     """Encode ``documents`` and decode the result: doc_id, n_tokens, two digests and ids.
 
+    ``order`` is that of ``encode``; its columns come last.
+
     ``ids_sha256`` is over the decimal ids joined by commas, ``decoded_sha256`` over
     the decoded bytes; the latter equals the digest of the document's own text.
     """
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return decode(encode(documents, ranks_path), ranks_path).select(
+    return decode(encode(documents, ranks_path, order), ranks_path).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
+        *order,
     )
 
 

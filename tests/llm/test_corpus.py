@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ledgerline.llm import bpe, exact, fingerprints, licenses, mixing, nearduplicates, repeats, sharding, tokencounts
 from ledgerline.llm import toxicity
 from ledgerline.llm.components import components
@@ -137,6 +138,18 @@ def test_ids_are_tiktokens_and_decode_to_the_text(documents, texts):
     assert all(bytes(r["decoded"]).decode() == texts[r["doc_id"]] for r in rows)
 
 
+def test_encoded_documents_keep_the_mixed_order(spark, monkeypatch):
+    # Blocks of a few documents each.
+    monkeypatch.setattr(bpe, "BLOCK_BYTES", 100)
+    rows = [(i, f"text number {i}", "abc"[i % 7 % 3]) for i in range(400)]
+    mixed = mixing.in_mixed_order(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    mixed = mixed.localCheckpoint()
+    encoded = corpus_pipeline.encode(spark, mixed, "").collect()
+    assert [r["doc_id"] for r in encoded] == [r["doc_id"] for r in mixed.collect()]
+    assert [(r["turn"], r["place"]) for r in encoded] == sorted((r["turn"], r["place"]) for r in encoded)
+    assert all(r["decoded_sha256"] == hashlib.sha256(rows[r["doc_id"]][1].encode()).hexdigest() for r in encoded)
+
+
 @pytest.mark.parametrize("rule", tokencounts.RULES)
 def test_sections_add_up_to_the_document(documents, texts, rule):
     encoder = encoding(read_ranks(None, "byte_bpe_50k.tiktoken"))
