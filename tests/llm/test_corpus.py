@@ -220,6 +220,13 @@ def test_mixing_keeps_every_row(documents):
     assert mixing.in_mixed_order(documents).count() == documents.count()
 
 
+def test_any_number_of_sources_is_mixed(spark):
+    rows = [(i, f"site{i % 1200}" if i % 3 else "large") for i in range(3000)] + [(3000, None)]
+    placed = mixing.in_mixed_order(spark.createDataFrame(rows, "doc_id long, source string")).collect()
+    assert sorted((r["doc_id"], r["source"]) for r in placed if r["source"]) == rows[:-1]
+    assert len({(r["turn"], r["place"]) for r in placed}) == len(rows)
+
+
 def test_severity_holds_on_unseen_texts(spark):
     pick = random.Random(2)
     words = ["".join(pick.choices("abcdefgh", k=5)) for _ in range(300)]
