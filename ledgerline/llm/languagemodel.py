@@ -30,6 +30,8 @@ FOLDS = 10
 # Sweeps over all seats, and how many of the last ones are averaged.
 SWEEPS, AVERAGED = 3, 2
 BLOCK_BYTES = 16 << 20
+# Bytes of text whose words are held as Python objects at once; a longer text is split alone.
+PIECE_BYTES = 1 << 20
 SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
 # The end of a text counts as a word. No word is a space.
 END = b" "
@@ -59,9 +61,9 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, np.concatenate([[END[0] << 10], endings[:-1]]).astype(np.uint32), counts
 
 
-def _block(name: int, ids: list[int | None], texts: list[bytes], parts: int) -> Iterator[pa.RecordBatch]:
-    """A block's documents, and its lists of words in context, one for each part."""
-    hashes, contexts, counts = tokens(texts)
+def _block(name: int, ids: list[int | None], pieces: list[tuple], parts: int) -> Iterator[pa.RecordBatch]:
+    """A block's documents, whose ``tokens`` are in ``pieces``, and its lists of words in context, one for each part."""
+    hashes, contexts, counts = map(np.concatenate, zip(*pieces))
     held_out = np.array([i is not None and zlib.crc32(str(i).encode()) % FOLDS == 0 for i in ids])
     mixed = (hashes + contexts * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)
     coded = pa.array(mixed ^ (mixed >> np.uint64(32))).dictionary_encode()
@@ -104,18 +106,23 @@ def _rows(**columns) -> pa.RecordBatch:
 
 def _split(documents: DataFrame, parts: int) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, texts, size = [], [], 0
+        ids, pieces, size, texts, waiting = [], [], 0, [], 0
         names = np.random.default_rng()  # both kinds of rows are written together, so any new name will do
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids.append(doc_id)
                 texts.append(text.as_py())
-                size += len(texts[-1])
+                waiting += len(texts[-1])
+                if waiting >= PIECE_BYTES:
+                    pieces.append(tokens(texts))
+                    size, texts, waiting = size + waiting, [], 0
                 if size >= BLOCK_BYTES:
-                    yield from _block(int(names.integers(2**63)), ids, texts, parts)
-                    ids, texts, size = [], [], 0
+                    yield from _block(int(names.integers(2**63)), ids, pieces, parts)
+                    ids, pieces, size = [], [], 0
+        if texts:
+            pieces.append(tokens(texts))
         if ids:
-            yield from _block(int(names.integers(2**63)), ids, texts, parts)
+            yield from _block(int(names.integers(2**63)), ids, pieces, parts)
 
     text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
     return documents.select(F.col("doc_id").cast("long"), text).mapInArrow(
