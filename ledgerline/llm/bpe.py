@@ -24,8 +24,9 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from ledgerline.llm.vocabulary import encoding, read_ranks, token_bytes
 from ledgerline.sources.tables import read_table
+from ledgerline.workspace import run_folder
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 PIECE_BYTES = 2 << 20
 WORD_GROUPS = 1024
 # Between words in a list: a byte that UTF-8 never has.
@@ -141,18 +142,27 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
-def encode(documents: DataFrame, ranks_path: str | None = None, order: Sequence[str] = ()) -> DataFrame:
+def encode(documents: DataFrame, ranks_path: str | None = None, order: Sequence[str] = (),
+           as_stored: bool = False) -> DataFrame:
     """Token ids of ``documents`` (doc_id, text): doc_id and ids, an array.
 
     The ids are those that tiktoken gives with the same ranks, the vocabulary's
     split pattern and no special tokens. Null and empty texts have no ids.
     Repeated rows are encoded each. Blocks come out in no order of their own; with
     ``order``, the names of columns, the result has these too and is sorted by them.
+
+    The documents are read twice, and both times the rows must come in the same order.
+    ``as_stored`` says that they do, as files do; otherwise they are written to the
+    shared folder first.
     """
     ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(ranks_path, "byte_bpe_multi_50k.tiktoken"))
     # The columns to sort by travel inside the id.
     documents = documents.select(F.struct("doc_id", *order).alias("doc_id") if order else "doc_id", "text")
     id_type = documents.schema["doc_id"].dataType.simpleString() if order else "long"
+    if not as_stored:
+        path = f"{run_folder(documents.sparkSession, 'byte-bpe')}/documents"
+        documents.write.parquet(path)
+        documents = documents.sparkSession.read.parquet(path)
 
     def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, ids, _, numbers, counts in _blocks(batches):
@@ -245,16 +255,17 @@ def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
     return encoded.mapInArrow(join_bytes, StructType([*encoded.schema.fields, StructField("decoded", BinaryType())]))
 
 
-def encode_and_check(documents: DataFrame, ranks_path: str | None = None, order: Sequence[str] = ()) -> DataFrame:
+def encode_and_check(documents: DataFrame, ranks_path: str | None = None, order: Sequence[str] = (),
+                     as_stored: bool = False) -> DataFrame:
     """Encode ``documents`` and decode the result: doc_id, n_tokens, two digests and ids.
 
-    ``order`` is that of ``encode``; its columns come last.
+    ``order`` and ``as_stored`` are those of ``encode``; the columns to sort by come last.
 
     ``ids_sha256`` is over the decimal ids joined by commas, ``decoded_sha256`` over
     the decoded bytes; the latter equals the digest of the document's own text.
     """
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return decode(encode(documents, ranks_path, order), ranks_path).select(
+    return decode(encode(documents, ranks_path, order, as_stored), ranks_path).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),
@@ -266,4 +277,4 @@ def encode_and_check(documents: DataFrame, ranks_path: str | None = None, order:
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all stored documents, and digests that prove the ids and the round trip."""
-    return encode_and_check(read_table(spark, folder, "documents")).drop("ids")
+    return encode_and_check(read_table(spark, folder, "documents"), as_stored=True).drop("ids")

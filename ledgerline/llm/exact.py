@@ -13,6 +13,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.sources.storage import path_exists
 from ledgerline.sources.tables import read_table
 from ledgerline.workspace import run_folder
 
@@ -28,12 +29,22 @@ def text_digest(text: str = "text") -> Column:
     return F.sha2(bare, 256)
 
 
-def open_index(spark: SparkSession, path: str, buckets: int) -> str:
+def open_index(spark: SparkSession, path: str, buckets: int | None = None) -> str:
     """Declare the index stored at ``path``, new or old, and return its table name.
 
-    ``buckets`` is fixed when the index is first made; pass the same number
-    whenever it is opened again.
+    The number of ``buckets`` is fixed when the index is first made, by default as the
+    session's number of shuffle partitions, and is kept beside the index. An old index
+    is opened with its own number; asking for another is an error.
     """
+    layout = f"{path.rstrip('/')}.layout"
+    if path_exists(spark, layout):
+        made_with = spark.read.parquet(layout).first()["buckets"]
+        if buckets not in (None, made_with):
+            raise ValueError(f"the index has {made_with} buckets, not {buckets}")
+        buckets = made_with
+    else:
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spark.range(1).select(F.lit(buckets).alias("buckets")).write.parquet(layout)
     table = f"digest_index_{hashlib.md5(path.encode()).hexdigest()[:16]}"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} (digest STRING, keep_id BIGINT) USING parquet "
@@ -66,7 +77,7 @@ def deduplicate(documents: DataFrame, index_path: str, buckets: int | None = Non
     best = F.struct(-F.col("n"), F.col("doc_id").isNull(), F.col("doc_id"))
     texts = digests.groupBy("digest").agg(F.min_by("doc_id", best).alias("keep_id"), F.count("*").alias("copies"))
 
-    index = open_index(spark, index_path, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    index = open_index(spark, index_path, buckets)
     new = stored(texts.join(spark.table(index), "digest", "left_anti"), "new")
     new.select("digest", "keep_id").repartition("digest").write.insertInto(index)
     answers = texts.drop("keep_id").join(spark.table(index), "digest")

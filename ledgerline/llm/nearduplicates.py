@@ -12,6 +12,7 @@ under the key; only those that are not of its group by then are held against the
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,9 +29,9 @@ SHINGLE_WORDS = 5
 # Documents are linked when the shared shingles are at least this many hundredths of all.
 SIMILARITY = 75
 CHUNKS, WIDTH, BITS = 6, 4, 16
-# Each of these hash functions also gives one bit. Linked documents differ in 8 bits on average, and
-# in more than 22 about once in a million pairs.
-FUNCTIONS, MOST_BITS = 64, 22
+# Each of these hash functions also gives four bits. Linked documents differ in those of 15 functions
+# on average, and in those of more than 32 about once in a million pairs.
+FUNCTIONS, PLANES, MOST_DIFFERING = 64, 4, 32
 
 _random = np.random.default_rng(5)
 _FACTORS = _random.integers(1, 2**63, (FUNCTIONS, 1), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -59,8 +60,8 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(runs)
 
 
-def index_keys(runs: np.ndarray) -> tuple[np.ndarray, int]:
-    """The index keys of a document's signature, and one bit for each hash function."""
+def index_keys(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index keys of a document's signature, and four numbers with one bit each for each hash function."""
     parts = [(runs[i : i + 2048] * _FACTORS + _OFFSETS).min(axis=1) for i in range(0, len(runs), 2048)]
     least = np.min(parts, axis=0) >> np.uint64(64 - BITS)
     chunks = least[: CHUNKS * WIDTH].reshape(CHUNKS, WIDTH)
@@ -71,8 +72,8 @@ def index_keys(runs: np.ndarray) -> tuple[np.ndarray, int]:
             if place != differing:
                 key = _mix(key, chunks[:, place])
         keys.append(key)
-    bits = np.packbits((least & np.uint64(1)).astype(np.uint8)).view(np.int64)[0]
-    return np.concatenate(keys).view(np.int64), int(bits)
+    planes = [np.packbits((least >> np.uint64(i) & np.uint64(1)).astype(np.uint8)) for i in range(PLANES)]
+    return np.concatenate(keys).view(np.int64), np.concatenate(planes).view(np.int64)
 
 
 def parity_sketch(runs: np.ndarray) -> np.ndarray:
@@ -100,21 +101,22 @@ def _signatures(documents: DataFrame) -> DataFrame:
                     pa.array(sizes, pa.int64()),
                     pa.array(names, pa.binary()),
                     pa.array(keys, pa.list_(pa.int64())),
-                    pa.array(bits, pa.int64()),
+                    pa.array(bits, pa.list_(pa.int64())),
                     pa.array(sketches, pa.list_(pa.int64())),
                 ],
                 ["doc_id", "size", "shingle_set", "keys", "bits", "sketch"],
             )
 
     return documents.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, size long, shingle_set binary, keys array<long>, bits long, sketch array<long>"
+        sign, "doc_id long, size long, shingle_set binary, keys array<long>, bits array<long>, sketch array<long>"
     )
 
 
 def _may_link(a: str, b: str) -> Column:
     """Whether sizes and signatures of two rows allow a link."""
     sizes = 100 * F.least(f"{a}.size", f"{b}.size") >= SIMILARITY * F.greatest(f"{a}.size", f"{b}.size")
-    return sizes & (F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits"))) <= MOST_BITS)
+    planes = [F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i]) for i in range(PLANES)]
+    return sizes & (F.bit_count(functools.reduce(Column.bitwiseOR, planes)) <= MOST_DIFFERING)
 
 
 def _sketches_allow(a: str, b: str) -> Column:
@@ -183,13 +185,14 @@ def group(documents: DataFrame) -> DataFrame:
         shared.select("key", "doc_id", "size", "bits", F.col("head.doc_id").alias("head"))
         .join(found.toDF("doc_id", "of"), "doc_id", "left")
         .join(found.toDF("head", "of_head"), "head", "left")
-        .join(sets.select("doc_id", "sketch"), "doc_id")
+        .join(sets.select("doc_id", "sketch", "keys"), "doc_id")
         .withColumns({"of": F.coalesce("of", "doc_id"), "of_head": F.coalesce("of_head", "head")})
     )
     placed = stored(placed, "placed")
     apart = placed.where("of != of_head").alias("x")
     others = placed.alias("y")
-    # Two documents that are both apart meet twice; the one with the smaller id speaks.
+    # Two documents that are both apart meet twice; the one with the smaller id speaks. Documents with
+    # several keys in common are compared under the smallest one alone.
     meet = (
         (F.col("x.key") == F.col("y.key"))
         & (F.col("x.of") != F.col("y.of"))
@@ -197,11 +200,12 @@ def group(documents: DataFrame) -> DataFrame:
         & (F.col("y.doc_id") != F.col("x.head"))
         & _may_link("x", "y")
         & _sketches_allow("x", "y")
+        & (F.col("x.key") == F.array_min(F.array_intersect("x.keys", "y.keys")))
     )
     rest = apart.join(others, meet).select(
         F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")
     )
-    links = links.unionByName(_confirm(rest.distinct(), texts))
+    links = links.unionByName(_confirm(rest, texts))
     whole = stored(components(links), "components")
 
     named = sets.select("shingle_set", "doc_id").join(whole.withColumnRenamed("id", "doc_id"), "doc_id", "left")

@@ -11,12 +11,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.llm.bpe import word_starts
 from ledgerline.llm.vocabulary import encoding, read_ranks, token_bytes
 from ledgerline.sources.tables import read_table
 
 RULES = ("start", "end", "most")
+# The encoder's own splitting fails on some hundred thousand white-space characters in a row.
+LONG_TEXT = 100_000
 COLUMNS = "doc_id long, section int, start_byte long, n_bytes long, n_tokens long"
 
 
@@ -47,6 +51,15 @@ def line_bounds(text: bytes) -> np.ndarray:
     return np.unique(np.concatenate([[0], breaks, [len(text)]])) if text else np.array([0, 0])
 
 
+def encode(text: str, encoder: tiktoken.Encoding, of_words: tiktoken.Encoding) -> list[int]:
+    """Token ids of a text of any length; ``of_words`` takes a whole word as one piece."""
+    if len(text) < LONG_TEXT:
+        return encoder.encode_ordinary(text)
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    starts = np.flatnonzero(word_starts(codes, np.arange(len(codes)) == 0)).tolist()
+    return [i for a, b in zip(starts, [*starts[1:], len(text)]) for i in of_words.encode_ordinary(text[a:b])]
+
+
 def count_tokens(documents: DataFrame, rule: str = "start", ranks_path: str | None = None) -> DataFrame:
     """Tokens of every line of ``documents`` (doc_id, text), the line being the section.
 
@@ -59,7 +72,7 @@ def count_tokens(documents: DataFrame, rule: str = "start", ranks_path: str | No
     ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(ranks_path, "byte_bpe_50k.tiktoken"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoding(ranks.value)
+        encoders = encoding(ranks.value), encoding(ranks.value, r"(?s:.+)")
         table = token_bytes(ranks.value)
         sizes = np.array([len(table.get(i, b"")) for i in range(max(table) + 1)])
         for batch in batches:
@@ -67,7 +80,7 @@ def count_tokens(documents: DataFrame, rule: str = "start", ranks_path: str | No
             for doc_id, text in zip(ids, batch["text"]):
                 text = text.as_py() or ""
                 bounds = line_bounds(text.encode())
-                ends = np.cumsum(sizes[encoder.encode_ordinary(text)]) if text else np.zeros(0, np.int64)
+                ends = np.cumsum(sizes[encode(text, *encoders)]) if text else np.zeros(0, np.int64)
                 starts = np.concatenate([[0], ends[:-1]]) if text else ends
                 tokens = np.bincount(attribute(starts, ends, bounds, rule), minlength=len(bounds) - 1)
                 columns.append((doc_id, bounds, tokens))

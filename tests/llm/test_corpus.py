@@ -94,6 +94,39 @@ def test_near_duplicates_match_all_pairs(documents, texts):
         assert (r["n_shingles"], r["component_id"], r["kept"]) == (len(sets[i]), component[i], component[i] == i)
 
 
+def test_nearly_all_links_share_a_key_and_pass_the_signature_test():
+    """Pairs of made-up shingle sets at exactly the least similarity, where most links are lost."""
+    random, found, pairs = np.random.default_rng(6), 0, 4000
+    for _ in range(pairs):
+        runs = random.integers(0, 2**63, 160, np.uint64) * np.uint64(2)
+        (keys_a, bits_a), (keys_b, bits_b) = (nearduplicates.index_keys(r) for r in (runs[:140], runs[20:]))
+        differing = int(np.bitwise_or.reduce(bits_a ^ bits_b).view(np.uint64)).bit_count()
+        found += differing <= nearduplicates.MOST_DIFFERING and len(np.intersect1d(keys_a, keys_b)) > 0
+    assert found >= pairs - 8
+
+
+def test_one_of_each_group_of_near_copies_stays(documents):
+    groups = {r["doc_id"]: r["component_id"] for r in nearduplicates.group(documents).collect()}
+    kept = nearduplicates.drop_near_copies(documents)
+    assert kept.columns == documents.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(groups.values()))
+
+
+def test_an_index_opened_again_keeps_its_buckets(spark):
+    path = f"{run_folder(spark, 'test-index')}/index"
+    batch = spark.createDataFrame([(i, f"text {i}") for i in range(200)], "doc_id long, text string")
+    assert exact.deduplicate(batch, path, 8).where("kept").count() == 200
+    again = batch.withColumn("doc_id", batch["doc_id"] + 1000)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 5)
+    try:
+        assert exact.deduplicate(again, path).where("kept").isEmpty()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    with pytest.raises(ValueError, match="8 buckets"):
+        exact.deduplicate(again, path, 5)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 95)], "a long, b long")
     assert Counter(r["component"] for r in components(links).collect()) == {0: 41, 90: 2}
@@ -143,20 +176,44 @@ def test_encoded_documents_keep_the_mixed_order(spark, monkeypatch):
     monkeypatch.setattr(bpe, "BLOCK_BYTES", 100)
     rows = [(i, f"text number {i}", "abc"[i % 7 % 3]) for i in range(400)]
     mixed = mixing.in_mixed_order(spark.createDataFrame(rows, "doc_id long, text string, source string"))
-    mixed = mixed.localCheckpoint()
+    path = f"{run_folder(spark, 'test-mix')}/documents"
+    mixed.write.parquet(path)
+    mixed = spark.read.parquet(path)
     encoded = corpus_pipeline.encode(spark, mixed, "").collect()
-    assert [r["doc_id"] for r in encoded] == [r["doc_id"] for r in mixed.collect()]
+    assert [r["doc_id"] for r in encoded] == [r["doc_id"] for r in mixed.orderBy("turn", "place").collect()]
     assert [(r["turn"], r["place"]) for r in encoded] == sorted((r["turn"], r["place"]) for r in encoded)
     assert all(r["decoded_sha256"] == hashlib.sha256(rows[r["doc_id"]][1].encode()).hexdigest() for r in encoded)
 
 
 @pytest.mark.parametrize("rule", tokencounts.RULES)
-def test_sections_add_up_to_the_document(documents, texts, rule):
+def test_tokens_count_in_the_line_that_the_rule_gives_them(spark, texts, rule):
+    encoder = encoding(read_ranks(None, "byte_bpe_50k.tiktoken"))
+    # Runs of line ends and spaces are tokens that lie in several lines.
+    texts = texts | {900: "a\n\n\n\nb \n\n   \n\n\n c", 901: "\n\n\n\n\n\n\n", 902: "x\n \n \n y\r\n\r\n\r\n"}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {(r["doc_id"], r["section"]): r["n_tokens"] for r in tokencounts.count_tokens(documents, rule).collect()}
+    expected = Counter({(i, 0): 0 for i in texts})
+    for i, text in texts.items():
+        data = text.encode()
+        line = [data[:p].count(b"\n") for p in range(len(data))]
+        expected.update({(i, n): 0 for n in line})
+        at = 0
+        for token in encoder.encode_ordinary(text):
+            size = len(encoder.decode_single_token_bytes(token))
+            lines = line[at : at + size]
+            chosen = {"start": lines[0], "end": lines[-1], "most": max(sorted(set(lines)), key=lines.count)}[rule]
+            expected[i, chosen] += 1
+            at += size
+    assert found == dict(expected)
+
+
+def test_a_million_spaces_are_counted(spark):
+    texts = [(1, " " * 1_000_000 + "a"), (2, "word " * 30_000 + "\n\n  it's é"), (3, "word " * 3)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    found = tokencounts.count_tokens(documents).groupBy("doc_id").sum("n_tokens").collect()
     encoder = encoding(read_ranks(None, "byte_bpe_50k.tiktoken"))
-    total = Counter()
-    for r in tokencounts.count_tokens(documents, rule).collect():
-        total[r["doc_id"]] += r["n_tokens"]
-    assert dict(total) == {i: len(encoder.encode_ordinary(t)) for i, t in texts.items()}
+    spaces = encoding(read_ranks(None, "byte_bpe_50k.tiktoken"), r"(?s:.+)").encode_ordinary(" " * 999_999)
+    assert dict(map(tuple, found)) == {1: len(spaces) + 1} | {i: len(encoder.encode_ordinary(t)) for i, t in texts[1:]}
 
 
 def test_likeness_estimates_shared_words(documents, texts):
@@ -220,6 +277,12 @@ def test_mixing_keeps_every_row(documents):
     assert mixing.in_mixed_order(documents).count() == documents.count()
 
 
+def test_older_places_in_a_mix_are_replaced(documents):
+    again = mixing.in_mixed_order(mixing.in_mixed_order(documents).withColumn("place", mixing.F.lit(-1)))
+    assert again.columns == [*documents.columns, "turn", "place"]
+    assert again.where("place < 0").isEmpty()
+
+
 def test_any_number_of_sources_is_mixed(spark):
     rows = [(i, f"site{i % 1200}" if i % 3 else "large") for i in range(3000)] + [(3000, None)]
     placed = mixing.in_mixed_order(spark.createDataFrame(rows, "doc_id long, source string")).collect()
