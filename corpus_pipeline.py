@@ -37,7 +37,7 @@ def mix_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataF
 
 def encode(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Turn each document into token ids, with digests that prove the round trip, in the mixed order."""
-    return bpe.encode_and_check(documents, order=["turn", "place"])
+    return bpe.encode_and_check(documents, order=["turn", "place"], as_stored=True)
 
 
 STAGES = [
