@@ -10,10 +10,10 @@ from ledgerline.operators import monitoring
 from ledgerline.operators.keys import absent_from, first_per_key
 from ledgerline.plans import loads
 from ledgerline.plans.messages import decoded_labelled
-from ledgerline.schemas import CUSTOMER_ID_LIMIT, CUSTOMERS, LEDGER, LEDGER_COLUMNS, REJECTS
+from ledgerline.schemas import CUSTOMER_ID_LIMIT, CUSTOMERS, DATED_CUSTOMERS, LEDGER, LEDGER_COLUMNS, REJECTS
 from ledgerline.sources import catalog
 from ledgerline.sources.jdbc import read_store_window
-from ledgerline.sources.storage import read_or_empty
+from ledgerline.sources.storage import current_version, read_or_empty
 from ledgerline.sources.tables import read_messages, read_table, table_path
 from ledgerline.workspace import run_folder
 
@@ -104,6 +104,35 @@ def seed_customers(spark: SparkSession, signups: DataFrame, customers_path: str,
     return new
 
 
+def join_customers(spark: SparkSession, joining: DataFrame, customers_path: str,
+                   existing: DataFrame | None = None) -> DataFrame:
+    """Add customers who join (customer_id, name, email, joined_at) to the table; return it as it then stands.
+
+    Ids of more than 20 characters are left out, and so are ids already there,
+    in the table or in ``existing``. Of one id's rows the first to join wins.
+    """
+    stored = read_or_empty(spark, customers_path, DATED_CUSTOMERS)
+    if existing is not None:
+        stored = stored.unionByName(existing, allowMissingColumns=True)
+    joins = joining.filter(F.char_length("customer_id") <= CUSTOMER_ID_LIMIT)
+    firsts = first_per_key(joins.select("customer_id", "name", "email", "joined_at"), ["customer_id"],
+                           ["joined_at", "name", "email"])
+    new = absent_from(firsts, stored, ["customer_id"]).withColumn("created_at", F.col("joined_at").cast("timestamp_ntz"))
+    rows = new.select(*[f.name for f in DATED_CUSTOMERS.fields])
+    rows.write.mode("append").parquet(current_version(spark, customers_path))
+    table = read_or_empty(spark, customers_path, DATED_CUSTOMERS)
+    return table if existing is None else table.unionByName(existing, allowMissingColumns=True)
+
+
+def reload_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the labelled topic, let late customers join, and load their rejected payments; the rows that adds."""
+    work, history, _ = _load_labelled(spark, folder, "reload-rejects")
+    customers = join_customers(spark, read_table(spark, folder, "late_customers"), f"{work}/customers",
+                               existing=read_table(spark, folder, "bank_customers"))
+    return loads.reload_rejects(spark, f"{work}/ledger", customers.drop("joined_at"), f"{work}/rejects",
+                                history=history).added
+
+
 def seed_customer_table(spark: SparkSession, folder: str) -> DataFrame:
     """Seed customers from the offered signups; the rows added."""
     work = run_folder(spark, "seed-customers")

@@ -34,15 +34,16 @@ from ledgerline.schemas import (
     REJECTS,
     WAREHOUSE,
 )
-from ledgerline.sources.storage import path_exists, read_or_empty
+from ledgerline.sources.keyindex import stored_keys
+from ledgerline.sources.storage import (
+    current_version, data_files, path_exists, read_or_empty, replace_table, rows_of_files,
+)
+from ledgerline.workspace import passing_folder
 
 # Loader outcomes, in the order they are tested; the first three are rejects.
 OUTCOMES = ["malformed", "constraint", "unknown_customer", "duplicate", "loaded"]
 REJECT_OUTCOMES = OUTCOMES[:3]
 _LABELLED_NAMES = [f.name for f in LABELLED.fields]
-# Most distinct event ids of one batch that are broadcast to probe the ledger
-# (about 40 bytes each, so some 20 MB at the limit).
-BATCH_ID_BROADCAST_LIMIT = 500_000
 # Most distinct keys of one load that are broadcast to probe a stored table.
 KEY_PROBE_LIMIT = 500_000
 
@@ -66,7 +67,8 @@ def _append_counted(new: DataFrame, target: str, known_rows: bool = False) -> in
     if not known_rows and new.isEmpty():
         return 0
     seen = Observation("appended")
-    new.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(target)
+    rows = new.observe(seen, F.count(F.lit(1)).alias("rows"))
+    rows.write.mode("append").parquet(current_version(new.sparkSession, target))
     return int(seen.get["rows"])
 
 
@@ -287,57 +289,48 @@ def rule_checked(messages: DataFrame, customers: DataFrame, now=None) -> DataFra
     ``check`` is ``malformed``, ``constraint``, ``unknown_customer``, or
     ``candidate`` for a message that passes every row rule. Ledger columns
     are filled for decodable messages. One pass over the messages: each is
-    parsed once and classified by one expression.
+    parsed once and classified by one expression. The payload is kept for
+    messages that fail.
+
+    ``customers`` may say in ``joined_at`` when a customer joined (null: before
+    all messages). A customer is then known to messages that arrived at that
+    time or later, whenever they are loaded.
     """
-    classified = rec.classify_records(messages)
+    dated = "joined_at" in customers.columns
+    envelope = ["topic", "partition", "offset"] + ["msg_time"] * dated
+    classified = rec.classify_records(messages, envelope)
     decodable = F.col("reject_reason").isNull()
     typed = classified.select(
-        "topic", "partition", "offset", F.col("_value").cast("string").alias("payload"),
+        *envelope, F.col("_value").cast("string").alias("payload"),
         F.col("reject_reason").alias("_malformed"),
         *[F.when(decodable, expr).alias(name) for name, expr in zip(_LABELLED_NAMES, rec.typed_fields(LABELLED))],
     )
-    conformed = conform_ledger(typed, now=now, carry=["topic", "partition", "offset", "payload", "_malformed"])
-    ids = customers.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct().withColumn(
-        "_known", F.lit(True)
-    )
+    conformed = conform_ledger(typed, now=now, carry=[*envelope, "payload", "_malformed"])
+    joined_at = F.coalesce("joined_at", F.timestamp_seconds(F.lit(0))) if dated else F.lit(True)
+    ids = customers.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.min(joined_at).alias("_known"))
     joined = conformed.withColumn("_rule", constraint_failure()).join(ids, "customer_id", "left")
     check = (
         F.when(F.col("_malformed").isNotNull(), F.lit("malformed"))
         .when(F.col("_rule").isNotNull(), F.lit("constraint"))
-        .when(F.col("_known").isNull(), F.lit("unknown_customer"))
+        .when(F.col("_known").isNull() | (F.col("_known") > F.col("msg_time") if dated else F.lit(False)),
+              F.lit("unknown_customer"))
         .otherwise(F.lit("candidate"))
     )
-    return joined.select("topic", "partition", "offset", "payload", check.alias("check"), *LEDGER_COLUMNS)
-
+    return joined.withColumn("check", check).select(
+        "topic", "partition", "offset", F.when(F.col("check") != "candidate", F.col("payload")).alias("payload"),
+        "check", *LEDGER_COLUMNS,
+    )
 
-def with_stored(checked: DataFrame, ledger: DataFrame, stored_ids: DataFrame | None = None) -> DataFrame:
-    """Add ``stored``: whether a message's event id is already in the ledger.
 
-    ``stored_ids`` may give the ledger ids that matter (those of the batch);
-    by default every ledger id is joined.
-    """
-    ids = stored_ids if stored_ids is not None else ledger.select("event_id").distinct()
-    marked = checked.join(ids.withColumn("_stored", F.lit(True)), "event_id", "left")
+def with_stored(checked: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """Add ``stored``: whether a message's event id is among the different ``stored_ids``."""
+    marked = checked.join(stored_ids.withColumn("_stored", F.lit(True)), "event_id", "left")
     return marked.withColumn("stored", F.coalesce(F.col("_stored"), F.lit(False))).drop("_stored")
 
 
 def checked_messages(messages: DataFrame, ledger: DataFrame, customers: DataFrame, now=None) -> DataFrame:
     """``rule_checked`` messages with the ``stored`` flag against ``ledger``."""
-    return with_stored(rule_checked(messages, customers, now), ledger)
-
-
-def stored_batch_ids(ruled: DataFrame, ledger: DataFrame, broadcast_limit: int) -> DataFrame:
-    """The ledger ids that a batch's candidates also carry.
-
-    A batch is bounded by its trigger, so its distinct candidate ids are
-    counted first: up to ``broadcast_limit`` of them are broadcast into a
-    semi-join over the ledger's id column, which then is scanned but never
-    shuffled. A larger batch takes the shuffled semi-join instead.
-    """
-    ids = ruled.filter(F.col("check") == "candidate").select("event_id").distinct()
-    small = ids.count() <= broadcast_limit
-    probe = F.broadcast(ids) if small else ids
-    return ledger.select("event_id").join(probe, "event_id", "left_semi").distinct()
+    return with_stored(rule_checked(messages, customers, now), ledger.select("event_id").distinct())
 
 
 def loaded_rows(checked: DataFrame) -> DataFrame:
@@ -392,34 +385,78 @@ class LedgerLoad:
 
 
 def append_ledger(spark: SparkSession, batch: DataFrame, ledger_path: str, customers: DataFrame,
-                  rejects_path: str, history: DataFrame | None = None, now=None,
-                  broadcast_limit: int = BATCH_ID_BROADCAST_LIMIT) -> LedgerLoad:
+                  rejects_path: str, history: DataFrame | None = None, now=None) -> LedgerLoad:
     """Insert one batch of labelled messages into the ledger, row by row.
 
     Rows failing a rule, or naming an unknown customer, go to the rejects
     table keyed by ``(topic, partition, offset)``; the rest of the batch is
     loaded, first copy per event id winning. ``history`` holds earlier ledger
     rows stored elsewhere, which count as existing. The checked batch is
-    materialised once, so the counts and both writes read the same rows and
-    are taken before any append; an empty batch writes nothing. Appending the
-    same batch again adds no row to either table. The ledger is probed only
-    for the batch's own ids (see ``stored_batch_ids``).
+    written once, with the payloads of rejects only, and removed at the end.
+    Counts are taken before any append; an empty batch writes nothing.
+    Appending the same batch again adds no row to either table.
+
+    The cost follows the batch, not the ledger: an index of event ids beside
+    the ledger is read for the batch's own ids, and stored rejects for its
+    own offsets.
+    """
+    with passing_folder(spark, "ledger-batch") as work:
+        ruled = _staged(rule_checked(batch, customers, now=now), f"{work}/ruled")
+        wanted = _staged(ruled.filter(F.col("check") == "candidate").select("event_id").distinct(), f"{work}/ids")
+        ledger = read_or_empty(spark, ledger_path, LEDGER)
+        before = data_files(ledger)
+        stored = stored_keys(ledger, f"{ledger_path.rstrip('/')}.ids", wanted, "event_id")
+        if history is not None:
+            stored = stored.union(stored_keys(history, f"{ledger_path.rstrip('/')}.history-ids", wanted, "event_id"))
+        checked = _staged(with_stored(ruled, stored.distinct()), f"{work}/checked")
+        counts = {r["outcome"]: r["messages"] for r in outcome_counts(checked).collect()}
+        if counts.get("loaded"):
+            loaded_rows(checked).select(*LEDGER_COLUMNS).write.mode("append").parquet(
+                current_version(spark, ledger_path)
+            )
+        if any(counts.get(o) for o in REJECT_OUTCOMES):
+            _append_rejects(spark, reject_rows(checked), rejects_path)
+    ledger = read_or_empty(spark, ledger_path, LEDGER)
+    return LedgerLoad(counts, rows_of_files(ledger, data_files(ledger) - before) if counts.get("loaded") else ledger.limit(0))
+
+
+def _staged(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _append_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> None:
+    """Append the rejects that the table at ``path`` lacks; only their range of offsets is read there."""
+    first, last = rejects.agg(F.min("offset"), F.max("offset")).first()
+    stored = read_or_empty(spark, path, REJECTS).filter(F.col("offset").between(first, last))
+    _append_counted(absent_from(rejects, stored, ["topic", "partition", "offset"]), path)
+
+
+def reload_rejects(spark: SparkSession, ledger_path: str, customers: DataFrame, rejects_path: str,
+                   history: DataFrame | None = None, now=None) -> LedgerLoad:
+    """Load the rejects of unknown customers who exist by now, and take them off the rejects table.
+
+    They pass the same rules as a new batch, and of several copies of an event
+    the first one is loaded. Copies of events that the ledger holds leave the
+    table too. Rejects for other reasons, and of customers who are still
+    missing, stay. The ledger is written first: after a stop in between, the
+    next call finds the loaded events there and only clears the table.
     """
-    existing = read_or_empty(spark, ledger_path, LEDGER)
-    if history is not None:
-        existing = existing.unionByName(ledger_columns(history))
-    ruled = _materialise(rule_checked(batch, customers, now=now))
-    stored = stored_batch_ids(ruled, existing, broadcast_limit)
-    checked = _materialise(with_stored(ruled, existing, stored))
-    counts = {r["outcome"]: r["messages"] for r in outcome_counts(checked).collect()}
-    added = _materialise(loaded_rows(checked).select(*LEDGER_COLUMNS))
-    if counts.get("loaded"):
-        added.write.mode("append").parquet(ledger_path)
-    if any(counts.get(o) for o in REJECT_OUTCOMES):
-        stored_rejects = read_or_empty(spark, rejects_path, REJECTS)
-        _append_counted(absent_from(reject_rows(checked), stored_rejects, ["topic", "partition", "offset"]),
-                        rejects_path)
-    return LedgerLoad(counts, added)
+    rejects = read_or_empty(spark, rejects_path, REJECTS)
+    waiting = rejects.filter(F.col("reject_reason") == "unknown_customer").select(
+        "topic", "partition", "offset", F.col("payload").cast("binary").alias("value")
+    )
+    with passing_folder(spark, "reload-rejects") as work:
+        position = ["topic", "partition", "offset"]
+        passing = rule_checked(waiting, customers, now=now).filter(F.col("check") == "candidate").select(*position)
+        passing = _staged(passing, f"{work}/passing")
+        if passing.isEmpty():
+            return LedgerLoad({}, read_or_empty(spark, ledger_path, LEDGER).limit(0))
+        load = append_ledger(spark, waiting.join(passing, position, "left_semi"), ledger_path, customers, rejects_path,
+                             history=history, now=now)
+        left = rejects.join(passing, position, "left_anti")
+        replace_table(spark, rejects_path, lambda path: left.write.parquet(path))
+    return load
 
 
 def ledger_table(spark: SparkSession, ledger_path: str, history: DataFrame | None = None) -> DataFrame:

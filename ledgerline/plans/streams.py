@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import records as rec
 from ledgerline.plans import loads
+from ledgerline.plans.ledger import join_customers
 from ledgerline.plans.messages import PROBABILITY, SEED, labelled_topic, raw_topic
 from ledgerline.plans.warehouse import WINDOW_END, WINDOW_START
-from ledgerline.schemas import ENVELOPE_WITH_TIME, FACT_COLUMNS, LABELLED, LEDGER
+from ledgerline.schemas import DATED_CUSTOMERS, ENVELOPE_WITH_TIME, FACT_COLUMNS, LABELLED, LEDGER
 from ledgerline.sources.storage import read_or_empty
 from ledgerline.sources.tables import read_table
 from ledgerline.sources.topic import Topic, file_topic, read_topic, write_topic as publish
@@ -66,6 +67,31 @@ def load_ledger_stream(spark: SparkSession, folder: str) -> DataFrame:
     return run_loader(spark, folder, work, labelled_topic(folder))
 
 
+def load_as_customers_join(spark: SparkSession, folder: str, max_files: int | None = None,
+                           source: Topic | None = None) -> DataFrame:
+    """The ledger rows that the loader adds while late customers join the customer table.
+
+    Before each batch, the customers who joined up to its last arrival enter the
+    table. Each message is held against the customers as of its own arrival.
+    """
+    work = run_folder(spark, "load-as-customers-join")
+    late = read_table(spark, folder, "late_customers")
+    existing = read_table(spark, folder, "bank_customers")
+
+    def admit(batch: DataFrame) -> None:
+        latest = batch.agg(F.max("msg_time")).first()[0]
+        if latest is not None:
+            join_customers(spark, late.filter(F.col("joined_at") <= latest), f"{work}/customers", existing=existing)
+
+    _finish(stream_to_ledger(
+        spark, source or labelled_topic(folder), f"{work}/ledger",
+        lambda: read_or_empty(spark, f"{work}/customers", DATED_CUSTOMERS).unionByName(existing, allowMissingColumns=True),
+        f"{work}/loader_rejects", f"{work}/checkpoints/loader", history=read_table(spark, folder, "ledger"),
+        max_files=max_files, before_batch=admit,
+    ))
+    return read_or_empty(spark, f"{work}/ledger", LEDGER)
+
+
 def label_and_load_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Labeller and loader chained through a new labelled topic; the rows added."""
     work = run_folder(spark, "label-and-load")

@@ -83,6 +83,18 @@ SIGNUPS = StructType(
     ]
 )
 
+# Customers with the time at which the customer table gets them; null: before all messages.
+DATED_CUSTOMERS = StructType(CUSTOMERS.fields + [StructField("joined_at", TimestampType())])
+
+LATE_CUSTOMERS = StructType(
+    [
+        StructField("customer_id", StringType()),
+        StructField("name", StringType()),
+        StructField("email", StringType()),
+        StructField("joined_at", TimestampType()),
+    ]
+)
+
 LOAD_RUNS = StructType(
     [
         StructField("run_id", LongType()),

@@ -1,21 +1,72 @@
-"""Parquet folders used as tables: existence checks and empty reads."""
+"""Parquet folders used as tables: existence checks, reads, and replacing a table's rows.
+
+Rows are only ever appended to a folder. To take rows away, or to merge files, the whole
+table is written anew as a version beside it. A version counts from the moment its marker
+file exists, so a stop before that leaves the old rows in force, and never a mix. Older
+versions stay for readers that still use them.
+"""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_DONE = ".done"
+
+
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a written table (checked on its file system)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
+def _finished_versions(spark: SparkSession, path: str) -> list[str]:
+    fs, folder = _file_system(spark, f"{path.rstrip('/')}.versions")
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    return sorted(n.removesuffix(_DONE) for n in names if n.endswith(_DONE))
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder that holds the rows of the table at ``path`` now; appends go there too."""
+    finished = _finished_versions(spark, path)
+    return f"{path.rstrip('/')}.versions/{finished[-1]}" if finished else path
+
+
+def replace_table(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Put what ``write`` stores in the folder it is given in the place of the table's rows.
+
+    The table must have one writer at a time.
+    """
+    finished = _finished_versions(spark, path)
+    number = int(finished[-1].partition("-")[0]) + 1 if finished else 1
+    version = f"{path.rstrip('/')}.versions/{number:08d}-{uuid.uuid4().hex[:8]}"
+    write(version)
+    fs, marker = _file_system(spark, version + _DONE)
+    fs.createNewFile(marker)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path`` bound to ``schema``, or no rows when it is absent."""
+    path = current_version(spark, path)
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
+
+
+def data_files(table: DataFrame) -> set[str]:
+    """Names of the files that a stored table is read from; Spark gives every file a name of its own."""
+    return {file.rpartition("/")[2] for file in table.inputFiles()}
+
+
+def rows_of_files(table: DataFrame, names: Collection[str]) -> DataFrame:
+    """The rows of a stored table that are in the named files."""
+    return table.where(F.col("_metadata.file_name").isin(sorted(names)))

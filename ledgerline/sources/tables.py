@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerline.schemas import CUSTOMERS, ENVELOPE_WITH_TIME, LEDGER, LOAD_RUNS, SIGNUPS
+from ledgerline.schemas import CUSTOMERS, ENVELOPE_WITH_TIME, LATE_CUSTOMERS, LEDGER, LOAD_RUNS, SIGNUPS
 
 # Stored table name -> schema, for the tables a folder of this project holds.
 TABLE_SCHEMAS: dict[str, StructType] = {
@@ -15,6 +15,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "bank_customers": CUSTOMERS,
     "customer_signups": SIGNUPS,
     "load_runs": LOAD_RUNS,
+    "late_customers": LATE_CUSTOMERS,
 }
 
 

@@ -29,13 +29,16 @@ def _current(frame: Frame | None) -> DataFrame | None:
 def stream_to_ledger(spark: SparkSession, source: Topic, ledger: str, customers: Frame, rejects: str,
                      checkpoint: str,
                      history: Frame | None = None, interval: str | None = None,
-                     max_offsets: int | None = None, max_files: int | None = None) -> StreamingQuery:
+                     max_offsets: int | None = None, max_files: int | None = None,
+                     before_batch: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
     """Start the loader; returns its streaming query.
 
     ``history`` holds ledger rows stored elsewhere that count as existing. For a
     loader that keeps running, pass ``customers`` and ``history`` as functions that
     read them: they are called for every batch, so customers who join later are
-    known. A frame keeps the files it had when it was made.
+    known. A frame keeps the files it had when it was made. Customers with a ``joined_at``
+    are known to the messages that arrived at that time or later, so batch sizes and
+    restarts do not change what is loaded. ``before_batch`` is called with each batch first.
     Without ``interval`` the query drains the topic and stops.
     """
     if max_offsets is not None and source.is_kafka:
@@ -44,6 +47,8 @@ def stream_to_ledger(spark: SparkSession, source: Topic, ledger: str, customers:
     records = read_topic(spark, source, "earliest", stream=True, max_files_per_trigger=max_files)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
+        if before_batch is not None:
+            before_batch(batch)
         append_ledger(batch.sparkSession, batch, ledger, _current(customers), rejects, history=_current(history))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,3 +42,14 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/ledgerline/{job}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new folder for what one step needs only while it runs; it is removed afterwards."""
+    folder = run_folder(spark, job)
+    try:
+        yield folder
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

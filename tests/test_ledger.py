@@ -239,15 +239,3 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, sf001, partitions):
             assert spark_rows(job(spark, sf001)) == baseline[job.__name__]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-
-
-def test_ledger_probe_by_broadcast_or_shuffle_loads_the_same(spark, sf001, scratch):
-    batch = read_table(spark, sf001, "processed_messages")
-    customers = read_table(spark, sf001, "bank_customers")
-    history = read_table(spark, sf001, "ledger")
-    wide = loads.append_ledger(spark, batch, f"{scratch}/probe/a", customers, f"{scratch}/probe/ra",
-                               history=history, now="2026-04-01T00:00:00Z")
-    narrow = loads.append_ledger(spark, batch, f"{scratch}/probe/b", customers, f"{scratch}/probe/rb",
-                                 history=history, now="2026-04-01T00:00:00Z", broadcast_limit=0)
-    assert wide.counts == narrow.counts
-    assert spark_rows(spark.read.parquet(f"{scratch}/probe/a")) == spark_rows(spark.read.parquet(f"{scratch}/probe/b"))

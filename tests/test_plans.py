@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from ledgerline.operators import star
-from ledgerline.plans import ledger, loads, messages, monitoring, warehouse
+from ledgerline.plans import ledger, messages, monitoring, warehouse
 from ledgerline.plans.loads import fact_schema, refresh_star
+from ledgerline.sources import keyindex
 from ledgerline.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -71,11 +74,14 @@ def test_dimension_aggregates_combine_before_the_shuffle(spark, sf0001):
     assert "partial_min_by" in plan
 
 
-def test_ledger_probe_broadcasts_a_small_batch(spark, sf0001):
-    ruled = loads.rule_checked(read_table(spark, sf0001, "processed_messages"),
-                               read_table(spark, sf0001, "bank_customers"))
-    ledger_rows = read_table(spark, sf0001, "ledger")
-    small = plan_text(loads.stored_batch_ids(ruled, ledger_rows, broadcast_limit=1_000_000))
-    assert "BroadcastHashJoin" in small and "LeftSemi" in small
-    large = loads.stored_batch_ids(ruled, ledger_rows, broadcast_limit=0)
-    assert large.count() == loads.stored_batch_ids(ruled, ledger_rows, broadcast_limit=1_000_000).count()
+def test_a_small_batch_reads_only_its_own_buckets_of_the_id_index(spark, sf001, scratch):
+    ledger_rows = read_table(spark, sf001, "ledger")
+    known = [r["event_id"] for r in ledger_rows.select("event_id").limit(3).collect()]
+    wanted = spark.createDataFrame([(i,) for i in [*known, "new"]], "event_id string")
+    index = f"{scratch}/plan-ids"
+    found = keyindex.stored_keys(ledger_rows, index, wanted, "event_id")
+    assert sorted(r["event_id"] for r in found.collect()) == sorted(known)
+    plan = plan_text(found)
+    assert "/keys" in plan and "ledger.parquet" not in plan
+    buckets = re.search(r"PartitionFilters: \[[^]]*bucket#\d+ IN \(([\d,]+)\)", plan)
+    assert len(buckets[1].split(",")) <= 4
