@@ -6,7 +6,7 @@ have neither (Parquet folders). Null keys compare as equal to each other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -80,3 +80,20 @@ def insert_if_absent(new: DataFrame, existing: DataFrame, keys: list[str], order
     ``existing`` is never added again, and existing rows are never updated.
     """
     return absent_from(first_per_key(new, keys, order), existing, keys)
+
+
+def running_place(rows: DataFrame, keys: list[str], order: str, out: str, stretch: int = 1 << 30) -> DataFrame:
+    """Number the rows of each key from 1 by ``order``, a whole number that differs within the key.
+
+    A key may hold any share of the rows. Its rows are numbered in stretches of
+    ``order``, and the rows of earlier stretches are added from their counts, so
+    no task sorts more than one stretch of a key. Keys must not be null.
+    """
+    cut = rows.withColumn("_stretch", F.floor(F.col(order) / stretch))
+    earlier = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    counts = cut.groupBy(*keys, "_stretch").agg(F.count("*").alias("_rows"))
+    before = counts.select(*keys, "_stretch", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy(*keys, "_stretch").orderBy(order))
+    return cut.withColumn("_within", within).join(before, [*keys, "_stretch"]).select(
+        *rows.columns, (F.col("_before") + F.col("_within")).alias(out)
+    )

@@ -310,3 +310,79 @@ def shared_devices(ledger: DataFrame) -> DataFrame:
         F.max("timestamp").alias("last_event"),
     )
     return used.filter(F.col("customers") >= 2)
+
+
+def customer_sessions(ledger: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Payments of each customer in sessions that end with more than ``gap_minutes`` without any.
+
+    A session has no greatest length. Events are first folded into bursts, all
+    events of a customer within one stretch of the gap's length; two events of a
+    burst are never more than the gap apart. Only bursts are ordered: a customer
+    has at most one for each stretch of time, however many payments they make.
+    Devices and places are counted as distinct values, null left out.
+    """
+    gap = gap_minutes * 60 * 1_000_000
+    micros = F.unix_micros("timestamp")
+    events = ledger.select("customer_id", "timestamp", "fraud_status", "device_id", "location",
+                           F.floor(micros / F.lit(gap)).alias("stretch"))
+    bursts = events.groupBy("customer_id", "stretch").agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count("*").alias("n"),
+        F.count_if(F.col("fraud_status") == "suspicious").alias("bad"),
+    )
+    by_time = Window.partitionBy("customer_id").orderBy("stretch")
+    quiet = F.unix_micros("first") - F.unix_micros(F.lag("last").over(by_time))
+    opens = F.coalesce(quiet > gap, F.lit(True))
+    numbered = bursts.withColumn("opens", opens).withColumn("session", F.sum(F.col("opens").cast("int")).over(by_time))
+    sessions = numbered.groupBy("customer_id", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+        F.sum("n").alias("payments"), F.sum("bad").alias("suspicious"),
+    )
+    # Each different value of a burst counts once, and then once in its session.
+    values = events.select("customer_id", "stretch", F.explode(F.array(
+        F.struct(F.lit("device").alias("kind"), F.col("device_id").alias("value")),
+        F.struct(F.lit("place").alias("kind"), F.col("location").alias("value")),
+    )).alias("seen")).filter(F.col("seen.value").isNotNull()).distinct()
+    seen = values.join(numbered.select("customer_id", "stretch", "session"), ["customer_id", "stretch"]).select(
+        "customer_id", "session", "seen").distinct().groupBy("customer_id", "session").agg(
+        F.count_if(F.col("seen.kind") == "device").alias("devices"),
+        F.count_if(F.col("seen.kind") == "place").alias("locations"),
+    )
+    return sessions.join(seen, ["customer_id", "session"], "left").select(
+        "customer_id", "session_start", "session_end", "payments", "suspicious",
+        F.coalesce("devices", F.lit(0)).alias("devices"), F.coalesce("locations", F.lit(0)).alias("locations"),
+    )
+
+
+def customer_amounts(ledger: DataFrame) -> DataFrame:
+    """Payments and their exact total for each customer and currency; nothing is converted."""
+    return ledger.groupBy("customer_id", "currency").agg(
+        F.count("*").alias("transactions"), F.sum("amount").cast("decimal(29,4)").alias("amount_total")
+    )
+
+
+def reject_trend(rejects: DataFrame, messages: DataFrame) -> DataFrame:
+    """Rejects by the full UTC hour in which the message arrived, and by reason."""
+    arrived = messages.select("topic", "partition", "offset", "msg_time")
+    hour = F.timestamp_micros(F.floor(F.unix_micros("msg_time") / 3_600_000_000) * 3_600_000_000)
+    return rejects.join(arrived, ["topic", "partition", "offset"]).groupBy(hour.alias("hour"), "reject_reason").agg(
+        F.count("*").alias("rejects")
+    )
+
+
+def weekday_hour_profile(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The usual load and suspicious share of each hour of the week.
+
+    Only the calendar's dates from the first event's to the last one's count,
+    with or without events. Events are counted by hour before they meet the
+    calendar, so both sides of the join have a row for each hour at most.
+    """
+    hours = fact.groupBy(utc_date(F.col("timestamp")).alias("full_date"), utc_hour(F.col("timestamp")).alias("hour_of_day")).agg(
+        F.count("*").alias("n"), F.count_if(F.col("fraud_status") == "suspicious").alias("bad")
+    )
+    first, last = hours.agg(F.min("full_date"), F.max("full_date")).first()
+    dates = calendar.filter(F.col("full_date").between(first, last))
+    total, suspicious, days = F.sum(F.coalesce("n", F.lit(0))), F.sum(F.coalesce("bad", F.lit(0))), F.count("*")
+    return dates.join(hours, ["full_date", "hour_of_day"], "left").groupBy("day_of_week", "hour_of_day").agg(
+        days.alias("days"), total.alias("transactions"), suspicious.alias("suspicious"),
+        (total / days).alias("per_day"), F.try_divide(suspicious.cast("double"), total).alias("suspicious_share"),
+    )

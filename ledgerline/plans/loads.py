@@ -22,7 +22,7 @@ from ledgerline.operators import records as rec
 from ledgerline.operators import star
 from ledgerline.operators.keys import absent_from, first_attributes, first_per_key
 from ledgerline.operators.ledger import conform_ledger, constraint_failure, ledger_columns
-from ledgerline.operators.monitoring import run_slots, successful_runs
+from ledgerline.operators.monitoring import FIVE_MINUTES, assign_windows, run_slots, successful_runs
 from ledgerline.schemas import (
     DIM_TIME,
     DIMENSIONS,
@@ -43,6 +43,14 @@ from ledgerline.workspace import passing_folder
 # Loader outcomes, in the order they are tested; the first three are rejects.
 OUTCOMES = ["malformed", "constraint", "unknown_customer", "duplicate", "loaded"]
 REJECT_OUTCOMES = OUTCOMES[:3]
+# Attributes that each dimension takes from the extract.
+_ATTRIBUTES = {
+    "dim_customer": ["name", "email"],
+    "dim_fraud_status": ["fraud_detection_reason"],
+    "dim_location": ["ip_address", "device_id"],
+    "dim_transaction_type": ["authentication_method", "is_international"],
+}
+_EXTRACT_USED = list(dict.fromkeys([*FACT_COLUMNS, *(a for names in _ATTRIBUTES.values() for a in names)]))
 _LABELLED_NAMES = [f.name for f in LABELLED.fields]
 # Most distinct keys of one load that are broadcast to probe a stored table.
 KEY_PROBE_LIMIT = 500_000
@@ -193,7 +201,7 @@ def _load_fact(spark: SparkSession, fact: DataFrame, warehouse: str, tz: str,
                                    new_rows_bound=rows_bound))
     count = new.count()
     if count:
-        write_clustered(new, target, ["event_id", "timestamp"], month_of="timestamp", tz=tz)
+        write_clustered(new, current_version(spark, target), ["event_id", "timestamp"], month_of="timestamp", tz=tz)
     return new.select(*FACT_COLUMNS), count
 
 
@@ -233,6 +241,25 @@ def refresh_star(spark: SparkSession, ledger: DataFrame, customers: DataFrame, w
                      rows_bound=rows)
 
 
+def load_windows(spark: SparkSession, ledger: DataFrame, customers: DataFrame, warehouse: str,
+                 every: str = FIVE_MINUTES, tz: str = "UTC") -> LoadResult:
+    """Load all windows of ``ledger`` as if each had been loaded alone, in one pass.
+
+    Each window's dimension rows come from its own events and are stored apart
+    from other windows'. The fact gets every event once. Loading any window
+    again adds nothing.
+    """
+    extract = assign_windows(star.enrich_customers(ledger, customers), every)
+    with passing_folder(spark, "window-extract") as work:
+        extract = _staged(extract.select(*_EXTRACT_USED, "window_start"), f"{work}/extract")
+        tables = {
+            name: first_attributes(extract, ["window_start", *WAREHOUSE[name][1]], _ATTRIBUTES[name], star.EARLIEST)
+            for name in DIMENSIONS
+        } | {"fact_txn_events": star.fact_txn_events(extract)}
+        result = load_star(spark, tables, warehouse, "per_window", tz=tz, unique_events=True)
+    return result
+
+
 def backfill_star(spark: SparkSession, runs: DataFrame, ledger: DataFrame, customers: DataFrame,
                   warehouse: str, tz: str = "UTC") -> LoadResult:
     """Replay every successful run of the run log as one set-based load.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import monitoring
+from ledgerline.plans.ledger import ledger_rejects
 from ledgerline.sources.tables import read_table
 
 # The span of event times the warehouse is expected to cover.
@@ -53,6 +54,21 @@ def shared_devices(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.shared_devices(read_table(spark, folder, "ledger"))
 
 
+def customer_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    """Each customer's payments in sessions, which end with half an hour without any."""
+    return monitoring.customer_sessions(read_table(spark, folder, "ledger"), gap_minutes)
+
+
+def customer_amounts_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments and exact totals for each customer and currency."""
+    return monitoring.customer_amounts(read_table(spark, folder, "ledger"))
+
+
+def reject_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejects of a load of the labelled topic, by arrival hour and reason."""
+    return monitoring.reject_trend(ledger_rejects(spark, folder), read_table(spark, folder, "processed_messages"))
+
+
 # ----------------------------------------- the same results in plain SQL (DuckDB)
 
 # Each ledger event with its 5-minute window.
@@ -130,3 +146,24 @@ SELECT device_id, count(DISTINCT customer_id) AS customers, count(*) AS transact
        min("timestamp") AS first_event, max("timestamp") AS last_event
 FROM ledger WHERE device_id IS NOT NULL GROUP BY device_id HAVING count(DISTINCT customer_id) >= 2
 """
+
+# Per customer, payments with no more than 30 minutes between one and the next.
+CUSTOMER_SESSIONS_SQL = """
+WITH gaps AS (
+  SELECT *, "timestamp" - lag("timestamp") OVER (PARTITION BY customer_id ORDER BY "timestamp") AS quiet FROM ledger
+), numbered AS (
+  SELECT *, sum(CASE WHEN quiet <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END)
+            OVER (PARTITION BY customer_id ORDER BY "timestamp" RANGE UNBOUNDED PRECEDING) AS session
+  FROM gaps
+)
+SELECT customer_id, min("timestamp") AS session_start, max("timestamp") AS session_end, count(*) AS payments,
+       count(*) FILTER (WHERE fraud_status = 'suspicious') AS suspicious,
+       count(DISTINCT device_id) AS devices, count(DISTINCT location) AS locations
+FROM numbered GROUP BY customer_id, session
+"""
+
+# Per customer and currency: payments and their exact total.
+CUSTOMER_AMOUNTS_SQL = """
+SELECT customer_id, currency, count(*) AS transactions, CAST(sum(amount) AS DECIMAL(29, 4)) AS amount_total
+FROM ledger GROUP BY customer_id, currency
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import records as rec
+from ledgerline.operators.keys import running_place
 from ledgerline.plans import loads
 from ledgerline.plans.ledger import join_customers
 from ledgerline.plans.messages import PROBABILITY, SEED, labelled_topic, raw_topic
@@ -61,6 +62,22 @@ def label_raw_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def labelled_topic_order(spark: SparkSession, folder: str, partitions: int = 12, max_files: int | None = None,
+                         source: Topic | None = None) -> DataFrame:
+    """Label the raw topic into one laid out by customer, and show each message's place among its customer's."""
+    work = run_folder(spark, "labelled-order")
+    sink = file_topic(work, "payments.labelled")
+    _finish(stream_flagging(
+        spark, source or raw_topic(folder), sink, f"{work}/labeller_rejects", PROBABILITY, SEED, f"{work}/checkpoints",
+        partitions=partitions, max_files=max_files,
+    ))
+    stored = spark.read.parquet(sink.path).filter(F.col("key").isNotNull())
+    named = stored.select("raw_partition", "raw_offset", F.col("key").cast("string").alias("customer_id"), "offset")
+    return running_place(named, ["customer_id", "raw_partition"], "offset", "place").select(
+        F.col("raw_partition").alias("partition"), F.col("raw_offset").alias("offset"), "customer_id", "place"
+    )
+
+
 def load_ledger_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger rows the streaming loader adds from the labelled topic."""
     work = run_folder(spark, "load-stream")

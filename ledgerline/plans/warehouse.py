@@ -6,13 +6,18 @@ takes its window as parameters.
 
 from __future__ import annotations
 
+import functools
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import monitoring, star
 from ledgerline.plans import loads
+from ledgerline.plans.compaction import merge_warehouse
 from ledgerline.plans.ledger import conform_ledger as conformed_labelled
 from ledgerline.schemas import DIM_TIME, DIMENSIONS, FACT_COLUMNS, LEDGER_COLUMNS, MONTH_COLUMN, WAREHOUSE
+from ledgerline.sources.storage import current_version
 from ledgerline.sources.tables import read_table
 from ledgerline.workspace import run_folder
 
@@ -132,6 +137,57 @@ def dims_per_window(spark: SparkSession, folder: str, start: str = "2026-03-01T0
     return spark.read.parquet(path).select("window_start", "location", "ip_address", "device_id")
 
 
+def load_star_per_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the whole ledger window by window; every stored row of the five tables."""
+    warehouse = run_folder(spark, "load-per-window")
+    loads.load_windows(spark, _ledger(spark, folder), _customers(spark, folder), warehouse)
+    return stored_windows(spark, warehouse)
+
+
+def stored_windows(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The rows of a warehouse that was loaded window by window, in one shape: key and two details."""
+    details = {
+        "dim_customer": ("customer_id", "name", "email"),
+        "dim_fraud_status": ("fraud_status", "fraud_detection_reason", None),
+        "dim_location": ("location", "ip_address", "device_id"),
+        "dim_transaction_type": ("transaction_type", "authentication_method", "is_international"),
+        "fact_txn_events": ("event_id", "customer_id", "fraud_status"),
+    }
+    tables = []
+    for name, columns in details.items():
+        if name == "fact_txn_events":
+            rows = monitoring.assign_windows(_fact(spark, warehouse))
+        else:
+            rows = spark.read.parquet(current_version(spark, loads.table_folder(warehouse, f"{name}_per_window")))
+        texts = [(F.col(c) if c else F.lit(None)).cast("string") for c in columns]
+        tables.append(rows.select(F.lit(name).alias("table_name"), "window_start",
+                                  *[t.alias(a) for t, a in zip(texts, ("row_key", "detail_1", "detail_2"))]))
+    return functools.reduce(DataFrame.unionByName, tables)
+
+
+def compact_warehouse(spark: SparkSession, folder: str, parts: int = 3) -> DataFrame:
+    """Load the ledger in several adjoining windows, then merge the files that leaves; rows and files of each part."""
+    warehouse = run_folder(spark, "compact")
+    ledger, customers = _ledger(spark, folder), _customers(spark, folder)
+    first, last = ledger.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
+    if first is not None:
+        at = [first + (last + 1 - first) * i // parts for i in range(parts + 1)]
+        bounds = [datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=m) for m in at]
+        for start, end in zip(bounds, bounds[1:]):
+            loads.refresh_star(spark, ledger, customers, warehouse, start, end)
+    return merge_warehouse(spark, warehouse)
+
+
+def weekday_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the whole ledger and the calendar; the usual load of each hour of the week."""
+    warehouse = run_folder(spark, "weekday-hours")
+    ledger = _ledger(spark, folder)
+    loads.load_windows(spark, ledger, _customers(spark, folder), warehouse)
+    calendar = loads.table_folder(warehouse, "dim_time")
+    loads.seed_calendar(spark, ledger, calendar)
+    return monitoring.weekday_hour_profile(_fact(spark, warehouse), spark.read.schema(DIM_TIME).parquet(calendar))
+
+
 def refresh_star_window(spark: SparkSession, folder: str, start: str = WINDOW_START,
                         end: str = WINDOW_END) -> DataFrame:
     """Refresh an empty warehouse for one event-time window; the fact afterwards."""
@@ -371,3 +427,37 @@ h AS (SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS full_date,
       FROM ledger GROUP BY 1, 2)
 SELECT h.* FROM h ANTI JOIN cal USING (full_date, hour_of_day)
 """
+
+# All rows of a ledger loaded window by window: a key, and details from the window's earliest event with it.
+STORED_WINDOWS_SQL = """
+WITH extract AS (
+  SELECT l.*, c.name, c.email, to_timestamp(floor(epoch(l."timestamp") / 300) * 300) AS window_start
+  FROM ledger l LEFT JOIN bank_customers c ON l.customer_id = c.customer_id
+), rows AS (
+  SELECT 'dim_customer' AS t, window_start, customer_id AS k, name AS a, email AS b, "timestamp" AS ts, event_id FROM extract
+  UNION ALL SELECT 'dim_fraud_status', window_start, fraud_status, fraud_detection_reason, NULL, "timestamp", event_id FROM extract
+  UNION ALL SELECT 'dim_location', window_start, location, ip_address, device_id, "timestamp", event_id FROM extract
+  UNION ALL SELECT 'dim_transaction_type', window_start, transaction_type, authentication_method,
+                   CAST(is_international AS VARCHAR), "timestamp", event_id FROM extract
+  UNION ALL SELECT 'fact_txn_events', window_start, event_id, customer_id, fraud_status, "timestamp", event_id FROM extract
+)
+SELECT t, window_start, k, a, b FROM rows
+QUALIFY row_number() OVER (PARTITION BY t, window_start, k ORDER BY ts, event_id) = 1
+"""
+
+# For each hour of the week between the ledger's first and last date: usual load and suspicious share.
+WEEKDAY_HOUR_PROFILE_SQL = """
+WITH events AS (
+  SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS d, hour("timestamp" AT TIME ZONE 'UTC') AS h, fraud_status FROM ledger
+), hours AS (
+  SELECT CAST(x AS DATE) AS d, h FROM generate_series((SELECT min(d) FROM events), (SELECT max(d) FROM events), INTERVAL 1 DAY) s(x),
+         range(24) r(h)
+), counted AS (
+  SELECT o.d, o.h, count(e.h) AS n, count(*) FILTER (WHERE fraud_status = 'suspicious') AS bad
+  FROM hours o LEFT JOIN events e ON o.d = e.d AND o.h = e.h GROUP BY o.d, o.h
+)
+SELECT CAST(isodow(d) AS VARCHAR) AS day_of_week, CAST(h AS INTEGER) AS hour_of_day, count(*) AS days,
+       CAST(sum(n) AS BIGINT) AS transactions, CAST(sum(bad) AS BIGINT) AS suspicious,
+       sum(n) / count(*) AS per_day, CASE WHEN sum(n) > 0 THEN sum(bad) / sum(n) END AS suspicious_share
+FROM counted GROUP BY 1, 2
+"""

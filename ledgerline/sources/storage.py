@@ -67,6 +67,45 @@ def data_files(table: DataFrame) -> set[str]:
     return {file.rpartition("/")[2] for file in table.inputFiles()}
 
 
+def file_sizes(table: DataFrame) -> dict[str, int]:
+    """Bytes of each file that a stored table is read from, by its path."""
+    spark = table.sparkSession
+    sizes = {}
+    for file in table.inputFiles():
+        fs, _ = _file_system(spark, file)
+        uri = spark.sparkContext._jvm.java.net.URI(file)
+        sizes[file] = fs.getFileStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)).getLen()
+    return sizes
+
+
 def rows_of_files(table: DataFrame, names: Collection[str]) -> DataFrame:
     """The rows of a stored table that are in the named files."""
     return table.where(F.col("_metadata.file_name").isin(sorted(names)))
+
+
+def stream_name(spark: SparkSession, checkpoint: str) -> str:
+    """A name that a stream keeps as long as its checkpoint folder exists, to tell its batches from others'."""
+    fs, folder = _file_system(spark, checkpoint)
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    known = next((n for n in names if n.startswith("stream-")), None)
+    if known is None:
+        known = f"stream-{uuid.uuid4().hex[:12]}"
+        fs.createNewFile(_file_system(spark, f"{checkpoint.rstrip('/')}/{known}")[1])
+    return known.removeprefix("stream-")
+
+
+def write_batch(rows: DataFrame, path: str, batch: str) -> None:
+    """Add one batch of a stream to the table at ``path``, once, however often it is repeated.
+
+    ``batch`` names the stream and the batch. The batch is written aside and then moved to a folder named after it, which makes
+    ``batch`` a column of the table. A batch whose folder is there is left out.
+    """
+    spark = rows.sparkSession
+    fs, target = _file_system(spark, f"{path.rstrip('/')}/batch={batch}")
+    if fs.exists(target):
+        return
+    aside = f"{path.rstrip('/')}.writing/{batch}-{uuid.uuid4().hex[:8]}"
+    rows.write.parquet(aside)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(_file_system(spark, aside)[1], target):
+        raise OSError(f"cannot move batch {batch} into {path}")

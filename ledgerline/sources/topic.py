@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.schemas import ENVELOPE, ENVELOPE_WITH_TIME
+from ledgerline.sources.storage import write_batch
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
+_KAFKA_DELIVERY = {"kafka.acks": "all", "kafka.retries": "5"}
 
 
 @dataclass(frozen=True)
@@ -126,8 +128,7 @@ def write_topic(records: DataFrame, sink: Topic, checkpoint: str, trigger: dict
             .writeStream.format("kafka")
             .option("kafka.bootstrap.servers", sink.bootstrap_servers)
             .option("topic", sink.name)
-            .option("kafka.acks", "all")
-            .option("kafka.retries", "5")
+            .options(**_KAFKA_DELIVERY)
             .option("checkpointLocation", checkpoint)
         )
         for k, v in sink.options.items():
@@ -142,6 +143,34 @@ def write_topic(records: DataFrame, sink: Topic, checkpoint: str, trigger: dict
     )
 
 
+# Raw partitions that fit into an offset of place_by_key.
+_RAW_PARTITIONS = 1024
+
+
+def place_by_key(messages: DataFrame, partitions: int) -> DataFrame:
+    """Give each message the place that it takes in a topic of so many ``partitions``.
+
+    All messages of a key go to one partition. Offsets there rise with the raw offset and
+    have gaps, as a broker's may. They follow from the raw position alone, so they do not
+    depend on batches or restarts, and nothing is sorted. The raw position moves to
+    ``raw_partition`` and ``raw_offset``. Raw topics may have up to 1,024 partitions.
+    """
+    raw = messages.withColumnsRenamed({"partition": "raw_partition", "offset": "raw_offset"})
+    return raw.withColumns({
+        "partition": F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"),
+        "offset": F.col("raw_offset") * _RAW_PARTITIONS + F.col("raw_partition"),
+    })
+
+
+def publish_batch(messages: DataFrame, sink: Topic, batch: str) -> None:
+    """Publish one batch of a stream to a topic; see ``write_topic`` for what each transport promises."""
+    if sink.is_kafka:
+        writer = messages.select("key", "value").write.format("kafka").options(**_KAFKA_DELIVERY, **sink.options)
+        writer.option("kafka.bootstrap.servers", sink.bootstrap_servers).option("topic", sink.name).save()
+    else:
+        write_batch(messages.withColumn("topic", F.lit(sink.name)), sink.path, batch)
+
+
 def file_topic(folder: str, name: str) -> Topic:
     """A file-transport topic stored under ``folder``."""
     return Topic(name=name, path=posixpath.join(folder, name))

@@ -35,6 +35,9 @@ CASES = [
     (monitoring.run_window_coverage, monitoring.RUN_WINDOW_COVERAGE_SQL),
     (monitoring.customer_activity, monitoring.CUSTOMER_ACTIVITY_SQL),
     (monitoring.shared_devices, monitoring.SHARED_DEVICES_SQL),
+    (monitoring.customer_sessions, monitoring.CUSTOMER_SESSIONS_SQL),
+    (monitoring.customer_amounts_by_currency, monitoring.CUSTOMER_AMOUNTS_SQL),
+    (warehouse.weekday_hour_profile, warehouse.WEEKDAY_HOUR_PROFILE_SQL),
     (messages.read_topic, messages.READ_TOPIC_SQL),
     (messages.topic_partition_summary, messages.TOPIC_PARTITION_SUMMARY_SQL),
     (ledger.read_ledger_window, ledger.READ_LEDGER_WINDOW_SQL),

@@ -6,14 +6,18 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from helpers import assert_same_rows, spark_rows
+from helpers import assert_same_rows, canonical_rows, spark_rows
 from ledgerline.operators import fraud
+from ledgerline.operators.keys import running_place
 from ledgerline.plans import loads, messages, streams
 from ledgerline.schemas import ENVELOPE_WITH_TIME, LEDGER_COLUMNS
 from ledgerline.sources.tables import read_table
 from ledgerline.sources.topic import Topic, file_topic
+from ledgerline.streaming import labeller
 from ledgerline.streaming.labeller import label_records, stream_flagging
 from ledgerline.streaming.loader import stream_to_ledger
 
@@ -50,12 +54,10 @@ def test_labeller_restart_adds_no_message_twice(spark, sf001, scratch):
         pq.write_table(part, f"{source_dir}/part-{i:03d}.parquet")
     sink = file_topic(f"{scratch}/restart", "labelled")
     source = Topic("raw", path=source_dir)
-    for q in stream_flagging(spark, source, sink, f"{scratch}/restart/rejects", 0.1, 42, f"{scratch}/restart/ck"):
-        q.awaitTermination()
+    stream_flagging(spark, source, sink, f"{scratch}/restart/rejects", 0.1, 42, f"{scratch}/restart/ck").awaitTermination()
     first = spark.read.parquet(sink.path).count()
     pq.write_table(parts[2], f"{source_dir}/part-002.parquet")
-    for q in stream_flagging(spark, source, sink, f"{scratch}/restart/rejects", 0.1, 42, f"{scratch}/restart/ck"):
-        q.awaitTermination()
+    stream_flagging(spark, source, sink, f"{scratch}/restart/rejects", 0.1, 42, f"{scratch}/restart/ck").awaitTermination()
     out = spark.read.schema(ENVELOPE_WITH_TIME).parquet(sink.path)
     good = messages.decoded_raw(spark, sf001).count()
     assert 0 < first < good
@@ -137,3 +139,53 @@ def test_loader_on_an_interval_stops_and_resumes_without_repeats(spark, sf001, s
     cols = [c for c in LEDGER_COLUMNS if c != "ingestion_timestamp"]
     assert_same_rows(spark_rows(streamed.select(*cols)), spark_rows(batch.added.select(*cols)))
     assert streamed.select("event_id").distinct().count() == streamed.count()
+
+
+def test_a_repeated_labeller_batch_adds_nothing_and_parses_once(spark, sf0001, scratch, monkeypatch):
+    sink = file_topic(f"{scratch}/repeated", "labelled")
+    paths = [sink.path, f"{scratch}/repeated/rejects", f"{scratch}/repeated/alerts"]
+    parsed = []
+    label = labeller.labelled_rows
+    monkeypatch.setattr(labeller, "labelled_rows", lambda *a: parsed.append(1) or label(*a))
+
+    def run(checkpoint):
+        stream_flagging(spark, messages.raw_topic(sf0001), sink, paths[1], 0.1, 42, f"{scratch}/repeated/{checkpoint}",
+                        alerts=paths[2]).awaitTermination()
+        return [spark.read.parquet(p).count() for p in paths]
+
+    # The second output fails in the first run, after the topic was written.
+    write = labeller.write_batch
+    monkeypatch.setattr(labeller, "write_batch", lambda *a: 1 / 0)
+    with pytest.raises(StreamingQueryException):
+        run("ck")
+    monkeypatch.setattr(labeller, "write_batch", write)
+    good, bad, alerts = run("ck")
+    assert len(parsed) == 2
+    assert good == messages.decoded_raw(spark, sf0001).count()
+    assert good + bad == read_table(spark, sf0001, "raw_messages").count()
+    assert alerts == spark.read.parquet(sink.path).where("cast(value as string) like '%\"suspicious\"%'").count() > 0
+    assert run("ck") == [good, bad, alerts]
+    # Another checkpoint is another stream, whose first batch is not taken for the one that is there.
+    assert run("other") == [2 * good, 2 * bad, 2 * alerts]
+
+
+@pytest.mark.parametrize("files", [1, 4])
+def test_customers_payments_keep_their_order(spark, sf001, scratch, files):
+    source_dir = f"{scratch}/order-{files}/raw"
+    os.makedirs(source_dir)
+    _split_topic(f"{sf001}/raw_messages.parquet", source_dir, files)
+    placed = streams.labelled_topic_order(spark, sf001, partitions=5, max_files=1, source=Topic("raw", path=source_dir))
+    ranks, expected = {}, []
+    good = messages.decoded_raw(spark, sf001).where("customer_id is not null")
+    for r in good.select("partition", "offset", "customer_id").orderBy("partition", "offset").collect():
+        key = (r["customer_id"], r["partition"])
+        ranks[key] = ranks.get(key, 0) + 1
+        expected.append((r["partition"], r["offset"], r["customer_id"], ranks[key]))
+    assert_same_rows(spark_rows(placed), canonical_rows(expected))
+
+
+def test_places_count_on_over_stretches(spark):
+    rows = spark.createDataFrame([(i % 3, 7 * i) for i in range(60)], "k int, n long")
+    for stretch in (10, 1000):
+        placed = running_place(rows, ["k"], "n", "place", stretch).collect()
+        assert all(r["place"] == r["n"] // 21 + 1 for r in placed)
