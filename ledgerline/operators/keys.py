@@ -48,25 +48,18 @@ def _conjunction(conditions: list[Column]) -> Column:
     return out
 
 
-def absent_from(new: DataFrame, existing: DataFrame, keys: list[str], probe_limit: int | None = None,
-                new_rows_bound: int | None = None) -> DataFrame:
+def absent_from(new: DataFrame, existing: DataFrame, keys: list[str], narrow: bool = False) -> DataFrame:
     """Rows of ``new`` whose key (null-safe) is not in ``existing``.
 
-    With ``probe_limit``, the distinct keys of ``new`` are counted first (or
-    bounded by ``new_rows_bound``, a known upper bound on the rows of
-    ``new``); when there are at most that many, they are broadcast into a
-    semi-join that narrows ``existing`` to the matching keys while it is
-    scanned, so a large stored table is never shuffled for a small batch.
-    Otherwise, or without a limit, the planner joins the sides as it sees fit.
+    ``narrow`` first cuts a large ``existing`` down to the keys of ``new`` by a
+    semi-join. When ``new`` is read from small files, Spark broadcasts its keys,
+    so the stored table is scanned but not shuffled.
     """
     stored = existing.select(*keys)
-    if probe_limit is not None:
-        wanted = new.select(*keys).distinct()
-        size = new_rows_bound if new_rows_bound is not None else wanted.count()
-        if size <= probe_limit:
-            probe = F.broadcast(wanted).alias("_probe")
-            condition = _conjunction([stored[k].eqNullSafe(F.col(f"_probe.{k}")) for k in keys])
-            stored = stored.join(probe, condition, "left_semi")
+    if narrow:
+        wanted = new.select(*keys).distinct().alias("_wanted")
+        condition = _conjunction([stored[k].eqNullSafe(F.col(f"_wanted.{k}")) for k in keys])
+        stored = stored.join(wanted, condition, "left_semi")
     left = new.alias("_new")
     other = stored.alias("_old")
     condition = _conjunction([F.col(f"_new.{k}").eqNullSafe(F.col(f"_old.{k}")) for k in keys])

@@ -3,8 +3,8 @@ fact layout, the calendar seed, and windowed refreshes and backfills.
 
 Parquet folders have no primary key, so every load is insert-if-absent
 followed by an append, with one writer per table. Rows to add are counted by
-an observation on their own write, or materialised with ``checkpoint()``
-when they are needed again: a plan that anti-joins against its own target
+an observation on their own write, or written to a passing folder when they
+are needed again: a plan that anti-joins against its own target
 would otherwise be recomputed after the write and come back empty. A retried
 load then adds only what is missing.
 """
@@ -52,16 +52,15 @@ _ATTRIBUTES = {
 }
 _EXTRACT_USED = list(dict.fromkeys([*FACT_COLUMNS, *(a for names in _ATTRIBUTES.values() for a in names)]))
 _LABELLED_NAMES = [f.name for f in LABELLED.fields]
-# Most distinct keys of one load that are broadcast to probe a stored table.
-KEY_PROBE_LIMIT = 500_000
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the session's reliable checkpoint folder."""
-    return df.checkpoint(eager=True)
+def _staged(df: DataFrame, path: str) -> DataFrame:
+    """Compute ``df`` once into files, and read these."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _append_counted(new: DataFrame, target: str, known_rows: bool = False) -> int:
+def _append_counted(new: DataFrame, target: str) -> int:
     """Append ``new`` to the table at ``target``; the number of rows written.
 
     The rows are counted by an observation on the write itself, so the count
@@ -69,10 +68,9 @@ def _append_counted(new: DataFrame, target: str, known_rows: bool = False) -> in
     target (which would come back empty if recomputed after the write). The
     target's files are listed when the write is planned and new files become
     visible only at commit, so a retried task sees the same target. Nothing
-    is written when there are no rows; ``known_rows`` says the caller knows
-    there are some, which saves the emptiness check.
+    is written when there are no rows.
     """
-    if not known_rows and new.isEmpty():
+    if new.isEmpty():
         return 0
     seen = Observation("appended")
     rows = new.observe(seen, F.count(F.lit(1)).alias("rows"))
@@ -131,8 +129,7 @@ class LoadResult:
 
 
 def _dimension_new_rows(spark: SparkSession, df: DataFrame, warehouse: str, table: str,
-                        dim_mode: str, window_start=None, rows_bound: int | None = None
-                        ) -> tuple[DataFrame, str, list[str]]:
+                        dim_mode: str, window_start=None) -> tuple[DataFrame, str, list[str]]:
     schema, keys, _ = WAREHOUSE[table]
     rows = star.conform_warehouse(df, table, extra=["window_start"])
     if dim_mode == "per_window":
@@ -151,13 +148,12 @@ def _dimension_new_rows(spark: SparkSession, df: DataFrame, warehouse: str, tabl
     else:
         raise ValueError(f"unknown dim_mode {dim_mode!r}")
     existing = read_or_empty(spark, target, existing_schema)
-    new = absent_from(rows, existing, keys, probe_limit=KEY_PROBE_LIMIT, new_rows_bound=rows_bound)
+    new = absent_from(rows, existing, keys, narrow=True)
     return new, target, keys
 
 
 def load_star(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str, dim_mode: str = "unique",
-              window_start=None, tz: str = "UTC", unique_events: bool = False,
-              rows_bound: int | None = None) -> LoadResult:
+              window_start=None, tz: str = "UTC", unique_events: bool = False) -> LoadResult:
     """Append four dimensions, then the fact, adding no row twice.
 
     Dimensions are loaded first, so a visible fact row always has its
@@ -165,44 +161,42 @@ def load_star(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str,
     attributes of the first load that held it (``unique``), or one row per
     window and key (``per_window``). Fact rows are checked against the stored
     ``event_id`` of the months being loaded only; pass ``unique_events``
-    when the fact input holds each event once, to skip its deduplication,
-    and ``rows_bound`` when no input table has more rows than that (the
-    extract's size bounds every table built from it), to skip counting keys
-    before probing the stored tables. A missing or empty input is skipped.
+    when the fact input holds each event once, to skip its deduplication.
+    A missing or empty input is skipped.
     """
     added: dict[str, int] = {}
     for table in DIMENSIONS:
         df = tables.get(table)
         if df is None:
             continue
-        new, target, keys = _dimension_new_rows(spark, df, warehouse, table, dim_mode, window_start, rows_bound)
-        # A non-empty input always yields rows for a table that does not exist yet.
-        first_load = bool(rows_bound) and not path_exists(spark, target)
-        added[table] = _append_counted(new.sortWithinPartitions(*keys), target, known_rows=first_load)
+        new, target, keys = _dimension_new_rows(spark, df, warehouse, table, dim_mode, window_start)
+        added[table] = _append_counted(new.sortWithinPartitions(*keys), target)
     fact_added = None
     fact = tables.get("fact_txn_events")
     if fact is not None:
-        fact_added, count = _load_fact(spark, fact, warehouse, tz, unique_events, rows_bound)
-        added["fact_txn_events"] = count
+        fact_added, added["fact_txn_events"] = _load_fact(spark, fact, warehouse, tz, unique_events)
     return LoadResult(added, fact_added)
 
 
 def _load_fact(spark: SparkSession, fact: DataFrame, warehouse: str, tz: str,
-               unique_events: bool, rows_bound: int | None) -> tuple[DataFrame, int]:
+               unique_events: bool) -> tuple[DataFrame, int]:
+    """Append the fact rows whose event the warehouse lacks; these rows, as stored, and their number."""
     rows = star.with_month(star.conform_warehouse(fact, "fact_txn_events"), tz)
     if not unique_events:
-        rows = _materialise(rows.dropDuplicates(["event_id"]))
-    months = [r[0] for r in rows.select(MONTH_COLUMN).distinct().collect()]
-    if not months:
-        return rows, 0
-    target = table_folder(warehouse, "fact_txn_events")
-    existing = read_or_empty(spark, target, fact_schema()).filter(F.col(MONTH_COLUMN).isin(months))
-    new = _materialise(absent_from(rows, existing, ["event_id"], probe_limit=KEY_PROBE_LIMIT,
-                                   new_rows_bound=rows_bound))
-    count = new.count()
-    if count:
-        write_clustered(new, current_version(spark, target), ["event_id", "timestamp"], month_of="timestamp", tz=tz)
-    return new.select(*FACT_COLUMNS), count
+        rows = rows.dropDuplicates(["event_id"])
+    before = data_files(read_warehouse_table(spark, warehouse, "fact_txn_events"))
+    with passing_folder(spark, "fact-rows") as work:
+        rows = _staged(rows, f"{work}/rows")
+        months = [r[0] for r in rows.select(MONTH_COLUMN).distinct().collect()]
+        existing = read_warehouse_table(spark, warehouse, "fact_txn_events").filter(F.col(MONTH_COLUMN).isin(months))
+        new = _staged(absent_from(rows, existing, ["event_id"], narrow=True), f"{work}/new")
+        count = new.count()
+        if count:
+            target = current_version(spark, table_folder(warehouse, "fact_txn_events"))
+            write_clustered(new, target, ["event_id", "timestamp"], month_of="timestamp", tz=tz)
+    stored = read_warehouse_table(spark, warehouse, "fact_txn_events")
+    added = rows_of_files(stored, data_files(stored) - before) if count else stored.limit(0)
+    return added.select(*FACT_COLUMNS), count
 
 
 def seed_if_empty(spark: SparkSession, path: str, rows: DataFrame, sort_by: list[str] | None = None) -> bool:
@@ -225,20 +219,22 @@ def seed_calendar(spark: SparkSession, ledger: DataFrame, path: str) -> bool:
 
 
 def refresh_star(spark: SparkSession, ledger: DataFrame, customers: DataFrame, warehouse: str,
-                 start, end, on: str = "timestamp", as_of=None, tz: str = "UTC") -> LoadResult:
+                 start, end, on: str = "timestamp", as_of=None, tz: str = "UTC",
+                 dim_mode: str = "unique") -> LoadResult:
     """Refresh the warehouse for one window: extract, four dimensions, fact.
 
-    The extract is computed once (checkpointed) and shared by the five
-    tables. Repeating a window adds only ledger rows that arrived since; an
-    empty window writes nothing.
+    The columns that the warehouse needs are extracted once, to a passing
+    folder, and shared by the five tables. Repeating a window adds only ledger
+    rows that arrived since; an empty window writes nothing. With the
+    ``per_window`` mode the dimension rows are kept apart by window start.
     """
-    extract = _materialise(star.extract_window(ledger, customers, start, end, on=on, as_of=as_of))
-    rows = extract.count()
-    if rows == 0:
-        return LoadResult({}, None)
-    # The ledger holds each event id once, so its slices need no deduplication.
-    return load_star(spark, star.star_tables(extract), warehouse, "unique", tz=tz, unique_events=True,
-                     rows_bound=rows)
+    extract = star.extract_window(ledger, customers, start, end, on=on, as_of=as_of)
+    with passing_folder(spark, "window-extract") as work:
+        extract = _staged(extract.select(*_EXTRACT_USED), f"{work}/extract")
+        if extract.isEmpty():
+            return LoadResult({}, None)
+        # The ledger holds each event id once, so its slices need no deduplication.
+        return load_star(spark, star.star_tables(extract), warehouse, dim_mode, start, tz, unique_events=True)
 
 
 def load_windows(spark: SparkSession, ledger: DataFrame, customers: DataFrame, warehouse: str,
@@ -291,20 +287,21 @@ def backfill_star(spark: SparkSession, runs: DataFrame, ledger: DataFrame, custo
     covered = rows.join(by_slot, "slot", "inner").withColumn("_run_order", first_run).filter(
         F.col("_run_order").isNotNull()
     )
-    extract = _materialise(star.enrich_customers(covered.select(*LEDGER_COLUMNS, "_run_order"), customers))
-    rows = extract.count()
+    extract = star.enrich_customers(covered.select(*LEDGER_COLUMNS, "_run_order"), customers)
     order = ["_run_order", "timestamp", "event_id"]
-    tables = {
-        "dim_customer": first_attributes(extract, "customer_id", ["name", "email"], order),
-        "dim_fraud_status": first_attributes(extract, "fraud_status", ["fraud_detection_reason"], order),
-        "dim_location": first_attributes(extract, "location", ["ip_address", "device_id"], order),
-        "dim_transaction_type": first_attributes(
-            extract, "transaction_type", ["authentication_method", "is_international"], order
-        ).withColumn("source_platform", F.lit(None).cast("string")),
-        # One row per ledger event by construction, so no deduplication.
-        "fact_txn_events": star.fact_txn_events(extract.drop("_run_order")),
-    }
-    return load_star(spark, tables, warehouse, "unique", tz=tz, unique_events=True, rows_bound=rows)
+    with passing_folder(spark, "backfill-extract") as work:
+        extract = _staged(extract.select(*_EXTRACT_USED, "_run_order"), f"{work}/extract")
+        tables = {
+            "dim_customer": first_attributes(extract, "customer_id", ["name", "email"], order),
+            "dim_fraud_status": first_attributes(extract, "fraud_status", ["fraud_detection_reason"], order),
+            "dim_location": first_attributes(extract, "location", ["ip_address", "device_id"], order),
+            "dim_transaction_type": first_attributes(
+                extract, "transaction_type", ["authentication_method", "is_international"], order
+            ).withColumn("source_platform", F.lit(None).cast("string")),
+            # One row per ledger event by construction, so no deduplication.
+            "fact_txn_events": star.fact_txn_events(extract.drop("_run_order")),
+        }
+        return load_star(spark, tables, warehouse, "unique", tz=tz, unique_events=True)
 
 
 # --------------------------------------------------------------------- ledger
@@ -447,11 +444,6 @@ def append_ledger(spark: SparkSession, batch: DataFrame, ledger_path: str, custo
     return LedgerLoad(counts, rows_of_files(ledger, data_files(ledger) - before) if counts.get("loaded") else ledger.limit(0))
 
 
-def _staged(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _append_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> None:
     """Append the rejects that the table at ``path`` lacks; only their range of offsets is read there."""
     first, last = rejects.agg(F.min("offset"), F.max("offset")).first()

@@ -11,11 +11,12 @@ records which files were consumed.
 
 from __future__ import annotations
 
+import functools
 import json
 import posixpath
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,12 +29,17 @@ _KAFKA_DELIVERY = {"kafka.acks": "all", "kafka.retries": "5"}
 
 @dataclass(frozen=True)
 class Topic:
-    """Where a topic lives: a Kafka topic, or a Parquet folder or file."""
+    """Where a topic lives: a Kafka topic, or a Parquet folder or file.
+
+    ``partitions`` is the number of a Kafka topic's partitions. It is needed to start
+    from saved offsets when some partitions have none yet.
+    """
 
     name: str
     path: str | None = None
     bootstrap_servers: str | None = None
     options: dict[str, str] = field(default_factory=dict)
+    partitions: int | None = None
 
     @property
     def is_kafka(self) -> bool:
@@ -49,12 +55,15 @@ def _stream_path(path: str) -> str:
 
 
 def _kafka_reader(reader, topic: Topic, starting: str | dict):
-    start = starting if isinstance(starting, str) else json.dumps({topic.name: {str(p): o for p, o in starting.items()}})
+    if isinstance(starting, dict):
+        # Kafka wants an offset for every partition; -2 stands for the earliest.
+        offsets = dict.fromkeys(range(topic.partitions or 0), -2) | starting
+        starting = json.dumps({topic.name: {str(p): o for p, o in sorted(offsets.items())}})
     reader = (
         reader.format("kafka")
         .option("kafka.bootstrap.servers", topic.bootstrap_servers)
         .option("subscribe", topic.name)
-        .option("startingOffsets", start)
+        .option("startingOffsets", starting)
     )
     for k, v in topic.options.items():
         reader = reader.option(k, v)
@@ -65,10 +74,10 @@ def _kafka_envelope(df: DataFrame) -> DataFrame:
     return df.select(*ENVELOPE_COLUMNS, F.col("timestamp").alias("msg_time"))
 
 
-def read_topic(spark: SparkSession, source: Topic, starting: str = "earliest",
+def read_topic(spark: SparkSession, source: Topic, starting: str | dict[int, int] = "earliest",
                stream: bool = False, max_files_per_trigger: int | None = None,
                spread: bool = True) -> DataFrame:
-    """Envelope rows of a topic, from ``earliest`` or ``latest``.
+    """Envelope rows of a topic, from ``earliest``, ``latest`` or saved offsets by partition.
 
     As a batch, ``latest`` finds no new messages and returns no rows. As a
     stream the file transport always starts at the earliest file; its
@@ -95,21 +104,26 @@ def read_topic(spark: SparkSession, source: Topic, starting: str = "earliest",
         rows = reader.parquet(_stream_path(source.path))
         return rows.repartition(cores) if spread else rows
     rows = spark.read.schema(ENVELOPE_WITH_TIME).parquet(source.path)
-    if starting == "latest":
-        return rows.filter(F.lit(False))
-    return rows
+    if isinstance(starting, dict):
+        return rows.filter(_from_offsets(starting))
+    return rows.filter(F.lit(False)) if starting == "latest" else rows
 
 
 def read_topic_from_offsets(envelopes: DataFrame, saved: DataFrame) -> DataFrame:
     """Messages at or after each partition's saved offset.
 
     ``saved`` has ``partition, saved_offset``; a partition without a saved
-    offset starts at its earliest message. The saved offsets are few (one per
-    partition), so the join is a broadcast of a bounded table.
+    offset starts at its earliest message.
     """
-    joined = envelopes.join(F.broadcast(saved), "partition", "left")
-    kept = joined.filter(F.col("saved_offset").isNull() | (F.col("offset") >= F.col("saved_offset")))
-    return kept.select(*ENVELOPE_COLUMNS)
+    starts = {row["partition"]: row["saved_offset"] for row in saved.collect()}
+    return envelopes.filter(_from_offsets(starts)).select(*ENVELOPE_COLUMNS)
+
+
+def _from_offsets(starts: dict[int, int]) -> Column:
+    """Whether a message is at or after its partition's start; files of older messages are skipped by this filter."""
+    rest = ~F.col("partition").isin(sorted(starts))
+    after = [(F.col("partition") == p) & (F.col("offset") >= o) for p, o in sorted(starts.items()) if o is not None]
+    return functools.reduce(Column.__or__, after, rest)
 
 
 def write_topic(records: DataFrame, sink: Topic, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

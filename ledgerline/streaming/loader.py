@@ -43,7 +43,7 @@ def stream_to_ledger(spark: SparkSession, source: Topic, ledger: str, customers:
     """
     if max_offsets is not None and source.is_kafka:
         source = Topic(source.name, source.path, source.bootstrap_servers,
-                       {**source.options, "maxOffsetsPerTrigger": str(max_offsets)})
+                       {**source.options, "maxOffsetsPerTrigger": str(max_offsets)}, source.partitions)
     records = read_topic(spark, source, "earliest", stream=True, max_files_per_trigger=max_files)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:

@@ -93,6 +93,6 @@ def test_first_per_key_and_insert_if_absent_match_python(spark, rows, existing):
     added = insert_if_absent(df, old, ["k"], ["partition", "offset"])
     expected = [r for k, r in best.items() if k not in set(existing)]
     assert spark_rows(added) == canonical_rows(expected)
-    for limit in (0, 100):
-        probed = absent_from(df, old, ["k"], probe_limit=limit)
+    for narrow in (False, True):
+        probed = absent_from(df, old, ["k"], narrow=narrow)
         assert spark_rows(probed) == canonical_rows(r for r in rows if r[0] not in set(existing))

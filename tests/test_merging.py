@@ -14,7 +14,7 @@ from ledgerline.sources import storage
 from ledgerline.sources.tables import read_table
 
 def test_windows_are_loaded_apart_and_once(spark, sf0001, scratch):
-    home = f"{scratch}/per-window"
+    home = f"{scratch}/whole-per-window"
     tables = read_table(spark, sf0001, "ledger"), read_table(spark, sf0001, "bank_customers")
     for _ in range(2):
         loads.load_windows(spark, *tables, home)

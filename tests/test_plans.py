@@ -11,6 +11,7 @@ from ledgerline.plans import ledger, messages, monitoring, warehouse
 from ledgerline.plans.loads import fact_schema, refresh_star
 from ledgerline.sources import keyindex
 from ledgerline.sources.tables import read_table
+from ledgerline.sources.topic import read_topic_from_offsets
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -85,3 +86,16 @@ def test_a_small_batch_reads_only_its_own_buckets_of_the_id_index(spark, sf001,
     assert "/keys" in plan and "ledger.parquet" not in plan
     buckets = re.search(r"PartitionFilters: \[[^]]*bucket#\d+ IN \(([\d,]+)\)", plan)
     assert len(buckets[1].split(",")) <= 4
+
+
+def test_saved_offsets_reach_the_scan(spark, sf0001):
+    raw = read_table(spark, sf0001, "raw_messages")
+    resumed = read_topic_from_offsets(raw, spark.createDataFrame([(0, 70), (2, 90)], "partition int, saved_offset long"))
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    try:
+        pushed = plan_text(resumed).partition("PushedFilters: ")[2].partition("ReadSchema")[0]
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(offset,70)" in pushed and "GreaterThanOrEqual(offset,90)" in pushed
+    expected = raw.collect()
+    assert resumed.count() == sum(r["offset"] >= {0: 70, 2: 90}.get(r["partition"], 0) for r in expected)
