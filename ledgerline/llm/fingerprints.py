@@ -122,8 +122,12 @@ def fingerprint_edits(documents: DataFrame) -> DataFrame:
         (stretch("doc_id") != stretch("next_id")) | (F.col("next_id") >= F.col("doc_id"))
     )
     guests = across.select(F.col("next_id").alias("doc_id"), stretch("doc_id").alias("stretch")).distinct()
+    # Written, so that Spark knows their size and broadcasts them only while they are few.
+    path = f"{run_folder(documents.sparkSession, 'guests')}/ids"
+    guests.write.parquet(path)
+    guests = documents.sparkSession.read.parquet(path)
     rows = documents.select(stretch("doc_id").alias("stretch"), F.lit(False).alias("guest"), "doc_id", "text").unionByName(
-        documents.join(F.broadcast(guests), "doc_id").select("stretch", F.lit(True).alias("guest"), "doc_id", "text")
+        documents.join(guests, "doc_id").select("stretch", F.lit(True).alias("guest"), "doc_id", "text")
     )
     order = Window.partitionBy("stretch").orderBy("guest", F.desc("doc_id"))
     half = F.floor(F.char_length("text") / 2).cast("int")
