@@ -26,7 +26,7 @@ from ledgerline.llm.vocabulary import encoding, read_ranks, token_bytes
 from ledgerline.sources.tables import read_table
 from ledgerline.workspace import run_folder
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 10 << 20
 PIECE_BYTES = 2 << 20
 WORD_GROUPS = 1024
 # Between words in a list: a byte that UTF-8 never has.
