@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import monitoring
+from ledgerline.operators import history, monitoring
 from ledgerline.plans.ledger import ledger_rejects
 from ledgerline.sources.tables import read_table
 
@@ -54,6 +54,11 @@ def shared_devices(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.shared_devices(read_table(spark, folder, "ledger"))
 
 
+def payment_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """What each payment's customer did just before it, as input for a fraud rule or model."""
+    return history.payment_velocity(read_table(spark, folder, "ledger"))
+
+
 def customer_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
     """Each customer's payments in sessions, which end with half an hour without any."""
     return monitoring.customer_sessions(read_table(spark, folder, "ledger"), gap_minutes)
@@ -167,3 +172,17 @@ CUSTOMER_AMOUNTS_SQL = """
 SELECT customer_id, currency, count(*) AS transactions, CAST(sum(amount) AS DECIMAL(29, 4)) AS amount_total
 FROM ledger GROUP BY customer_id, currency
 """
+
+# Each payment against its customer's earlier ones; payments at the same instant are left out.
+PAYMENT_VELOCITY_SQL = """
+SELECT event_id,
+       count(*) OVER (PARTITION BY customer_id ORDER BY "timestamp"
+                      RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW EXCLUDE GROUP) AS payments_1h,
+       CAST(coalesce(sum(amount) OVER (PARTITION BY customer_id, currency ORDER BY "timestamp"
+                      RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND CURRENT ROW EXCLUDE GROUP), 0) AS DECIMAL(29, 4)) AS amount_24h,
+       CAST(floor((epoch_us("timestamp") - epoch_us(max("timestamp") OVER (PARTITION BY customer_id ORDER BY "timestamp"
+                      RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP))) / 1000000) AS BIGINT) AS seconds_since_last,
+       CASE WHEN device_id IS NOT NULL
+            THEN "timestamp" = min("timestamp") OVER (PARTITION BY customer_id, device_id) END AS new_device
+FROM ledger
+"""

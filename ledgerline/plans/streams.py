@@ -15,10 +15,11 @@ from ledgerline.plans import loads
 from ledgerline.plans.ledger import join_customers
 from ledgerline.plans.messages import PROBABILITY, SEED, labelled_topic, raw_topic
 from ledgerline.plans.warehouse import WINDOW_END, WINDOW_START
-from ledgerline.schemas import DATED_CUSTOMERS, ENVELOPE_WITH_TIME, FACT_COLUMNS, LABELLED, LEDGER
+from ledgerline.schemas import DATED_CUSTOMERS, DEVICE_ALERTS, ENVELOPE_WITH_TIME, FACT_COLUMNS, LABELLED, LEDGER
 from ledgerline.sources.storage import read_or_empty
 from ledgerline.sources.tables import read_table
 from ledgerline.sources.topic import Topic, file_topic, read_topic, write_topic as publish
+from ledgerline.streaming.devices import stream_new_devices
 from ledgerline.streaming.labeller import stream_alerts, stream_flagging
 from ledgerline.streaming.loader import stream_to_ledger
 from ledgerline.workspace import run_folder
@@ -126,6 +127,16 @@ def stream_fraud_alerts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def new_device_alerts(spark: SparkSession, folder: str, max_files: int | None = None, source: Topic | None = None) -> DataFrame:
+    """The alerts raised for devices that are new to their customer, read back from their table."""
+    work = run_folder(spark, "new-devices")
+    _finish(stream_new_devices(
+        spark, source or raw_topic(folder), read_table(spark, folder, "ledger"), f"{work}/alerts", f"{work}/checkpoint",
+        max_files=max_files,
+    ))
+    return read_or_empty(spark, f"{work}/alerts", DEVICE_ALERTS)
+
+
 def write_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Republish the labelled topic to a new topic; its messages read back."""
     work = run_folder(spark, "republish")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import monitoring, star
 from ledgerline.plans import loads
 from ledgerline.plans.compaction import merge_warehouse
+from ledgerline.plans.corrections import store_customer_versions
 from ledgerline.plans.ledger import conform_ledger as conformed_labelled
 from ledgerline.schemas import DIM_TIME, DIMENSIONS, FACT_COLUMNS, LEDGER_COLUMNS, MONTH_COLUMN, WAREHOUSE
 from ledgerline.sources.storage import current_version
@@ -178,6 +179,14 @@ def compact_warehouse(spark: SparkSession, folder: str, parts: int = 3) -> DataF
     return merge_warehouse(spark, warehouse)
 
 
+def customer_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every version of the customers' names and e-mails in the warehouse, with the payments made under each."""
+    return store_customer_versions(
+        spark, _customers(spark, folder), read_table(spark, folder, "customer_signups"), _ledger(spark, folder),
+        run_folder(spark, "customer-versions"),
+    )
+
+
 def weekday_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Load the whole ledger and the calendar; the usual load of each hour of the week."""
     warehouse = run_folder(spark, "weekday-hours")
@@ -461,3 +470,22 @@ SELECT CAST(isodow(d) AS VARCHAR) AS day_of_week, CAST(h AS INTEGER) AS hour_of_
        sum(n) / count(*) AS per_day, CASE WHEN sum(n) > 0 THEN sum(bad) / sum(n) END AS suspicious_share
 FROM counted GROUP BY 1, 2
 """
+
+# Versions of each customer's details, with the payments made while each was in force.
+CUSTOMER_VERSIONS_SQL = """
+WITH offers AS (
+  SELECT customer_id, received_at AS valid_from, name, email FROM customer_signups WHERE length(customer_id) <= 20
+  QUALIFY row_number() OVER (PARTITION BY customer_id, received_at ORDER BY signup_id DESC) = 1
+  UNION ALL SELECT customer_id, NULL, name, email FROM bank_customers
+), compared AS (
+  SELECT *, row_number() OVER w = 1 OR name IS DISTINCT FROM lag(name) OVER w OR email IS DISTINCT FROM lag(email) OVER w AS opens
+  FROM offers WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST)
+), versions AS (
+  SELECT customer_id, CAST(row_number() OVER w AS INTEGER) AS version, valid_from, lead(valid_from) OVER w AS valid_to, name, email
+  FROM compared WHERE opens WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST)
+)
+SELECT v.customer_id, version, valid_from, valid_to, v.name, v.email, count(event_id) AS payments
+FROM versions v LEFT JOIN ledger l ON l.customer_id = v.customer_id
+ AND (valid_from IS NULL OR l."timestamp" >= valid_from) AND (valid_to IS NULL OR l."timestamp" < valid_to)
+GROUP BY ALL
+"""

@@ -122,6 +122,18 @@ REJECTS = StructType(
     ]
 )
 
+# Devices that were new to a customer, with the message that first named the two together.
+DEVICE_ALERTS = StructType(
+    [
+        StructField("customer_id", StringType()),
+        StructField("device_id", StringType()),
+        StructField("known_devices", LongType()),
+        StructField("event_id", StringType()),
+        StructField("partition", IntegerType()),
+        StructField("offset", LongType()),
+    ]
+)
+
 # Warehouse tables (star schema).
 DIM_CUSTOMER = StructType(
     [
@@ -130,6 +142,18 @@ DIM_CUSTOMER = StructType(
         StructField("email", StringType()),
     ]
 )
+# Every version of a customer's details, with the time for which it holds and its payments.
+CUSTOMER_VERSIONS = StructType(
+    [
+        StructField("customer_id", StringType()),
+        StructField("version", IntegerType()),
+        StructField("valid_from", TimestampType()),
+        StructField("valid_to", TimestampType()),
+        StructField("name", StringType()),
+        StructField("email", StringType()),
+        StructField("payments", LongType()),
+    ]
+)
 DIM_TRANSACTION_TYPE = StructType(
     [
         StructField("transaction_type", StringType()),

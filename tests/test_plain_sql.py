@@ -37,6 +37,8 @@ CASES = [
     (monitoring.shared_devices, monitoring.SHARED_DEVICES_SQL),
     (monitoring.customer_sessions, monitoring.CUSTOMER_SESSIONS_SQL),
     (monitoring.customer_amounts_by_currency, monitoring.CUSTOMER_AMOUNTS_SQL),
+    (monitoring.payment_velocity, monitoring.PAYMENT_VELOCITY_SQL),
+    (warehouse.customer_versions, warehouse.CUSTOMER_VERSIONS_SQL),
     (warehouse.weekday_hour_profile, warehouse.WEEKDAY_HOUR_PROFILE_SQL),
     (messages.read_topic, messages.READ_TOPIC_SQL),
     (messages.topic_partition_summary, messages.TOPIC_PARTITION_SUMMARY_SQL),
