@@ -101,6 +101,20 @@ def _term_rows(sample: DataFrame) -> DataFrame:
     return sample.select("toxic", "text").mapInArrow(read, "toxic int, terms array<string>")
 
 
+def choose_labels(labels: DataFrame, most: int) -> DataFrame:
+    """doc_id and toxic of at most ``most`` labelled documents, those whose ids have the least hashes.
+
+    Ids are sorted in one task. Those with hashes too large to be chosen are left out
+    before, so that task gets about twice ``most`` rows however large the table is.
+    """
+    labels = labels.where("toxic is not null and doc_id is not null")
+    found = labels.agg(F.approx_count_distinct("doc_id")).first()[0]
+    order = F.xxhash64("doc_id")
+    if found > 2 * most:
+        labels = labels.where(order < -(2**63) + 2**64 * 2 * most // found)
+    return labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(order, "doc_id").limit(most)
+
+
 def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> SeverityModel:
     """Learn from the ``labels`` (doc_id, toxic 0 or 1) of ``documents`` (doc_id, text).
 
@@ -110,8 +124,7 @@ def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS)
     have ten times as often. Without toxic and clean examples, nothing is toxic.
     """
     spark = documents.sparkSession
-    chosen = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    chosen = choose_labels(labels, sample_rows)
     path = f"{run_folder(spark, 'toxicity')}/sample"
     _term_rows(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).write.parquet(path)
     sample = spark.read.parquet(path)

@@ -270,6 +270,13 @@ def test_sources_stay_within_a_block_of_their_shares():
         assert all(abs(n - share * (turn + 1) / 100) < 1 for n, share in zip(given, shares))
 
 
+def test_labels_are_chosen_by_the_least_hashes(spark):
+    labels = spark.range(3000).selectExpr("id % 2500 as doc_id", "cast(id % 2 as int) as toxic")
+    chosen = toxicity.choose_labels(labels, 100).collect()
+    hashed = labels.select("doc_id", mixing.F.xxhash64("doc_id")).distinct().collect()
+    assert {r["doc_id"] for r in chosen} == {i for i, _ in sorted(hashed, key=lambda r: r[1])[:100]}
+
+
 def test_mixing_keeps_every_row(documents):
     placed = mixing.mix(documents.select("doc_id", "source"), "source", {"a": 2, None: 1}, block_rows=2).collect()
     assert len(placed) == documents.count()
