@@ -2,11 +2,12 @@
 
 Every 50-byte string of a document is named by the least hash of the 16-byte strings in
 it. Neighbouring strings mostly share that name, so a document falls into short runs, and
-equal strings have equal names wherever they are. The names alone are compared first; only
-runs whose name is found twice are then dealt to shards with their bytes. Each shard sorts
-the suffixes of its runs, refining those that tie by the ranks of what follows, which brings
-equal strings together, and removes all but those of the first document. Whatever repeats inside
-a few MB of documents is settled there, so a passage that most documents share reaches its
+equal strings have equal names wherever they are. Names and digests of the runs are compared
+first: a run that an earlier document has as a whole goes at once. Only runs that share their
+name with a different run of another document are then dealt to shards with their bytes. Each
+shard sorts the suffixes of its runs, refining those that tie by the ranks of what follows, which
+brings equal strings together, and removes all but those of the first document. Whatever repeats
+inside a few MB of documents is settled there, so a passage that most documents share reaches its
 shard once for every few MB, not once for every document.
 """
 
@@ -24,10 +25,11 @@ from ledgerline.sources.tables import read_table
 
 LENGTH, NAME_BYTES = 50, 16
 PIECE_BYTES = 2 << 20
-# Stands for the run of a name that several documents of a piece have.
-SEVERAL = 2**32 - 1
+# What is listed of a run: its name, digest, document and number. Seven bytes of a digest tell
+# runs of one name apart; with a million different ones a mix-up has odds of 1 in 100,000.
+LISTED_COLUMNS = {"names": 4, "digests": 7, "docs": 8, "runs": 4}
 # A run: its name, document, first string and number of strings; then its bytes.
-RUN_COLUMNS = {"names": "<u4", "docs": "<i8", "starts": "<u4", "counts": "<u4", "bytes": "u1"}
+RUN_COLUMNS = {"names": 4, "docs": 8, "starts": 4, "counts": 4, "bytes": 1}
 
 
 def _words(data: np.ndarray) -> np.ndarray:
@@ -38,17 +40,22 @@ def _words(data: np.ndarray) -> np.ndarray:
     return words[: len(data)]
 
 
-def names(data: np.ndarray) -> np.ndarray:
-    """The name of each ``LENGTH``-byte string of ``data``."""
+def _hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of each ``NAME_BYTES``-byte string of ``data``."""
     words = _words(data)
     hashed = (words[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[8:] * np.uint64(0xC2B2AE3D27D4EB4F))
-    least = (hashed ^ (hashed >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+    return ((hashed ^ (hashed >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93))[: len(data) - NAME_BYTES + 1]
+
+
+def _names(hashes: np.ndarray) -> np.ndarray:
+    """The name of each ``LENGTH``-byte string of the data that has these ``_hashes``."""
+    least = hashes
     wanted, size = LENGTH - NAME_BYTES + 1, 1
     while size < wanted:
         step = min(size, wanted - size)
         least = np.minimum(least[:-step], least[step:])
         size += step
-    return least[: len(data) - LENGTH + 1]
+    return least
 
 
 def tied_suffixes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,19 +80,39 @@ def _slices(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def _runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Name, first string and number of strings of each run of equally named strings."""
-    name = names(data)
+    name = _names(hashes)
     opens = np.flatnonzero(np.concatenate([[True], name[1:] != name[:-1]]))
     return name[opens], opens, np.diff(np.append(opens, len(name)))
 
 
-def _of_several(name: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each name is that of several documents, and a first place of each such name."""
+def _digests(hashes: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A digest of all bytes of each run: its hashes, weighted by 1, 3, 5 and so on, summed up."""
+    sums = np.zeros((2, len(hashes) + 1), np.uint64)
+    np.cumsum(hashes, out=sums[0, 1:])
+    np.cumsum(hashes * np.arange(1, 2 * len(hashes), 2, dtype=np.uint64), out=sums[1, 1:])
+    plain, weighted = sums[:, starts + counts + LENGTH - NAME_BYTES] - sums[:, starts]
+    mixed = weighted - plain * (2 * starts).astype(np.uint64)
+    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(8)
+
+
+def _of_several(name: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether each name is that of several documents."""
     _, first, group = np.unique(name, return_index=True, return_inverse=True)
     differs = np.zeros(len(first), bool)
     differs[group[doc != doc[first][group]]] = True
-    return differs[group], first[differs]
+    return differs[group]
+
+
+def _copies(name: np.ndarray, digest: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether a smaller document of these has the same run, by name and digest."""
+    order = np.lexsort((doc, digest, name))
+    name, digest, doc = name[order], digest[order], doc[order]
+    opens = np.append(True, (name[1:] != name[:-1]) | (digest[1:] != digest[:-1]))[: len(name)]
+    copy = np.empty(len(name), bool)
+    copy[order] = doc > doc[opens][np.cumsum(opens) - 1]
+    return copy
 
 
 def _dealt(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -95,31 +122,49 @@ def _dealt(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(dealt.tolist(), np.split(order, first[1:]))
 
 
-def _pack(values: np.ndarray, kind: str) -> bytes:
-    """``values`` with equal bytes side by side, as the shuffle compresses them well."""
-    return values.astype(kind).view("u1").reshape(len(values), -1).T.tobytes()
+def _pack(values: np.ndarray, size: int) -> bytes:
+    """The low ``size`` bytes of ``values``, with equal bytes side by side, as the shuffle compresses them well."""
+    return values.astype("<i8" if size > 1 else "u1").view("u1").reshape(len(values), -1)[:, :size].T.tobytes()
 
 
-def _read(table: pa.Table, column: str, kind: str) -> np.ndarray:
+def _read(table: pa.Table, column: str, size: int) -> np.ndarray:
     """The packed values of a column's rows, one row after another."""
-    size = np.dtype(kind).itemsize
     parts = [np.frombuffer(b, "u1").reshape(size, -1).T for b in table[column].to_pylist()]
-    return np.ascontiguousarray(np.concatenate([np.zeros((0, size), "u1"), *parts])).view(kind).ravel()
+    if size == 1:
+        return np.concatenate([np.zeros((0, 1), "u1"), *parts]).ravel()
+    values = np.zeros((sum(map(len, parts)), 8), "u1")
+    np.concatenate([np.zeros((0, size), "u1"), *parts], out=values[:, :size])
+    return values.view("<i8").ravel()
 
 
-def repeated_names(listed: pa.Table) -> pa.Table:
-    """The runs, by doc_id and number, whose name is in one shard's list more than once.
+def _marks(run: np.ndarray, digest: np.ndarray) -> np.ndarray:
+    """The marks of runs that are copies; 31 bits of the digest tell texts of one doc_id apart."""
+    return (run.astype(np.int64) << 32) | ((digest.astype(np.int64) & (2**31 - 1)) << 1) | 1
 
-    Entries without names are runs already known to be such.
+
+def compare_names(listed: pa.Table) -> pa.Table:
+    """The marks of one shard's runs that may repeat, by doc_id; see ``shared_runs``.
+
+    Entries without names are runs already known to be copies.
     """
     known = pa.compute.equal(pa.compute.binary_length(listed["names"]), 0)
     found, sure = listed.filter(pa.compute.invert(known)), listed.filter(known)
-    _, group, times = np.unique(_read(found, "names", "<u4"), return_inverse=True, return_counts=True)
-    doc, run = _read(found, "docs", "<i8"), _read(found, "runs", "<u4")
-    again = (times[group] > 1) & (run != SEVERAL)
-    doc = np.concatenate([doc[again], _read(sure, "docs", "<i8")])
-    run = np.concatenate([run[again], _read(sure, "runs", "<u4")])
-    return pa.table({"doc_id": doc, "run": run.astype(np.int32)})
+    name, digest, doc, run = (_read(found, column, size) for column, size in LISTED_COLUMNS.items())
+    copy = _copies(name, digest, doc)
+    first = np.flatnonzero(~copy)
+    first = first[_of_several(name[first], doc[first])]
+    marks = _marks(run[copy], digest[copy]), _marks(_read(sure, "runs", 4), _read(sure, "digests", 7)), run[first] << 32
+    return pa.table({
+        "doc_id": np.concatenate([doc[copy], _read(sure, "docs", 8), doc[first]]), "mark": np.concatenate(marks),
+    })
+
+
+def _stretches(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The stretches of documents from ``start`` to ``end``, joined where each begins inside the last."""
+    opens = np.ones(len(owner), bool)
+    opens[1:] = (owner[1:] != owner[:-1]) | (start[1:] < start[:-1]) | (start[1:] > end[:-1])
+    closes = np.append(opens[1:], True)[: len(opens)]
+    return np.stack([owner[opens], start[opens], end[closes]], axis=1)
 
 
 def _compare(
@@ -132,7 +177,7 @@ def _compare(
     count, start = count.astype(np.int64), start.astype(np.int64)
     at = np.cumsum(count + LENGTH - 1) - count - LENGTH + 1
     whole = np.zeros(len(name), bool)
-    several = np.flatnonzero(_of_several(name, doc)[0])
+    several = np.flatnonzero(_of_several(name, doc))
     if not len(several):
         return whole, np.zeros((0, 3), np.int64)
     doc, start, count, at = doc[several], start[several], count[several], at[several]
@@ -155,55 +200,62 @@ def _compare(
     gone[~gone] = earlier
     whole[several] = np.logical_and.reduceat(gone, np.cumsum(count) - count)
     owner, place = owner[gone], place[gone]
-    opens = np.ones(len(owner), bool)
-    opens[1:] = (owner[1:] != owner[:-1]) | (place[1:] != place[:-1] + 1)
-    closes = np.append(opens[1:], True)[: len(opens)]
-    return whole, np.stack([owner[opens], place[opens], place[closes] + LENGTH], axis=1)
+    return whole, _stretches(owner, place, place + LENGTH)
 
 
 def repeated_strings(runs: pa.Table) -> pa.Table:
     """The stretches of one shard's runs that an earlier document has: doc_id, start, end."""
-    _, found = _compare(*(_read(runs, column, kind) for column, kind in RUN_COLUMNS.items()))
-    found = np.concatenate([found, _read(runs, "found", "<i8").reshape(-1, 3)])
+    _, found = _compare(*(_read(runs, column, size) for column, size in RUN_COLUMNS.items()))
+    found = np.concatenate([found, _read(runs, "found", 8).reshape(-1, 3)])
     return pa.table(dict(zip(("doc_id", "start", "end"), found.T.copy())))
 
 
-def find_repeats(documents: DataFrame, shards: int | None = None) -> DataFrame:
-    """doc_id, start and end, in bytes, of what documents with a smaller doc_id already have.
+def _shard_of(name: np.ndarray, shards: int) -> np.ndarray:
+    return (name % np.uint64(shards)).astype(np.int32)
 
-    Rows may overlap. ``shards`` bounds the memory of a task: a shard holds at most four
-    times the corpus over their number, and only what may repeat. Rows without a doc_id
-    are passed over.
+
+def _short(name: np.ndarray) -> np.ndarray:
+    """What tells the names of a shard apart."""
+    return name >> np.uint64(20)
+
+
+def _any_shard(doc: int, shards: int) -> int:
+    """A shard for what is already known of a piece that begins with ``doc``; any will do."""
+    return int(doc) * 0x9E3779B1 % 2**32 * shards >> 32
+
+
+def shared_runs(documents: DataFrame, shards: int) -> DataFrame:
+    """The runs of ``documents`` that may repeat: doc_id and mark.
+
+    The upper half of a mark is the run's number in the text. An odd mark is that of a
+    copy, a run that an earlier document has as a whole. The other runs share their name
+    with a different one of another document, and only their bytes can tell what repeats.
     """
-    spark = documents.sparkSession
-    shards = shards or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    documents = documents.select("doc_id", "text")
-    short = lambda name: name >> np.uint64(20)
-    shard_of = lambda name: (name % np.uint64(shards)).astype(np.int32)
 
     def list_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(found: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
-            name = np.concatenate([n for _, n in found])
-            doc = np.repeat(np.array([d for d, _ in found], "<i8"), [len(n) for _, n in found])
-            run = np.concatenate([np.arange(len(n), dtype="<u4") for _, n in found])
-            several, first = _of_several(name, doc)
-            known_doc, known_run = doc[several], run[several]
-            alone = ~several
-            told = np.full(len(first), SEVERAL, "<u4")
-            name, doc, run = (np.concatenate(c) for c in ((name[alone], name[first]), (doc[alone], doc[first]), (run[alone], told)))
-            listed = [(s, _pack(short(name[p]), "<u4"), _pack(doc[p], "<i8"), _pack(run[p], "<u4")) for s, p in _dealt(shard_of(name))]
-            for s, p in _dealt((known_doc % shards).astype(np.int32)) if len(known_doc) else ():
-                listed.append((s, b"", _pack(known_doc[p], "<i8"), _pack(known_run[p], "<u4")))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*listed), (pa.int32(), *[pa.binary()] * 3))], ["shard", "names", "docs", "runs"]
-            )
+        def rows(found: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+            name, digest = (np.concatenate([f[k] for f in found]) for k in (1, 2))
+            doc = np.repeat(np.array([f[0] for f in found], "<i8"), [len(f[1]) for f in found])
+            run = np.concatenate([np.arange(len(f[1])) for f in found])
+            copy = _copies(name, digest, doc)
+            first = np.flatnonzero(~copy)
+            listed = []
+            for shard, p in _dealt(_shard_of(name[first], shards)):
+                p = first[p]
+                listed.append((shard, *map(_pack, (_short(name[p]), digest[p], doc[p], run[p]), LISTED_COLUMNS.values())))
+            if copy.any():
+                listed.append((_any_shard(doc[0], shards), b"", *map(_pack, (digest[copy], doc[copy], run[copy]), (7, 8, 4))))
+            kinds = pa.int32(), *[pa.binary()] * len(LISTED_COLUMNS)
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*listed), kinds)], ["shard", *LISTED_COLUMNS])
 
         found, size = [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
                 if doc_id is not None and len(data) >= LENGTH:
-                    found.append((doc_id, _runs(data)[0]))
+                    hashes = _hashes(data)
+                    name, start, count = _runs(hashes)
+                    found.append((doc_id, name, _digests(hashes, start, count)))
                     size += len(data)
                 if size >= PIECE_BYTES:
                     yield rows(found)
@@ -211,47 +263,68 @@ def find_repeats(documents: DataFrame, shards: int | None = None) -> DataFrame:
         if found:
             yield rows(found)
 
+    listed = documents.select("doc_id", "text").mapInArrow(
+        list_names, ", ".join(["shard int", *(f"{c} binary" for c in LISTED_COLUMNS)])
+    )
+    return listed.groupBy("shard").applyInArrow(compare_names, "doc_id long, mark long")
+
+
+def find_repeats(documents: DataFrame, shards: int | None = None) -> DataFrame:
+    """doc_id, start and end, in bytes, of what documents with a smaller doc_id already have.
+
+    Rows may overlap. ``shards`` bounds the memory of a task: a shard holds at most four
+    times the corpus over their number, and only what may repeat. Rows without a doc_id
+    are passed over.
+    """
+    spark = documents.sparkSession
+    shards = shards or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    documents = documents.select("doc_id", "text")
+
     def deal_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        def rows(found: list[tuple[np.ndarray, ...]], gone: list[np.ndarray]) -> pa.RecordBatch:
             name, doc, start, count, data = map(np.concatenate, zip(*found))
-            whole, gone = _compare(name, doc, start, count, data)
+            whole, more = _compare(name, doc, start, count, data)
+            gone = np.concatenate([*gone, more])
             at = np.cumsum(count + LENGTH - 1) - count - LENGTH + 1
             left = np.flatnonzero(~whole)
             dealt = []
-            for shard, p in _dealt(shard_of(name[left])):
+            for shard, p in _dealt(_shard_of(name[left], shards)) if len(left) else ():
                 p = left[p]
-                values = short(name[p]), doc[p], start[p], count[p], data[_slices(at[p], count[p] + LENGTH - 1)]
+                values = _short(name[p]), doc[p], start[p], count[p], data[_slices(at[p], count[p] + LENGTH - 1)]
                 dealt.append((shard, *map(_pack, values, RUN_COLUMNS.values()), b""))
-            for shard, p in _dealt((gone[:, 0] % shards).astype(np.int32)) if len(gone) else ():
-                dealt.append((shard, *[b""] * len(RUN_COLUMNS), _pack(gone[p].ravel(), "<i8")))
+            if len(gone):
+                dealt.append((_any_shard(gone[0, 0], shards), *[b""] * len(RUN_COLUMNS), _pack(gone.ravel(), 8)))
             kinds = pa.int32(), *[pa.binary()] * (len(RUN_COLUMNS) + 1)
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*dealt), kinds)], ["shard", *RUN_COLUMNS, "found"])
 
-        found, size = [], 0
+        found, gone, size = [], [], 0
         for batch in batches:
-            for doc_id, text, runs in zip(batch["doc_id"].to_pylist(), batch["text"], batch["runs"]):
-                if not runs.is_valid:
+            for doc_id, text, marks in zip(batch["doc_id"].to_pylist(), batch["text"], batch["marks"]):
+                if not marks.is_valid:
                     continue
                 data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
                 if len(data) < LENGTH:
                     continue
-                name, start, count = _runs(data)
-                chosen = np.unique(runs.values.to_numpy())
-                chosen = chosen[chosen < len(name)]
+                hashes = _hashes(data)
+                name, start, count = _runs(hashes)
+                marks = np.unique(marks.values.to_numpy())
+                marks = marks[marks >> 32 < len(name)]
+                copy, chosen = marks[marks & 1 == 1], marks[marks & 1 == 0] >> 32
+                run = copy >> 32
+                copy = run[copy == _marks(run, _digests(hashes, start[run], count[run]))]
+                gone.append(_stretches(np.full(len(copy), doc_id), start[copy], (start + count)[copy] + LENGTH - 1))
                 name, start, count = name[chosen], start[chosen], count[chosen]
                 found.append((name, np.full(len(name), doc_id, "<i8"), start, count, data[_slices(start, count + LENGTH - 1)]))
-                size += len(found[-1][-1])
+                size += len(found[-1][-1]) + gone[-1].nbytes
                 if size >= PIECE_BYTES:
-                    yield rows(found)
-                    found, size = [], 0
+                    yield rows(found, gone)
+                    found, gone, size = [], [], 0
         if size:
-            yield rows(found)
+            yield rows(found, gone)
 
-    listed = documents.mapInArrow(list_names, "shard int, names binary, docs binary, runs binary")
-    repeated = listed.groupBy("shard").applyInArrow(repeated_names, "doc_id long, run int")
-    chosen = repeated.groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
+    chosen = shared_runs(documents, shards).groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
     # The same shuffle of the texts serves this join and that which cuts the strings out.
-    runs = documents.join(chosen, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
+    runs = documents.join(chosen, "doc_id", "left").select("doc_id", "text", "marks").mapInArrow(
         deal_runs, ", ".join(["shard int", *(f"{c} binary" for c in RUN_COLUMNS), "found binary"])
     )
     return runs.groupBy("shard").applyInArrow(repeated_strings, "doc_id long, start long, end long")

@@ -145,6 +145,26 @@ def test_repeats_match_a_scan_of_all_strings(documents, texts):
     assert {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in repeats.remove_repeats(documents).collect()} == expected
 
 
+def test_whole_copies_are_settled_without_their_bytes(spark, monkeypatch):
+    # Every document is a piece of its own, so copies meet in the shards.
+    pick = random.Random(6)
+    texts = ["".join(pick.choices("abcdefghijkl ", k=3000)) for _ in range(3)]
+    rows = spark.createDataFrame([(i, texts[i % 3]) for i in range(12)], "doc_id long, text string")
+    for size in (1, repeats.PIECE_BYTES):
+        monkeypatch.setattr(repeats, "PIECE_BYTES", size)
+        marks = repeats.shared_runs(rows, 4).collect()
+        assert {r["doc_id"] for r in marks} == set(range(3, 12))
+        assert all(r["mark"] % 2 for r in marks)
+
+
+def test_texts_of_one_id_lose_only_their_own_copies(spark):
+    pick = random.Random(8)
+    draw = lambda: "".join(pick.choices("abcdefghijkl ", k=900))
+    shared, own = draw(), draw()
+    rows = spark.createDataFrame([(1, shared), (2, own), (2, shared[:300])], "doc_id long, text string")
+    assert {(r["doc_id"], r["start"], r["end"]) for r in repeats.find_repeats(rows, 1).collect() if r["end"] > 300} == set()
+
+
 def test_long_periodic_stretches_do_not_shift_other_repeats(spark, monkeypatch):
     # Every document is a piece of its own, so all repeats meet in the one shard.
     monkeypatch.setattr(repeats, "PIECE_BYTES", 1)
