@@ -4,19 +4,25 @@ Time is cut into turns, and each turn hands out one block of rows. With weight w
 the j-th block of a source may not come before turn floor(j / w) and must come
 before turn ceil((j + 1) / w). Serving, of the blocks that may come, the one due
 first keeps every source within one block of its share at every turn.
+
+Two sources alone have a closed form: of each ``a + b`` turns the first takes those at
+which ``floor(turn * a / (a + b))`` grows, and the second takes the others. Pairs of pairs
+share turns in the same way, so any number of sources can stand in one place of the cycle.
 """
 
 from __future__ import annotations
 
 import heapq
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.numbering import number_rows
 from ledgerline.sources.tables import read_table
 
 BLOCK_ROWS = 64
+# Turns of a cycle for each seat, on average: enough for shares in whole turns to be close.
+SEAT_TURNS = 16
 
 
 def turns_of_a_cycle(shares: list[int]) -> list[tuple[int, int, int]]:
@@ -52,24 +58,40 @@ def mix(rows: DataFrame, source: str, shares: dict[str | None, int], block_rows:
     """
     if any(share < 0 for share in shares.values()):
         raise ValueError("shares must not be negative")
+    return _take_turns(_in_blocks(rows, source, block_rows), source, shares).select(*rows.columns, "turn", "place")
+
+
+def _in_blocks(rows: DataFrame, source: str, block_rows: int) -> DataFrame:
+    """``rows`` with the number of their block in their source, ``_nth``, and their ``place`` in it."""
+    row = F.col("_row")
+    return number_rows(rows, source, "_row").select(
+        *rows.columns, F.floor(row / block_rows).alias("_nth"), (row % block_rows).cast("int").alias("place")
+    )
+
+
+def _take_turns(blocks: DataFrame, source: str, shares: dict[str | None, int]) -> DataFrame:
+    """``blocks`` with the ``turn`` of each source's ``_nth`` block."""
     names = [name for name, share in shares.items() if share > 0]
     served = turns_of_a_cycle([shares[name] for name in names])
-    spark = rows.sparkSession
+    spark = blocks.sparkSession
     share = spark.createDataFrame([(name, shares[name]) for name in names], "_name string, _share long")
     cycle = spark.createDataFrame(
         [(names[s], block, turn) for s, block, turn in served], "_source string, _block long, _turn long"
     )
-    numbered = number_rows(rows, source, "_row").withColumn("_nth", F.floor(F.col("_row") / block_rows))
     # Both tables have at most one row for each turn of a cycle.
-    shared = numbered.join(F.broadcast(share), F.col(source).eqNullSafe(F.col("_name")), "left")
+    shared = blocks.join(F.broadcast(share), F.col(source).eqNullSafe(F.col("_name")), "left")
     due = F.col(source).eqNullSafe(F.col("_source")) & (F.col("_nth") % F.col("_share") == F.col("_block"))
-    return shared.join(F.broadcast(cycle), due, "left").select(
-        *rows.columns,
-        (F.floor(F.col("_nth") / F.col("_share")) * len(served) + F.col("_turn")).alias("turn"),
-        (F.col("_row") % block_rows).cast("int").alias("place"),
+    return shared.join(F.broadcast(cycle), due, "left").withColumn(
+        "turn", F.floor(F.col("_nth") / F.col("_share")) * len(served) + F.col("_turn")
     )
 
 
+def _whole_shares(weights: list[float], turns: int) -> list[int]:
+    """Shares of about ``turns`` turns in proportion to ``weights``, at least 1 each."""
+    total = sum(weights)
+    return [max(1, round(turns * weight / total)) for weight in weights]
+
+
 def tempered_shares(rows: DataFrame, source: str, exponent: float = 0.5, turns: int = 1000) -> dict[str | None, int]:
     """Shares in proportion to each source's row count raised to ``exponent``, every source at least 1.
 
@@ -79,25 +101,44 @@ def tempered_shares(rows: DataFrame, source: str, exponent: float = 0.5, turns:
     sizes = rows.groupBy(source).count().limit(turns + 1).collect()
     if len(sizes) > turns:
         raise ValueError(f"more than {turns} sources; pass shares for groups of them")
-    total = sum(row["count"] ** exponent for row in sizes)
     ordered = sorted(sizes, key=lambda row: (row[0] is None, row[0]))
-    return {row[0]: max(1, round(turns * row["count"] ** exponent / total)) for row in ordered}
+    return dict(zip((row[0] for row in ordered), _whole_shares([row["count"] ** exponent for row in ordered], turns)))
 
 
-def mix_all(rows: DataFrame, source: str, turns: int = 1000) -> DataFrame:
-    """``rows`` with ``turn`` and ``place`` in a mix of all sources by their tempered shares.
+def mix_all(rows: DataFrame, source: str, turns: int = 1000, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``rows`` with ``turn`` and ``place`` in a mix of all sources.
 
-    With more than ``turns`` sources, the largest keep a share of their own. The others
-    are put into groups by a hash, and each group is mixed in like a source.
+    Each source's share is in proportion to the square root of its row count. Sources are
+    numbered and dealt to seats, which take turns by their sources' joint shares in cycles
+    of about ``turns``; the sources of a seat split its turns in pairs, and pairs of pairs,
+    by their own.
     """
-    if rows.select(source).distinct().limit(turns + 1).count() <= turns:
-        return mix(rows, source, tempered_shares(rows, source, turns=turns))
-    named = rows.withColumn("_mixed_as", F.coalesce(F.concat(F.lit("="), source), F.lit("null")))
-    sizes = named.groupBy("_mixed_as").count().orderBy(F.desc("count"), "_mixed_as")
-    largest = [row["_mixed_as"] for row in sizes.limit(turns // 2).collect()]
-    group = F.concat(F.lit("#"), F.pmod(F.xxhash64("_mixed_as"), F.lit(turns // 2)))
-    grouped = named.withColumn("_mixed_as", F.when(F.col("_mixed_as").isin(largest), F.col("_mixed_as")).otherwise(group))
-    return mix(grouped, "_mixed_as", tempered_shares(grouped, "_mixed_as", turns=turns)).drop("_mixed_as")
+    places = max(1, turns // SEAT_TURNS)
+    sizes = rows.groupBy(F.col(source).alias("_member")).agg(F.count("*").alias("_size")).withColumn("_all", F.lit(0))
+    members = number_rows(sizes, "_all", "_number").select(
+        "_member",
+        (F.col("_number") % places).cast("string").alias("_seat"),
+        F.floor(F.col("_number") / places).alias("_at"),
+        F.sqrt("_size").alias("_weight"),
+        # Whole numbers split turns without gaps or clashes.
+        F.ceil(16 * F.sqrt("_size")).alias("_part0"),
+    )
+    least = F.min(F.struct(F.col("_member").isNull().alias("null"), "_member"))
+    seats = members.groupBy("_seat").agg(F.sum("_weight").alias("weight"), F.max("_at").alias("last"), least.alias("least")).collect()
+    seats.sort(key=lambda seat: seat["least"])
+    shares = dict(zip((seat["_seat"] for seat in seats), _whole_shares([seat["weight"] for seat in seats], turns)))
+
+    levels = range(max((seat["last"] for seat in seats), default=0).bit_length())
+    for level in levels:
+        pair = Window.partitionBy("_seat", F.shiftright("_at", level + 1))
+        members = members.withColumn(f"_part{level + 1}", F.sum("_part0").over(pair))
+    blocks = _in_blocks(rows, source, block_rows)
+    blocks = blocks.join(members, blocks[source].eqNullSafe(members["_member"]))
+    for level in levels:
+        own, both = f"_part{level}", f"_part{level + 1}"
+        second = f"shiftright(_at, {level}) % 2 = 1"
+        blocks = blocks.withColumn("_nth", F.expr(f"if({second}, _nth * {both}, (_nth + 1) * {both} - 1) div {own}"))
+    return _take_turns(blocks, "_seat", shares).select(*rows.columns, "turn", "place")
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -317,6 +317,17 @@ def test_any_number_of_sources_is_mixed(spark):
     assert len({(r["turn"], r["place"]) for r in placed}) == len(rows)
 
 
+@pytest.mark.parametrize("turns", [16, 160, 1000])
+def test_each_source_keeps_its_share_however_many_there_are(spark, turns):
+    sizes = {f"site{i}": 400 if i % 2 else 100 for i in range(22)}
+    rows = spark.createDataFrame([(i, s) for s, n in sizes.items() for i in range(n)], "doc_id long, source string")
+    placed = mixing.mix_all(rows, "source", turns, block_rows=1).orderBy("turn", "place").collect()
+    assert len({(r["turn"], r["place"]) for r in placed}) == len(placed) == sum(sizes.values())
+    # Weights are 2 and 1, so of any first 660 rows a large source has about 40 and a small one 20.
+    given = Counter(r["source"] for r in placed[:660])
+    assert all(abs(given[s] - (40 if n == 400 else 20)) <= 4 for s, n in sizes.items()), given
+
+
 def test_severity_holds_on_unseen_texts(spark):
     pick = random.Random(2)
     words = ["".join(pick.choices("abcdefgh", k=5)) for _ in range(300)]
